@@ -55,8 +55,9 @@ def decode_messages(records: DataFrame, keep_value: bool = False) -> DataFrame:
     return out if keep_value else out.drop("value")
 
 
-def is_titled(title: Column = F.col("title")) -> Column:
+def is_titled(title: Column | None = None) -> Column:
     """Title present and non-empty (a whitespace-only title counts)."""
+    title = F.col("title") if title is None else title
     return title.isNotNull() & (F.length(title) > 0)
 
 
@@ -85,12 +86,13 @@ def assign_ids(df: DataFrame) -> DataFrame:
     return df.withColumn("uuid", message_uuid())
 
 
-def quarantine_reason(value: Column = F.col("value")) -> Column:
+def quarantine_reason(value: Column | None = None) -> Column:
     """Why a record yields no titled headline, or null when it does.
 
     Reasons in order of precedence: null_value, empty_value, bad_encoding,
     malformed, not_object, no_title.
     """
+    value = F.col("value") if value is None else value
     text = value_text(value)
     parsed = F.from_json(text, HEADLINE_SCHEMA, JSON_OPTIONS)
     titled = is_titled(parsed.getField("title"))
@@ -111,14 +113,17 @@ def split_quarantine(records: DataFrame):
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def encode_headline(title: Column = F.col("title"), link: Column = F.col("link")) -> Column:
+def encode_headline(title: Column | None = None, link: Column | None = None) -> Column:
     """UTF-8 JSON ``{"title": .., "link": ..}`` with an explicit null link."""
+    title = F.col("title") if title is None else title
+    link = F.col("link") if link is None else link
     return F.encode(F.to_json(F.struct(title.alias("title"), link.alias("link")),
                               {"ignoreNullFields": "false"}), "UTF-8")
 
 
-def publish_frame(headlines: DataFrame, channel: Column = F.col("source")) -> DataFrame:
+def publish_frame(headlines: DataFrame, channel: Column | None = None) -> DataFrame:
     """Add the broker ``topic`` and message ``value`` columns (unkeyed records)."""
+    channel = F.col("source") if channel is None else channel
     return headlines.withColumns({"topic": channel, "value": encode_headline()})
 
 
