@@ -108,3 +108,18 @@ def save(model: PipelineModel, path: str) -> None:
 
 def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def attach_predictions(headlines: DataFrame, predictions: DataFrame, on: str = "title") -> DataFrame:
+    """Inner join of headlines to one prediction per ``on`` value.
+
+    The prediction side is made unique per key first, so a title seen n times
+    yields n rows, never n squared.
+    """
+    unique = predictions.dropDuplicates([on])
+    return headlines.join(unique, on, "inner")
+
+
+def curate(scored: DataFrame) -> DataFrame:
+    """The curated output of scored headlines: id, title, link, class index, topic name."""
+    return scored.select("uuid", "title", "link", "topic_id", F.col("predicted").alias("topic"))

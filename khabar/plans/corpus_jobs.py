@@ -80,3 +80,32 @@ def normalize_arabic_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized titles shared by two or more raw spellings."""
     return C.normalized_duplicates(_corpus(spark, data_dir))
+
+
+def write_corpus_json(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The corpus written as JSON Lines over whatever was at the target, read back."""
+    from khabar.session import work_dir
+    from khabar.sinks.files import write_json_lines
+    from khabar.sources.corpus import read_corpus
+
+    target = target or work_dir(spark, "corpus_json")
+    write_json_lines(_corpus(spark, data_dir).select("row_id", "title", "topic"), target)
+    return read_corpus(spark, target)
+
+
+def topic_report_from_csv(spark: SparkSession, data_dir: str, selected: str = "sport",
+                          target: str | None = None) -> DataFrame:
+    """Corpus exported as CSV, read back, and reported: topic shares and the selected topic's titles."""
+    from pyspark.sql import types as T
+
+    from khabar.session import work_dir
+    from khabar.sinks.files import export_csv, read_csv
+
+    schema = T.StructType([T.StructField("title", T.StringType()), T.StructField("topic", T.StringType())])
+    target = target or work_dir(spark, "report_csv")
+    export_csv(_corpus(spark, data_dir).select("title", "topic"), target)
+    table = read_csv(spark, target, schema)
+    selected_rows = table.where(F.col("topic") == F.lit(selected)).select(F.count(F.lit(1))).scalar()
+    return (R.topic_distribution(table)
+            .select("topic", "n", F.round("share", 4).alias("share"),
+                    selected_rows.alias("titles_for_selected")))

@@ -215,3 +215,19 @@ def cluster_headlines(spark: SparkSession, data_dir: str, k: int = 4, seed: int
         cached.unpersist()
     model.write().overwrite().save(work_dir(spark, "cluster_model"))
     return model.transform(corpus).select("row_id", F.col("cluster").cast("int"))
+
+
+def curate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titled headlines of the message log scored and shaped as curated rows.
+
+    Each distinct title is scored once and joined back to every record that
+    carries it, so repeats of a breaking headline cost one prediction.
+    """
+    from khabar.operators.messages import assign_ids
+
+    model, _ = saved_model(spark, data_dir)
+    headlines = assign_ids(titled_headlines(spark, data_dir))
+    predictions = K.score(model, headlines.select("title").distinct(), keep_topic_as=None)
+    scored = K.attach_predictions(headlines, predictions.select("title", "topic_id", "predicted"))
+    return K.curate(scored.select("uuid", "source", "partition", "offset", "title", "link", "topic_id",
+                                  "predicted")).select("uuid", "title", "link", "topic_id", "topic")
