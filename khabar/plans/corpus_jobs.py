@@ -109,3 +109,11 @@ def topic_report_from_csv(spark: SparkSession, data_dir: str, selected: str = "s
     return (R.topic_distribution(table)
             .select("topic", "n", F.round("share", 4).alias("share"),
                     selected_rows.alias("titles_for_selected")))
+
+
+def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of distinct normalized training titles whose word sets have Jaccard >= 0.8."""
+    from khabar.operators.similarity import similar_pairs
+
+    norm = C.normalize_titles(_corpus(spark, data_dir)).where(F.col("norm_title") != F.lit(C.PLACEHOLDER_TITLE))
+    return similar_pairs(norm)

@@ -231,3 +231,11 @@ def curate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = K.attach_predictions(headlines, predictions.select("title", "topic_id", "predicted"))
     return K.curate(scored.select("uuid", "source", "partition", "offset", "title", "link", "topic_id",
                                   "predicted")).select("uuid", "title", "link", "topic_id", "topic")
+
+
+def predicted_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of unseen (held-out) headlines the saved model files under each topic."""
+    from khabar.operators.reports import topic_distribution
+
+    predicted = _holdout(spark, data_dir).select(F.col("predicted").alias("topic"))
+    return topic_distribution(predicted)
