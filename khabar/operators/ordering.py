@@ -5,29 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from khabar.operators.joins import broadcast_if_small
 
 
-def global_row_number(df: DataFrame, order_cols: list, name: str = "seq", parts: int | None = None) -> DataFrame:
-    """Add a 1-based position in the total order of ``order_cols`` (unique keys).
+def range_bucket(col, bounds: list):
+    """Number of ``bounds`` (sorted) that are <= ``col``: a binary search as nested CASE."""
+    def node(lo: int, hi: int):
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(col >= F.lit(bounds[mid]), node(mid + 1, hi)).otherwise(node(lo, mid))
+    return node(0, len(bounds))
+
 
-    The rows are range-partitioned on the order (Spark samples the key to
-    choose boundaries), each range is numbered locally, and the small table
-    of per-range counts gives every range its starting offset.  This is the
-    distributed equivalent of ``row_number() OVER (ORDER BY ...)``, which
-    would otherwise run in a single task.
+def global_row_number(df: DataFrame, order_cols: list, name: str = "seq", parts: int | None = None) -> DataFrame:
+    """Add a 1-based position in the total order of ``order_cols`` (a unique key).
+
+    The distributed form of ``row_number() OVER (ORDER BY ...)``, which would
+    otherwise run in one task.  Approximate quantiles of the leading (numeric)
+    column give ``parts - 1`` range boundaries, computed once and used as
+    literals, so every branch of the plan puts a row in the same range.  Each
+    range is numbered locally, and the small table of per-range counts gives
+    every range its starting offset.
     """
     spark = df.sparkSession
     n_parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n_parts, *order_cols).withColumn("_range", F.spark_partition_id())
+    lead = order_cols[0] if isinstance(order_cols[0], str) else None
+    if lead is None:
+        raise ValueError("the leading order column must be named")
+    probs = [i / n_parts for i in range(1, n_parts)]
+    bounds = df.select(F.percentile_approx(lead, probs, 10_000)).first()[0] if probs else []
+    bounds = sorted(set(b for b in (bounds or []) if b is not None))
+    ranged = df.withColumn("_range", range_bucket(F.col(lead), bounds))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per range: a few hundred rows at most.
     offsets = counts.select(
         "_range",
         F.coalesce(F.sum("_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_start"))
     local = Window.partitionBy("_range").orderBy(*order_cols)
     return (ranged.withColumn("_local", F.row_number().over(local))
-            .join(broadcast_if_small(offsets, 100_000), "_range")
+            .join(F.broadcast(offsets), "_range")
             .withColumn(name, (F.col("_start") + F.col("_local")).cast("long"))
             .drop("_range", "_local", "_start"))
 
