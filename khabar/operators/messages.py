@@ -67,12 +67,15 @@ def keep_titled(df: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (source, partition, offset); copies of a record are identical.
+    """One row per (source, partition, offset).
 
-    On a stream this keeps state per key; bound it with a watermark on ``ts``
-    (``dropDuplicatesWithinWatermark``) when replays arrive within a known delay.
+    Copies of a record are identical rows, so a batch uses a hash distinct
+    over whole rows (combined map-side, no sort).  A stream deduplicates on
+    the key alone, keeping only the key in its state store.
     """
-    return records.dropDuplicates(KEY)
+    if records.isStreaming:
+        return records.dropDuplicates(KEY)
+    return records.distinct()
 
 
 def replay_copies(records: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from khabar.operators.ordering import top_k
 
 def topic_distribution(df: DataFrame, topic: str = "topic") -> DataFrame:
     """Rows per topic and each topic's share of all rows (null topic is a group)."""
-    total = df.select(F.count(F.lit(1))).scalar()
-    return (df.groupBy(topic).agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("share", F.col("n") / total))
+    counts = df.groupBy(topic).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.select(F.sum("n")).scalar()
+    return counts.withColumn("share", F.col("n") / total)
 
 
 def shares_within(counts: DataFrame, group: list, n: str = "n") -> DataFrame:
@@ -51,8 +51,8 @@ def site_topic_mix(corpus: DataFrame, categories: DataFrame) -> DataFrame:
 
 def top_titles(records: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most repeated titles with their share of all records."""
-    total = records.select(F.count(F.lit(1))).scalar()
     counts = records.groupBy("title").agg(F.count(F.lit(1)).alias("records"))
+    total = counts.select(F.sum("records")).scalar()
     return (top_k(counts, k, [F.desc("records"), F.col("title")], rank_name="rank")
             .withColumn("share", F.col("records") / total))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from khabar.functions.text import NON_WHITESPACE_CLASS
+from khabar.operators.joins import broadcast_if_small
 
 
 def word_sets(titles: DataFrame, text: str = "norm_title") -> DataFrame:
@@ -35,7 +36,9 @@ def similar_pairs(titles: DataFrame, threshold_num: int = 4, threshold_den: int
     exploded = sets.select("t", "n", F.explode("words").alias("w"))
     freq = exploded.groupBy("w").agg(F.count(F.lit(1)).alias("df"))
     # Position of each word in the title's rarest-first order.
-    ordered = (exploded.join(freq, "w")
+    # The vocabulary is broadcast when a count shows it small; otherwise the
+    # shuffle join relies on adaptive skew splitting for very common words.
+    ordered = (exploded.join(broadcast_if_small(freq), "w")
                .groupBy("t", "n").agg(F.array_sort(F.collect_list(F.struct("df", "w"))).alias("ranked")))
     # Prefix length for a set of size n: n - ceil(t * n) + 1.
     min_overlap = F.expr(f"CAST(ceil(n * {threshold_num} / {threshold_den}) AS INT)")

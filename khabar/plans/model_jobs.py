@@ -173,7 +173,8 @@ def model_save_load_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     The saved model is loaded in a separate session that reads the test rows
     itself and writes its predictions, as a scoring job would.
     """
-    train, test = _split(spark, data_dir)
+    train, _ = _split(spark, data_dir)
+    test = C.split_corpus(_corpus(spark, data_dir)).where(F.col("side") == "test")
     model = K.train(train, _stop_words(spark, data_dir))
     root = work_dir(spark, "round_trip")
     K.save(model, f"{root}/model")
@@ -181,7 +182,7 @@ def model_save_load_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_id", F.col("topic_id").alias("before"))
 
     other = spark.newSession()
-    _, other_test = _split(other, data_dir)
+    other_test = C.split_corpus(_corpus(other, data_dir)).where(F.col("side") == "test")
     (K.score(K.load(f"{root}/model"), other_test.select("row_id", "title", "topic"))
      .select("row_id", F.col("topic_id").alias("after"))
      .write.mode("overwrite").parquet(f"{root}/after"))
