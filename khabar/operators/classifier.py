@@ -114,10 +114,14 @@ def attach_predictions(headlines: DataFrame, predictions: DataFrame, on: str = "
     """Inner join of headlines to one prediction per ``on`` value.
 
     The prediction side is made unique per key first, so a title seen n times
-    yields n rows, never n squared.
+    yields n rows, never n squared.  A breaking headline can carry a large
+    share of all records, so the prediction side is broadcast when a count
+    shows it small; otherwise adaptive execution splits the skewed partition.
     """
+    from khabar.operators.joins import broadcast_if_small
+
     unique = predictions.dropDuplicates([on])
-    return headlines.join(unique, on, "inner")
+    return headlines.join(broadcast_if_small(unique), on, "inner")
 
 
 def curate(scored: DataFrame) -> DataFrame:

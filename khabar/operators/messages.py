@@ -79,9 +79,12 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def replay_copies(records: DataFrame) -> DataFrame:
-    """One row per record key with the number of copies delivered."""
-    return records.groupBy(*KEY).agg(
-        F.first("ts").alias("ts"), F.first("value").alias("value"), F.count(F.lit(1)).alias("copies"))
+    """One row per record key with the number of copies delivered.
+
+    Copies are identical rows, so grouping on the whole row is grouping on
+    the key, and it stays a hash aggregate combined before the shuffle.
+    """
+    return records.groupBy(*KEY, "ts", "value").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def assign_ids(df: DataFrame) -> DataFrame:
