@@ -1,8 +1,8 @@
-"""The headline topic classifier: a six-stage Spark ML pipeline.
+"""The headline topic classifier: one Spark ML pipeline model.
 
-Tokenizer -> StopWordsRemover -> HashingTF -> IDF -> StringIndexer ->
-LogisticRegression, fitted on the training side of the title-hash split
-and saved as one ``PipelineModel`` that scoring jobs load.
+Tokenizer -> StopWordsRemover -> HashingTF -> IDF -> (used-bucket slice) ->
+StringIndexer -> LogisticRegression, fitted on the training side of the
+title-hash split and saved as one ``PipelineModel`` that scoring jobs load.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, IndexToString, StringIndexer
+from pyspark.ml.feature import (IDF, IDFModel, IndexToString, StringIndexer, StringIndexerModel,
+                                VectorSlicer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +32,34 @@ class ClassifierConfig:
     family: str = "auto"
 
 
-def build_pipeline(stop_words: list, config: ClassifierConfig = ClassifierConfig()) -> Pipeline:
+def featurizer(stop_words: list, config: ClassifierConfig = ClassifierConfig()) -> Pipeline:
+    """Tokens -> stop-word removal -> hashed counts -> IDF weights (``features``)."""
     return Pipeline(stages=[
         tokenizer("title", "tokens"),
         stop_word_remover(stop_words, "tokens", "filtered"),
         hasher("filtered", "raw_features", config.num_features),
         IDF(inputCol="raw_features", outputCol="features", minDocFreq=0),
+    ])
+
+
+def used_buckets(idf_model: IDFModel) -> list:
+    """Buckets that occur in at least one fitted row (at most ``numFeatures`` entries)."""
+    used = [i for i, df in enumerate(idf_model.docFreq) if df > 0]
+    return used or [0]
+
+
+def classifier_stages(used: list, config: ClassifierConfig = ClassifierConfig()) -> Pipeline:
+    """Used-bucket slice -> label index -> multinomial logistic regression.
+
+    Buckets that never occur in training have zero variance, so with
+    standardization their coefficients are exactly zero; slicing them away
+    gives the same predictions while the optimizer moves vectors of the
+    used width instead of the full hash width on every iteration.
+    """
+    return Pipeline(stages=[
+        VectorSlicer(inputCol="features", outputCol="model_features", indices=used),
         StringIndexer(inputCol="topic", outputCol="label", stringOrderType="frequencyDesc"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=config.max_iter,
+        LogisticRegression(featuresCol="model_features", labelCol="label", maxIter=config.max_iter,
                            regParam=config.reg_param, elasticNetParam=config.elastic_net, tol=config.tol,
                            family=config.family, fitIntercept=True, standardization=True),
     ])
@@ -50,17 +71,27 @@ def trainable(df: DataFrame) -> DataFrame:
 
 
 def train(train_rows: DataFrame, stop_words: list, config: ClassifierConfig = ClassifierConfig()) -> PipelineModel:
-    """Fit the pipeline; the training rows stay cached for the optimizer's passes."""
+    """Fit the whole model as one ``PipelineModel``.
+
+    The training rows stay cached for the passes of the IDF, the label index
+    and the optimizer, and are released afterwards.
+    """
     cached = train_rows.select("title", "topic").persist()
     try:
-        return build_pipeline(stop_words, config).fit(cached)
+        features = featurizer(stop_words, config).fit(cached)
+        head = classifier_stages(used_buckets(features.stages[-1]), config).fit(features.transform(cached))
+        return PipelineModel(stages=features.stages + head.stages)
     finally:
         cached.unpersist()
 
 
+def stage_of(model: PipelineModel, kind):
+    return next(s for s in model.stages if isinstance(s, kind))
+
+
 def labels_of(model: PipelineModel) -> list:
     """Topic names in label-index order."""
-    return list(model.stages[4].labels)
+    return list(stage_of(model, StringIndexerModel).labels)
 
 
 def score(model: PipelineModel, df: DataFrame, keep_topic_as: str | None = "true_topic") -> DataFrame:
@@ -76,7 +107,8 @@ def score(model: PipelineModel, df: DataFrame, keep_topic_as: str | None = "true
     return (names.transform(scored)
             .withColumn("topic_id", F.col("prediction").cast("int"))
             .withColumn("probability", F.array_max(vector_to_array(F.col("probability"))))
-            .drop("tokens", "filtered", "raw_features", "features", "rawPrediction", "prediction"))
+            .drop("tokens", "filtered", "raw_features", "features", "model_features", "rawPrediction",
+                  "prediction"))
 
 
 def accuracy(scored: DataFrame, truth: str = "topic", predicted: str = "predicted") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -126,10 +126,13 @@ def saved_model(spark: SparkSession, data_dir: str):
 
 def fit_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the six-stage model, save it, and describe what was saved."""
+    from pyspark.ml.feature import HashingTF
+
     model, path = fit_and_save(spark, data_dir)
     lr = model.stages[-1]
+    width = int(K.stage_of(model, HashingTF).getNumFeatures())
     return spark.createDataFrame(
-        [(path, K.labels_of(model), int(model.stages[2].getNumFeatures()), int(lr.summary.totalIterations))],
+        [(path, K.labels_of(model), width, int(lr.summary.totalIterations))],
         "model_path string, labels array<string>, num_features int, iterations int")
 
 
@@ -199,19 +202,28 @@ def rescore_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_headlines(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42) -> DataFrame:
-    """k-means over unit-length TF-IDF vectors of the titled corpus; the model is saved."""
+    """k-means over unit-length TF-IDF vectors of the titled corpus; the model is saved.
+
+    Columns that are zero in every vector do not change any distance, so the
+    vectors are sliced to the buckets that occur before clustering.
+    """
+    from pyspark.ml.feature import VectorSlicer
+
     corpus = _corpus(spark, data_dir).where(F.col("title").isNotNull()).select("row_id", "title")
-    pipeline = Pipeline(stages=[
-        Fe.tokenizer("title", "tokens"),
-        Fe.stop_word_remover(_stop_words(spark, data_dir), "tokens", "filtered"),
-        Fe.hasher("filtered", "raw_features"),
-        IDF(inputCol="raw_features", outputCol="tfidf", minDocFreq=0),
-        Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
-        KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=300, tol=0.0),
-    ])
     cached = corpus.persist()
     try:
-        model = pipeline.fit(cached)
+        features = Pipeline(stages=[
+            Fe.tokenizer("title", "tokens"),
+            Fe.stop_word_remover(_stop_words(spark, data_dir), "tokens", "filtered"),
+            Fe.hasher("filtered", "raw_features"),
+            IDF(inputCol="raw_features", outputCol="tfidf", minDocFreq=0),
+        ]).fit(cached)
+        head = Pipeline(stages=[
+            VectorSlicer(inputCol="tfidf", outputCol="used", indices=K.used_buckets(features.stages[-1])),
+            Normalizer(inputCol="used", outputCol="features", p=2.0),
+            KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=300, tol=0.0),
+        ]).fit(features.transform(cached))
+        model = PipelineModel(stages=features.stages + head.stages)
     finally:
         cached.unpersist()
     model.write().overwrite().save(work_dir(spark, "cluster_model"))
