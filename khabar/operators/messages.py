@@ -67,15 +67,13 @@ def keep_titled(df: DataFrame) -> DataFrame:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (source, partition, offset).
+    """One row per (source, partition, offset); copies of a record are identical.
 
-    Copies of a record are identical rows, so a batch uses a hash distinct
-    over whole rows (combined map-side, no sort).  A stream deduplicates on
-    the key alone, keeping only the key in its state store.
+    Deduplicating on the three key columns (carrying the rest along) is
+    cheaper than hashing whole rows with their value bytes, and on a stream
+    keeps only the key in the state store.
     """
-    if records.isStreaming:
-        return records.dropDuplicates(KEY)
-    return records.distinct()
+    return records.dropDuplicates(KEY)
 
 
 def replay_copies(records: DataFrame) -> DataFrame:
