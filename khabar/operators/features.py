@@ -6,8 +6,6 @@ transformers, so the rows produced here are exactly the model's inputs.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,13 +68,17 @@ def sparse_entries(vector_col: str):
 
 
 def hash_term_counts(df: DataFrame, key: str = "row_id", input_col: str = "filtered",
-                     num_features: int = NUM_FEATURES) -> DataFrame:
-    """One row per (key, bucket) with the raw count ``tf`` of the row's terms there."""
-    hashed = hasher(input_col, "_tf", num_features).transform(df.select(key, input_col))
-    entries = hashed.select(key, sparse_entries("_tf").alias("_v"))
-    return entries.select(key, F.explode(F.arrays_zip(F.col("_v.indices").alias("bucket"),
-                                                     F.col("_v.values").alias("tf"))).alias("_e")) \
-        .select(key, F.col("_e.bucket").alias("bucket"), F.col("_e.tf").alias("tf"))
+                     num_features: int = NUM_FEATURES, keep: tuple = ()) -> DataFrame:
+    """One row per (key, bucket) with the raw count ``tf`` of the row's terms there.
+
+    Columns named in ``keep`` (such as the split side) are carried along, so
+    later steps can filter on them without joining back.
+    """
+    hashed = hasher(input_col, "_tf", num_features).transform(df.select(key, *keep, input_col))
+    entries = hashed.select(key, *keep, sparse_entries("_tf").alias("_v"))
+    pairs = F.explode(F.arrays_zip(F.col("_v.indices").alias("bucket"), F.col("_v.values").alias("tf")))
+    return (entries.select(key, *keep, pairs.alias("_e"))
+            .select(key, *keep, F.col("_e.bucket").alias("bucket"), F.col("_e.tf").alias("tf")))
 
 
 def term_buckets(terms: DataFrame, term_col: str = "term", num_features: int = NUM_FEATURES) -> DataFrame:
@@ -86,24 +88,29 @@ def term_buckets(terms: DataFrame, term_col: str = "term", num_features: int = N
     return hashed.withColumn("bucket", sparse_entries("_tf").getField("indices")[0]).drop("_one", "_tf")
 
 
-def idf_weights(counts: DataFrame, fit_keys: DataFrame, n_docs: int, key: str = "row_id") -> DataFrame:
-    """IDF per bucket fitted on the rows in ``fit_keys``: ln((N + 1) / (df + 1)).
+def idf_weights(fit_counts: DataFrame, n_docs) -> DataFrame:
+    """IDF per bucket from the counts of the fitting rows: ln((N + 1) / (df + 1)).
 
-    Returns ``(bucket, df, idf)`` for buckets seen in the fitted rows; a bucket
-    never seen gets ``ln(N + 1)``.  The table has at most ``numFeatures`` rows,
-    which bounds it for broadcasting.
+    ``n_docs`` (N, a number or a scalar column) is the number of fitting rows.
+    Returns ``(bucket, df, idf)`` for buckets seen in them; a bucket never seen
+    gets ``ln(N + 1)``.  The table has at most ``numFeatures`` rows, which
+    bounds it for broadcasting.
     """
-    fitted = counts.join(fit_keys.select(key), key, "left_semi")
-    return (fitted.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
-            .withColumn("idf", F.log((n_docs + F.lit(1.0)) / (F.col("df") + F.lit(1.0)))))
+    n = F.lit(n_docs) if isinstance(n_docs, (int, float)) else n_docs
+    return (fit_counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
+            .withColumn("idf", F.log((n + F.lit(1.0)) / (F.col("df") + F.lit(1.0)))))
 
 
-def tfidf(counts: DataFrame, idf: DataFrame, n_docs: int) -> DataFrame:
+def tfidf(counts: DataFrame, idf: DataFrame, n_docs) -> DataFrame:
     """Add ``idf`` and ``weight`` = tf * idf to per-bucket counts.
 
     The IDF table has at most ``numFeatures`` rows (a few MB), a proven bound
     that makes it safe to broadcast however large the corpus grows.
     """
     return (counts.join(F.broadcast(idf.select("bucket", "idf")), "bucket", "left")
-            .withColumn("idf", F.coalesce(F.col("idf"), F.lit(math.log(n_docs + 1.0))))
+            .withColumn("idf", F.coalesce(F.col("idf"), F.log(_as_column(n_docs) + F.lit(1.0))))
             .withColumn("weight", F.col("tf") * F.col("idf")))
+
+
+def _as_column(value):
+    return F.lit(value) if isinstance(value, (int, float)) else value

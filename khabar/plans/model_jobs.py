@@ -49,20 +49,18 @@ def hash_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term counts weighted by IDF fitted on the training rows only."""
-    filtered = _filtered(spark, data_dir)
-    counts = Fe.hash_term_counts(filtered)
-    train_keys = C.split_corpus(filtered).where(F.col("side") == "train").select("row_id")
-    n_train = train_keys.count()
-    idf = Fe.idf_weights(counts, train_keys, n_train)
+    split = C.split_corpus(_filtered(spark, data_dir))
+    counts = Fe.hash_term_counts(split, keep=("side",))
+    n_train = split.where(F.col("side") == "train").select(F.count(F.lit(1))).scalar()
+    idf = Fe.idf_weights(counts.where(F.col("side") == "train"), n_train)
     return Fe.tfidf(counts, idf, n_train).select("row_id", "bucket", "idf", "weight")
 
 
 def idf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequency, IDF and smallest term of every bucket over the whole corpus."""
     filtered = _filtered(spark, data_dir)
-    counts = Fe.hash_term_counts(filtered)
-    n_docs = filtered.count()
-    idf = Fe.idf_weights(counts, filtered.select("row_id"), n_docs)
+    n_docs = filtered.select(F.count(F.lit(1))).scalar()
+    idf = Fe.idf_weights(Fe.hash_term_counts(filtered), n_docs)
     terms = filtered.select(F.explode("filtered").alias("term")).distinct()
     samples = Fe.term_buckets(terms).groupBy("bucket").agg(F.min("term").alias("sample_term"))
     return idf.join(samples, "bucket", "left").select("bucket", "df", "idf", "sample_term")

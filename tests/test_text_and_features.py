@@ -63,7 +63,7 @@ def test_term_counts_and_idf(spark):
     c_bucket = Fe.term_buckets(spark.createDataFrame([("c",)], "term string")).first().bucket
     row3 = {r.bucket: r.tf for r in counts.where("row_id = 3").collect()}
     assert row3[c_bucket] == 2.0
-    idf = Fe.idf_weights(counts, docs.select("row_id"), 3)
+    idf = Fe.idf_weights(counts, 3)
     by_bucket = {r.bucket: r.idf for r in idf.collect()}
     assert math.isclose(by_bucket[107107], 0.0, abs_tol=1e-12)
     assert math.isclose(by_bucket[c_bucket], math.log(4 / 2), rel_tol=1e-9)
@@ -80,7 +80,7 @@ def test_term_counts_agree_with_spark_idf_model(spark):
     docs = spark.createDataFrame([(1, ["x", "y"]), (2, ["x"]), (3, ["z", "z", "x"])], "row_id long, filtered array<string>")
     raw = Fe.hasher().transform(docs)
     model = IDF(inputCol="raw_features", outputCol="f", minDocFreq=0).fit(raw)
-    ours = {r.bucket: r.idf for r in Fe.idf_weights(Fe.hash_term_counts(docs), docs.select("row_id"), 3).collect()}
+    ours = {r.bucket: r.idf for r in Fe.idf_weights(Fe.hash_term_counts(docs), 3).collect()}
     spark_idf = model.idf.toArray()
     for bucket, value in ours.items():
         assert math.isclose(spark_idf[bucket], value, rel_tol=1e-9, abs_tol=1e-12)
