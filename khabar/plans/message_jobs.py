@@ -87,9 +87,10 @@ def export_headlines_csv(spark: SparkSession, data_dir: str, target: str | None
 
 def query_registered_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline activity per site and UTC day, answered in SQL over named views."""
-    titled_headlines(spark, data_dir).createOrReplaceTempView("headlines")
-    read_table(spark, data_dir, "news_sites").createOrReplaceTempView("news_sites")
-    return spark.sql("""
+    from khabar.plans.views import query_views
+
+    views = {"headlines": titled_headlines(spark, data_dir), "news_sites": read_table(spark, data_dir, "news_sites")}
+    return query_views(spark, views, """
         SELECT s.site_code, to_date(h.ts) AS day,
                count(*) AS records, count(DISTINCT h.title) AS titles
         FROM headlines h JOIN news_sites s ON s.channel = h.source

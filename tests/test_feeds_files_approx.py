@@ -119,3 +119,37 @@ def test_approx_statistics_meet_their_bounds(spark):
     assert len(top) == 20
     assert all(top[w] == exact_words[w] for w in top)
     assert {w for w, c in ranked if c > twentieth} <= set(top)
+
+
+def test_nested_documents_from_files_flatten(spark, scratch):
+    from khabar.sources.documents import read_json_documents
+
+    # Made-up nested documents, one per line, with empty, null and missing parts.
+    path = os.path.join(scratch, "docs")
+    os.makedirs(path)
+    with open(os.path.join(path, "docs.json"), "w", encoding="utf-8") as f:
+        f.write('{"meta":{"code":1,"name":"alpha"},"data":[{"day":"d1","value":"1.5"},{"day":"d2","value":"2.5"}],'
+                '"status":"ok"}\n{"meta":{"code":2,"name":"beta"},"data":[]}\n{"meta":{"code":3,"name":"gamma"},'
+                '"data":null}\n{"meta":null,"data":[{"day":"d3","value":"3.5"}]}\n')
+    schema = T.StructType([
+        T.StructField("meta", T.StructType([T.StructField("code", T.StringType()), T.StructField("name", T.StringType())])),
+        T.StructField("data", T.ArrayType(T.StructType([T.StructField("day", T.StringType()),
+                                                        T.StructField("value", T.StringType())]))),
+    ])
+    docs = read_json_documents(spark, path, schema, multi_line=False)
+    got = sorted(tuple(r) for r in Fd.flatten_records(docs).collect())
+    assert got == [("d1", "1.5", "1", "alpha"), ("d2", "2.5", "1", "alpha"), ("d3", "3.5", None, None)]
+
+
+def test_csv_stream_appends_readable_files(spark, scratch):
+    from khabar.streaming.runner import append_csv_stream
+
+    src = os.path.join(scratch, "src")
+    schema = T.StructType([T.StructField("title", T.StringType()), T.StructField("topic", T.StringType())])
+    # Made-up rows with a quote, a comma, a newline and a null.
+    spark.createDataFrame([('say "hi", ok', "a"), ("two\nlines ", None)], schema).write.parquet(src)
+    out = os.path.join(scratch, "csv")
+    append_csv_stream(spark.readStream.schema(schema).parquet(src), out, os.path.join(scratch, "ck"))
+    append_csv_stream(spark.readStream.schema(schema).parquet(src), out, os.path.join(scratch, "ck"))
+    back = sorted(tuple(r) for r in read_csv(spark, out, schema).collect())
+    assert back == sorted([('say "hi", ok', "a"), ("two\nlines ", None)])
