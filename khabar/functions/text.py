@@ -61,3 +61,20 @@ def normalize_arabic(c) -> Column:
 def utf8_length(c) -> Column:
     """Length in Unicode code points."""
     return F.length(col_of(c))
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def normalize_arabic_sql(column: str) -> str:
+    """The same normalization as :func:`normalize_arabic`, as Spark SQL text.
+
+    Used where an expression must be stored as SQL, such as a
+    ``SQLTransformer`` stage saved inside a model.
+    """
+    x = f"regexp_replace(`{column}`, {_sql_string(ARABIC_DELETE_CLASS)}, '')"
+    x = f"translate({x}, {_sql_string(ARABIC_FROM)}, {_sql_string(ARABIC_TO)})"
+    x = f"regexp_replace({x}, {_sql_string(PUNCTUATION_CLASS)}, ' ')"
+    x = f"regexp_replace({x}, {_sql_string(WHITESPACE_CLASS + '+')}, ' ')"
+    return f"regexp_replace({x}, '^ | $', '')"

@@ -30,18 +30,51 @@ class ClassifierConfig:
     elastic_net: float = 0.0
     tol: float = 1e-6
     family: str = "auto"
+    # Arabic normalization before tokenizing (off: titles are tokenized as written).
+    normalize: bool = False
 
 
 def featurizer(stop_words: list, config: ClassifierConfig = ClassifierConfig()) -> Pipeline:
-    """Tokens -> stop-word removal -> hashed counts -> IDF weights (``features``)."""
-    return Pipeline(stages=[
-        tokenizer("title", "tokens"),
+    """(Normalization) -> tokens -> stop-word removal -> hashed counts -> IDF weights.
+
+    With ``config.normalize`` the titles and the stop words are normalized
+    the same way, and the normalization is saved inside the model as a SQL
+    stage, so scoring jobs apply it without extra code.
+    """
+    pre = []
+    text = "title"
+    if config.normalize:
+        from pyspark.ml.feature import SQLTransformer
+
+        from khabar.functions.text import normalize_arabic_sql
+
+        pre = [SQLTransformer(statement=f"SELECT *, {normalize_arabic_sql('title')} AS norm_title FROM __THIS__")]
+        text = "norm_title"
+        stop_words = normalized_words(stop_words)
+    return Pipeline(stages=pre + [
+        tokenizer(text, "tokens"),
         stop_word_remover(stop_words, "tokens", "filtered"),
         hasher("filtered", "raw_features", config.num_features),
         IDF(inputCol="raw_features", outputCol="features", minDocFreq=0),
     ])
 
 
+def normalized_words(words: list) -> list:
+    """Stop words normalized like the titles (computed locally: the list is small)."""
+    import re
+    import unicodedata
+
+    from khabar.functions.text import ARABIC_FROM, ARABIC_TO
+
+    table = str.maketrans(ARABIC_FROM, ARABIC_TO)
+    out = []
+    for w in words:
+        x = re.sub("[\u064B-\u0652\u0670\u0640]", "", w).translate(table)
+        x = "".join(" " if unicodedata.category(c).startswith("P") else c for c in x)
+        out.append(" ".join(x.split()))
+    return sorted(set(out))
+
+
 def used_buckets(idf_model: IDFModel) -> list:
     """Buckets that occur in at least one fitted row (at most ``numFeatures`` entries)."""
     used = [i for i, df in enumerate(idf_model.docFreq) if df > 0]
@@ -107,8 +140,8 @@ def score(model: PipelineModel, df: DataFrame, keep_topic_as: str | None = "true
     return (names.transform(scored)
             .withColumn("topic_id", F.col("prediction").cast("int"))
             .withColumn("probability", F.array_max(vector_to_array(F.col("probability"))))
-            .drop("tokens", "filtered", "raw_features", "features", "model_features", "rawPrediction",
-                  "prediction"))
+            .drop("norm_title", "tokens", "filtered", "raw_features", "features", "model_features",
+                  "rawPrediction", "prediction"))
 
 
 def accuracy(scored: DataFrame, truth: str = "topic", predicted: str = "predicted") -> DataFrame:

@@ -84,3 +84,26 @@ def test_term_counts_agree_with_spark_idf_model(spark):
     spark_idf = model.idf.toArray()
     for bucket, value in ours.items():
         assert math.isclose(spark_idf[bucket], value, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_sql_normalization_equals_column_normalization(spark):
+    from khabar.functions.text import normalize_arabic_sql
+
+    rows = [("أَخْبَارُ الريـــاضة",), ("إلى..المدينة ٢٠",), ("  A  b!  ",), ("a'b\\c",), (None,)]
+    df = spark.createDataFrame(rows, "title string")
+    got = df.select(normalize_arabic("title").alias("a"), F.expr(normalize_arabic_sql("title")).alias("b")).collect()
+    assert all(r.a == r.b for r in got)
+
+
+def test_classifier_with_normalization_scores_and_reloads(spark, scratch):
+    from khabar.operators import classifier as K
+
+    # Made-up labelled titles; spelling variants must land on the same tokens.
+    rows = [("أخبار الرياضة اليوم", "sport"), ("اخبار الرياضه اليوم", "sport"), ("سوق الأسهم", "economie"),
+            ("سوق الاسهم", "economie"), ("مباراة الفريق", "sport"), ("أسعار النفط", "economie")]
+    train = spark.createDataFrame(rows, "title string, topic string")
+    model = K.train(train, ["اليوم"], K.ClassifierConfig(normalize=True))
+    path = f"{scratch}/m"
+    K.save(model, path)
+    scored = K.score(K.load(path), spark.createDataFrame([("أخبارُ الرياضة",), ("سوقُ الأسهم",)], "title string"))
+    assert [r.predicted for r in scored.orderBy("title").collect()] == ["sport", "economie"]
