@@ -69,3 +69,20 @@ def cross_source_titles(records: DataFrame) -> DataFrame:
             .withColumn("n_sources", F.size("sources").cast("long"))
             .where(F.col("n_sources") >= 2)
             .select(F.col("_t").alias("title"), "n_sources", "records", "first_ts", "sources"))
+
+
+def headline_churn(records: DataFrame) -> DataFrame:
+    """Per source and UTC day: records, distinct titles, titles first seen that day, repeats.
+
+    Records are first reduced to one row per (source, title, day), so the
+    window that finds each title's first day runs over days, not over the
+    (possibly very many) records of a breaking headline.
+    """
+    daily = (records.withColumn("day", F.to_date("ts"))
+             .groupBy("source", "title", "day").agg(F.count(F.lit(1)).alias("n")))
+    first = F.min("day").over(Window.partitionBy("source", "title"))
+    flagged = daily.withColumn("is_new", F.col("day") == first)
+    return (flagged.groupBy("source", "day")
+            .agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("titles"),
+                 F.count_if("is_new").alias("new_titles"))
+            .withColumn("repeat_titles", F.col("titles") - F.col("new_titles")))

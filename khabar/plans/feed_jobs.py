@@ -64,3 +64,9 @@ def feed_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instrument: day span, days with a value, documents, and bad points."""
     return Fd.series_coverage(Fd.flatten_documents(_docs(spark, data_dir)))
+
+
+def feed_instrument_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument code: descriptive fields from its last-fetched document, and documents seen."""
+    flat = Fd.flatten_documents(_docs(spark, data_dir), keep=("fetched_at",))
+    return Fd.instrument_dimension(flat)

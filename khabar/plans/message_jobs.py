@@ -130,3 +130,9 @@ def stream_late_records_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late records computed over the whole stored log (batch backfill)."""
     return M.late_records(distinct_records(spark, data_dir)).select(
         "source", "partition", "offset", "ts", "lag_seconds")
+
+
+def site_daily_headline_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and UTC day: titled records, distinct titles, new titles and republished ones."""
+    return R.headline_churn(titled_headlines(spark, data_dir)).select(
+        "source", "day", "records", "titles", "new_titles", "repeat_titles")
