@@ -111,13 +111,21 @@ def fit_and_save(spark: SparkSession, data_dir: str, path: str | None = None):
     model = K.train(train, _stop_words(spark, data_dir))
     path = path or model_path(spark, data_dir)
     K.save(model, path)
+    _mark_complete(spark, path)
     return model, path
 
 
+def _mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a saved model as fully written (all stages), after the save returned."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_COMPLETE")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+
+
 def saved_model(spark: SparkSession, data_dir: str):
     """Load the model saved for these tables, fitting and saving it first if absent."""
     path = model_path(spark, data_dir)
-    if path_exists(spark, f"{path}/metadata/_SUCCESS"):
+    if path_exists(spark, f"{path}/_COMPLETE"):
         return K.load(path), path
     return fit_and_save(spark, data_dir, path)
 

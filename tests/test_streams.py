@@ -15,7 +15,8 @@ from khabar.sources.tables import SCHEMAS, read_table, stream_files
 from khabar.streaming import files as SF
 from khabar.streaming import headlines as SH
 from khabar.streaming.registry import REGISTRY_SCHEMA, merge_batch_into, summarize
-from khabar.streaming.runner import SnapshotTable, run_available, run_batches
+from khabar.streaming.runner import (SnapshotTable, read_partial_sums, run_available, run_batches,
+                                     run_partial_sums)
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -87,14 +88,16 @@ def test_hourly_counts_continue_after_restart(spark, tmp_path):
     folder = str(tmp_path / "in")
     os.makedirs(folder)
     messages = read_table(spark, SF001, "headline_messages")
-    table = SnapshotTable(spark, str(tmp_path / "counts"))
-    ck = str(tmp_path / "ck")
+    path, ck = str(tmp_path / "partials"), str(tmp_path / "ck")
+    keys, measures = ["source", "window_start"], ["records", "titled", "corrupt"]
     arrive(messages.where("offset < 600"), folder, "a")
-    run_batches(SH.hourly_channel_counts(read_stored_stream(spark, folder)), table.write, ck, "complete")
+    run_partial_sums(SH.channel_hours(read_stored_stream(spark, folder)), SH.count_channel_hours, path, ck)
     arrive(messages, folder, "b")
-    run_batches(SH.hourly_channel_counts(read_stored_stream(spark, folder)), table.write, ck, "complete")
+    run_partial_sums(SH.channel_hours(read_stored_stream(spark, folder)), SH.count_channel_hours, path, ck)
+    run_partial_sums(SH.channel_hours(read_stored_stream(spark, folder)), SH.count_channel_hours, path, ck)
+    got = read_partial_sums(spark, path, keys, measures)
     batch = SH.hourly_channel_counts(messages)
-    assert_same_rows(spark_rows(table.read()), spark_rows(batch.select(*table.read().columns)), "hourly")
+    assert_same_rows(spark_rows(got, keys + measures), spark_rows(batch, keys + measures), "hourly")
 
 
 def test_first_publications_once_per_headline(spark, tmp_path):
