@@ -15,8 +15,8 @@ from khabar.sources.tables import SCHEMAS, read_table, stream_files
 from khabar.streaming import files as SF
 from khabar.streaming import headlines as SH
 from khabar.streaming.registry import REGISTRY_SCHEMA, merge_batch_into, summarize
-from khabar.streaming.runner import (SnapshotTable, read_partial_sums, run_available, run_batches,
-                                     run_partial_sums)
+from khabar.streaming.runner import (SnapshotTable, read_latest, read_partial_sums, run_available,
+                                     run_batches, run_partial_sums, run_updates)
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -100,6 +100,22 @@ def test_hourly_counts_continue_after_restart(spark, tmp_path):
     assert_same_rows(spark_rows(got, keys + measures), spark_rows(batch, keys + measures), "hourly")
 
 
+def test_hourly_state_updates_continue_after_restart(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    os.makedirs(folder)
+    messages = read_table(spark, SF001, "headline_messages")
+    path, ck = str(tmp_path / "updates"), str(tmp_path / "ck")
+    keys = ["source", "window_start"]
+    arrive(messages.where("offset < 600"), folder, "a")
+    run_updates(SH.hourly_channel_counts(read_stored_stream(spark, folder)), path, ck)
+    arrive(messages, folder, "b")
+    run_updates(SH.hourly_channel_counts(read_stored_stream(spark, folder)), path, ck)
+    run_updates(SH.hourly_channel_counts(read_stored_stream(spark, folder)), path, ck)
+    got = read_latest(spark, path, keys)
+    cols = keys + ["records", "titled", "corrupt"]
+    assert_same_rows(spark_rows(got, cols), spark_rows(SH.hourly_channel_counts(messages), cols), "updates")
+
+
 def test_first_publications_once_per_headline(spark, tmp_path):
     messages = read_table(spark, SF001, "headline_messages")
     out = str(tmp_path / "out")
