@@ -42,17 +42,17 @@ def similar_pairs(titles: DataFrame, threshold_num: int = 4, threshold_den: int
                .groupBy("t", "n").agg(F.array_sort(F.collect_list(F.struct("df", "w"))).alias("ranked")))
     # Prefix length for a set of size n: n - ceil(t * n) + 1.
     min_overlap = F.expr(f"CAST(ceil(n * {threshold_num} / {threshold_den}) AS INT)")
-    prefix = ordered.select("t", "n", F.explode(F.slice("ranked", 1, F.col("n") - min_overlap + 1)).alias("p"))
-    keys = prefix.select("t", "n", F.col("p.w").alias("w"))
+    prefix = ordered.select("t", "n", F.transform("ranked", lambda x: x.getField("w")).alias("words"),
+                            F.explode(F.slice("ranked", 1, F.col("n") - min_overlap + 1)).alias("p"))
+    keys = prefix.select("t", "n", "words", F.col("p.w").alias("w"))
     a, b = keys.alias("a"), keys.alias("b")
     length_ok = ((F.col("b.n") * threshold_den >= F.col("a.n") * threshold_num) &
                  (F.col("a.n") * threshold_den >= F.col("b.n") * threshold_num))
-    candidates = (a.join(b, (F.col("a.w") == F.col("b.w")) & (F.col("a.t") < F.col("b.t")) & length_ok)
-                  .select(F.col("a.t").alias("title_a"), F.col("b.t").alias("title_b")).distinct())
-    sa, sb = sets.select(F.col("t").alias("title_a"), F.col("words").alias("wa")), \
-        sets.select(F.col("t").alias("title_b"), F.col("words").alias("wb"))
-    verified = (candidates.join(sa, "title_a").join(sb, "title_b")
-                .withColumn("inter", F.size(F.array_intersect("wa", "wb")))
-                .withColumn("union", F.size(F.array_union("wa", "wb")))
+    candidates = a.join(b, (F.col("a.w") == F.col("b.w")) & (F.col("a.t") < F.col("b.t")) & length_ok)
+    inter = F.size(F.array_intersect("a.words", "b.words"))
+    union = F.col("a.n") + F.col("b.n") - inter
+    verified = (candidates.select(F.col("a.t").alias("title_a"), F.col("b.t").alias("title_b"),
+                                  inter.alias("inter"), union.alias("union"))
                 .where(F.col("inter") * threshold_den >= F.col("union") * threshold_num))
-    return verified.select("title_a", "title_b", (F.col("inter") / F.col("union")).alias("jaccard"))
+    # A pair sharing several prefix words is found once per shared word.
+    return verified.select("title_a", "title_b", (F.col("inter") / F.col("union")).alias("jaccard")).distinct()
