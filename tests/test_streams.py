@@ -162,3 +162,47 @@ def test_feed_stream_equals_batch_flatten(spark, tmp_path):
         run_available(SF.flatten_feed_stream(stream_files(spark, folder, SCHEMAS["feed_documents"])), out, ck)
     batch = Fd.flatten_documents(docs).select(*Fd.FLAT_COLUMNS)
     assert_same_rows(spark_rows(spark.read.parquet(out), Fd.FLAT_COLUMNS), spark_rows(batch), "feeds")
+
+
+def _broker_rows(spark, rows):
+    return spark.createDataFrame(
+        [("wadi", 0, off, ts, 0, None, value) for off, ts, value in rows],
+        "topic string, partition int, offset long, timestamp timestamp, timestampType int, key binary, value binary")
+
+
+def test_watermark_closes_windows_but_curated_store_keeps_late_rows(spark, tmp_path):
+    import datetime as dt
+
+    from khabar.plans.model_jobs import saved_model
+
+    model, _ = saved_model(spark, SF001)
+    folder = str(tmp_path / "in")
+    os.makedirs(folder)
+    t0 = dt.datetime(2025, 4, 1, 8, 0)
+    # Made-up headline messages: an early one, one five hours later, then a late one for the closed hour.
+    first = _broker_rows(spark, [(0, t0, b'{"title": "a b c", "link": null}')])
+    later = _broker_rows(spark, [(1, t0 + dt.timedelta(hours=5), b'{"title": "d e f", "link": "/1"}')])
+    late = _broker_rows(spark, [(2, t0 + dt.timedelta(minutes=10), b'{"title": "g h", "link": null}')])
+    trends, curated = str(tmp_path / "trends"), str(tmp_path / "curated")
+    for i, part in enumerate([first, later, late]):
+        arrive(part, folder, f"m{i}")
+        run_available(SH.topic_trends(read_stored_stream(spark, folder), model), trends, str(tmp_path / "ck1"))
+        run_available(SH.curated_rows(read_stored_stream(spark, folder)), curated, str(tmp_path / "ck2"),
+                      partition_by=["source", "day"])
+    windows = spark.read.parquet(trends).where(F.col("window_start") == F.lit(t0)).collect()
+    assert sum(r.n for r in windows) == 1
+    assert sorted(r.offset for r in spark.read.parquet(curated).collect()) == [0, 1, 2]
+
+
+def test_registry_ignores_records_delivered_again(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    os.makedirs(folder)
+    messages = read_table(spark, SF001, "headline_messages")
+    table = SnapshotTable(spark, str(tmp_path / "registry"))
+    ck = str(tmp_path / "ck")
+    arrive(messages, folder, "all")
+    run_batches(SH.titled_stream(read_stored_stream(spark, folder)), merge_batch_into(table), ck)
+    before = spark_rows(table.read(REGISTRY_SCHEMA))
+    arrive(messages.where("offset < 400"), folder, "again")
+    run_batches(SH.titled_stream(read_stored_stream(spark, folder)), merge_batch_into(table), ck)
+    assert spark_rows(table.read(REGISTRY_SCHEMA)) == before
