@@ -8,10 +8,10 @@ from hypothesis import strategies as st
 from khabar.functions import html
 from khabar.operators import extract as X
 
-ATTR = ("div.carousel-item", "h3 a", "attr:title", False, "h3 a", None)
-ANCHOR = ("div.jeg_slide_item", "h2.jeg_post_title a", "text", True, "h2.jeg_post_title a", None)
-SPLIT = ("div.swiper-slide", "div.description-slider h1", "text", True, "a.linkPost", None)
-ARCHIVE = ("article.jeg_post", "h3", "text", False, None, "No title")
+ATTR = ("div.lead-slot", "h3 a", "attr:title", False, "h3 a", None)
+ANCHOR = ("div.slide-card", "h2.card-title a", "text", True, "h2.card-title a", None)
+SPLIT = ("div.rail-slide", "div.rail-caption h1", "text", True, "a.story-link", None)
+ARCHIVE = ("article.post-card", "h3", "text", False, None, "No title")
 
 
 def one(rule, inner):
@@ -31,16 +31,16 @@ def test_attribute_layout():
 
 
 def test_anchor_layout():
-    assert one(ANCHOR, '<h2 class="big jeg_post_title"><a href="/5"> A <b>B</b> </a></h2>') == [(0, "A B", "/5")]
-    assert one(ANCHOR, '<h2 class="jeg_post_title"><a href="/6"> </a></h2>') == [(0, "", "/6")]
-    assert one(ANCHOR, '<h2 class="jeg_post_title"><a>A</a></h2>') == [(0, "A", None)]
+    assert one(ANCHOR, '<h2 class="big card-title"><a href="/5"> A <b>B</b> </a></h2>') == [(0, "A B", "/5")]
+    assert one(ANCHOR, '<h2 class="card-title"><a href="/6"> </a></h2>') == [(0, "", "/6")]
+    assert one(ANCHOR, '<h2 class="card-title"><a>A</a></h2>') == [(0, "A", None)]
     assert one(ANCHOR, "<h2>no class</h2>") == [(0, None, None)]
 
 
 def test_split_layout():
-    inner = '<a class="linkPost" href="/7"></a><div class="description-slider"><h1> A </h1></div>'
+    inner = '<a class="story-link" href="/7"></a><div class="rail-caption"><h1> A </h1></div>'
     assert one(SPLIT, inner) == [(0, "A", "/7")]
-    assert one(SPLIT, '<div class="description-slider"><h1>A</h1></div>') == [(0, "A", None)]
+    assert one(SPLIT, '<div class="rail-caption"><h1>A</h1></div>') == [(0, "A", None)]
 
 
 def test_archive_cards():
@@ -49,10 +49,10 @@ def test_archive_cards():
 
 
 def test_nested_containers_unclosed_tags_and_scripts():
-    page = ('<script>var t = "<div class=\\"jeg_slide_item\\"><h2 class=\\"jeg_post_title\\"><a>fake</a></h2></div></p>";'
-            '</script><div class="jeg_slide_item x"><p>open<p>again'
-            '<div class="jeg_slide_item"><h2 class="jeg_post_title"><a href="/in">Inner &quot;q&quot;</a></h2></div>'
-            '</div><style>.jeg_slide_item{}</style>')
+    page = ('<script>var t = "<div class=\\"slide-card\\"><h2 class=\\"card-title\\"><a>fake</a></h2></div></p>";'
+            '</script><div class="slide-card x"><p>open<p>again'
+            '<div class="slide-card"><h2 class="card-title"><a href="/in">Inner &quot;q&quot;</a></h2></div>'
+            '</div><style>.slide-card{}</style>')
     rows = html.extract(page, *ANCHOR)
     assert rows == [(0, 'Inner "q"', "/in"), (1, 'Inner "q"', "/in")]
     assert html.extract("", *ANCHOR) == []
@@ -61,7 +61,7 @@ def test_nested_containers_unclosed_tags_and_scripts():
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sampled_from(list('<>/="\' ab&;#hdiv.3') + ["<div class='carousel-item'>", "<h3>", "<a title='t'>",
+@given(st.lists(st.sampled_from(list('<>/="\' ab&;#hdiv.3') + ["<div class='lead-slot'>", "<h3>", "<a title='t'>",
                                                                  "</div>", "<script>", "&amp;"]),
                 max_size=80).map("".join))
 def test_extraction_never_raises(markup):
@@ -72,9 +72,9 @@ def test_extraction_never_raises(markup):
 
 def test_spark_job_filters_status_and_kind(spark):
     pages = spark.createDataFrame([
-        (1, 10, None, 200, '<div class="jeg_slide_item"><h2 class="jeg_post_title"><a href="/a">A</a></h2></div>'),
-        (2, 10, None, 404, '<div class="jeg_slide_item"><h2 class="jeg_post_title"><a href="/b">B</a></h2></div>'),
-        (3, 10, 7, 200, '<article class="jeg_post"><h3>C</h3></article>'),
+        (1, 10, None, 200, '<div class="slide-card"><h2 class="card-title"><a href="/a">A</a></h2></div>'),
+        (2, 10, None, 404, '<div class="slide-card"><h2 class="card-title"><a href="/b">B</a></h2></div>'),
+        (3, 10, 7, 200, '<article class="post-card"><h3>C</h3></article>'),
         (4, 10, None, 200, None),
         (5, 10, None, 200, "<p>no container</p>"),
     ], "page_id long, site_id long, category_id long, status int, html string")
