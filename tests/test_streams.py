@@ -206,3 +206,16 @@ def test_registry_ignores_records_delivered_again(spark, tmp_path):
     arrive(messages.where("offset < 400"), folder, "again")
     run_batches(SH.titled_stream(read_stored_stream(spark, folder)), merge_batch_into(table), ck)
     assert spark_rows(table.read(REGISTRY_SCHEMA)) == before
+
+
+def test_uncommitted_batch_folders_are_invisible(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    path = str(tmp_path / "partials")
+    spark.createDataFrame([("wadi", 2), ("sahel", 1)], "source string, n long").write.parquet(f"{path}/batch=0")
+    # A half-written batch: data file present, no commit marker.
+    os.makedirs(f"{path}/batch=1")
+    pq.write_table(pa.table({"source": ["wadi"], "n": [100]}), f"{path}/batch=1/part-0.parquet")
+    got = {r.source: r.n for r in read_partial_sums(spark, path, ["source"], ["n"]).collect()}
+    assert got == {"wadi": 2, "sahel": 1}
