@@ -47,10 +47,12 @@ def decode_messages(records: DataFrame, keep_value: bool = False) -> DataFrame:
     marked corrupt with null fields.  Empty and null values are not corrupt.
     """
     parsed = F.from_json(value_text(F.col("value")), HEADLINE_SCHEMA, JSON_OPTIONS)
+    # Non-empty text that parses to nothing (white space only) is not JSON either.
+    unparsed = F.col("_h").isNull() & (F.length("value") > 0)
     out = records.withColumn("_h", parsed).withColumns({
         "title": F.col("_h.title"),
         "link": F.col("_h.link"),
-        "corrupt": F.coalesce(F.col("_h._corrupt").isNotNull(), F.lit(False)),
+        "corrupt": F.coalesce(F.col("_h._corrupt").isNotNull() | unparsed, F.lit(False)),
     }).drop("_h")
     return out if keep_value else out.drop("value")
 
@@ -106,7 +108,7 @@ def quarantine_reason(value: Column | None = None) -> Column:
             .when(F.length(value) == 0, "empty_value")
             .when(titled, F.lit(None))
             .when(~F.is_valid_utf8(value.cast("string")), "bad_encoding")
-            .when(corrupt & ~is_json, "malformed")
+            .when(~is_json, "malformed")
             .when(corrupt | parsed.isNull(), "not_object")
             .otherwise("no_title"))
 

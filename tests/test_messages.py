@@ -25,6 +25,10 @@ VALUES = [
     (11, b'{"title":null,"link":"/1"}', None, "/1", False, "no_title"),
     (12, b'{"title":"a\xffb"}', "a�b", None, False, None),
     (13, b'"text"', None, None, True, "not_object"),
+    (14, b"  ", None, None, True, "malformed"),
+    (15, b"null", None, None, True, "not_object"),
+    (16, b"{}", None, None, False, "no_title"),
+    (17, b' {"title": 7} ', "7", None, False, None),
 ]
 
 
