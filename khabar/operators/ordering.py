@@ -35,6 +35,9 @@ def global_row_number(df: DataFrame, order_cols: list, name: str = "seq", parts:
     probs = [i / n_parts for i in range(1, n_parts)]
     bounds = df.select(F.percentile_approx(lead, probs, 10_000)).first()[0] if probs else []
     bounds = sorted(set(b for b in (bounds or []) if b is not None))
+    if not bounds:
+        # At most one distinct leading value: a single range, numbered directly.
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order_cols)).cast("long"))
     ranged = df.withColumn("_range", range_bucket(F.col(lead), bounds))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: a few hundred rows at most.
