@@ -57,3 +57,35 @@ def test_text_titles_are_page_text(spark):
             text = htmllib.unescape(re.sub(r"<[^>]+>", "", pages[r.page_id]))
             assert r.title in text
             assert r.title == r.title.strip()
+
+
+def test_ingested_values_decode_to_their_headline(spark):
+    from khabar.operators.messages import decode_messages
+
+    rows = page_jobs.ingest_site_headlines(spark, data_dir("sf0.01"))
+    decoded = decode_messages(rows.select("page_id", "pos", "title", "link", "value")
+                              .withColumnRenamed("title", "t").withColumnRenamed("link", "l"))
+    assert decoded.where("corrupt OR NOT (title <=> t) OR NOT (link <=> l)").count() == 0
+    assert rows.where("title IS NULL OR length(title) = 0").count() == 0
+    yields = page_jobs.extraction_yield_per_page(spark, data_dir("sf0.01"))
+    assert rows.count() == yields.agg(F.sum("titled")).first()[0]
+
+
+def test_harvest_caps_each_category_in_crawl_order(spark):
+    from pyspark.sql import Window
+
+    folder = data_dir("sf0.01")
+    harvested = page_jobs.harvest_labelled_corpus(spark, folder)
+    everything = page_jobs.extract_archive_titles(spark, folder)
+    caps = {r.category_id: r.row_cap for r in read_table(spark, folder, "categories").collect()}
+    counts = {r.category_id: r["count"] for r in harvested.groupBy("category_id").count().collect()}
+    totals = {r.category_id: r["count"] for r in everything.groupBy("category_id").count().collect()}
+    for cat, n in totals.items():
+        assert counts.get(cat, 0) == min(n, caps[cat])
+    pages = read_table(spark, folder, "web_pages").select("page_id", "fetched_at")
+    order = Window.partitionBy("category_id").orderBy("fetched_at", "page_id", "pos")
+    expected = (everything.join(pages, "page_id").withColumn("r", F.row_number().over(order))
+                .join(spark.createDataFrame(list(caps.items()), "category_id long, cap int"), "category_id")
+                .where("r <= cap").select("page_id", "pos"))
+    assert expected.exceptAll(harvested.select("page_id", "pos")).count() == 0
+    assert harvested.where("title IS NULL").count() == 0
