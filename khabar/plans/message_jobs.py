@@ -22,6 +22,7 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broker rows, one per distinct (source, partition, offset)."""
     return M.distinct_records(records(spark, data_dir))
 
 
