@@ -25,6 +25,17 @@ HEADLINE_SCHEMA = T.StructType([
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 
+def pinned(df: DataFrame, expr: Column, name: str) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    A filter on a computed column is normally pushed below the projection
+    with the expression copied into it, so an expensive expression (a JSON
+    parse) would run twice.  Producing the value from a one-element
+    generator keeps later filters above it: one row out per row in.
+    """
+    return df.select("*", F.inline_outer(F.array(F.struct(expr.alias(name)))))
+
+
 def as_records(messages: DataFrame) -> DataFrame:
     """Broker rows -> ``source, partition, offset, ts, value`` (nothing decoded)."""
     return messages.select(
@@ -49,7 +60,7 @@ def decode_messages(records: DataFrame, keep_value: bool = False) -> DataFrame:
     parsed = F.from_json(value_text(F.col("value")), HEADLINE_SCHEMA, JSON_OPTIONS)
     # Non-empty text that parses to nothing (white space only) is not JSON either.
     unparsed = F.col("_h").isNull() & (F.length("value") > 0)
-    out = records.withColumn("_h", parsed).withColumns({
+    out = pinned(records, parsed, "_h").withColumns({
         "title": F.col("_h.title"),
         "link": F.col("_h.link"),
         "corrupt": F.coalesce(F.col("_h._corrupt").isNotNull() | unparsed, F.lit(False)),
@@ -115,7 +126,7 @@ def quarantine_reason(value: Column | None = None) -> Column:
 
 def split_quarantine(records: DataFrame):
     """(good, quarantined): titled records continue, the rest keep their raw value and reason."""
-    tagged = records.withColumn("reason", quarantine_reason(F.col("value")))
+    tagged = pinned(records, quarantine_reason(F.col("value")), "reason")
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
