@@ -6,6 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from khabar.functions import html
+from pyspark.sql import functions as F
+
 from khabar.operators import extract as X
 
 ATTR = ("div.lead-slot", "h3 a", "attr:title", False, "h3 a", None)
@@ -88,3 +90,23 @@ def test_spark_job_filters_status_and_kind(spark):
     assert [tuple(r) for r in cat.collect()] == [(3, 7, 0, "C", None)]
     yields = X.containers_per_page(X.with_rules(X.ok_pages(pages), rules, "home"), home)
     assert sorted(tuple(r) for r in yields.collect()) == [(1, 10, 1, 1, 1), (4, 10, 0, 0, 0), (5, 10, 0, 0, 0)]
+
+
+def test_pages_stored_as_files(spark, scratch):
+    import os
+
+    from khabar.sources.pages import read_page_files
+
+    # Made-up page bodies written as response files.
+    os.makedirs(os.path.join(scratch, "site"))
+    with open(os.path.join(scratch, "site", "home.html"), "wb") as f:
+        f.write('<div class="slide-card"><h2 class="card-title"><a href="/x"> عنوان </a></h2></div>'.encode())
+    with open(os.path.join(scratch, "site", "notes.txt"), "w") as f:
+        f.write("not a page")
+    pages = read_page_files(spark, scratch).withColumn("site_id", F.lit(10).cast("long")) \
+        .withColumn("category_id", F.lit(None).cast("long"))
+    rules = spark.createDataFrame([(10, "home") + ANCHOR],
+                                  "site_id long, page_kind string, container string, title_selector string, "
+                                  "title_source string, strip_title boolean, link_selector string, default_title string")
+    rows = X.extract_headlines(X.with_rules(X.ok_pages(pages), rules, "home")).collect()
+    assert [(r.pos, r.title, r.link) for r in rows] == [(0, "عنوان", "/x")]
