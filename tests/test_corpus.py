@@ -106,3 +106,9 @@ def test_similar_pairs_match_brute_force(spark):
             if j >= 0.8:
                 expected[(a, b)] = j
     assert got == expected
+
+
+def test_null_topic_is_its_own_group(spark):
+    df = spark.createDataFrame([("a", "sport"), ("b", None), ("c", None), (None, "sport")], "title string, topic string")
+    got = {r.topic: (r.n, r.share) for r in R.topic_distribution(df).collect()}
+    assert got == {"sport": (2, 0.5), None: (2, 0.5)}
