@@ -31,6 +31,7 @@ def jobs() -> dict:
 
 
 def main(argv=None) -> int:
+    """Parse the command line and run the chosen command; returns the exit code."""
     parser = argparse.ArgumentParser(prog="khabar")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")

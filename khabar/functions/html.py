@@ -28,6 +28,7 @@ RAW_TEXT_TAGS = frozenset(("script", "style"))
 
 
 class Node:
+    """One element of the parsed page: tag, attributes, children and parent."""
     __slots__ = ("tag", "attrs", "children", "parent", "classes")
 
     def __init__(self, tag, attrs, parent):
@@ -66,6 +67,7 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse(html: str) -> Node:
+    """Parse markup leniently into a tree of :class:`Node` (a synthetic root on top)."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
@@ -110,6 +112,7 @@ def iter_elements(node: Node):
 
 
 def first_match(node: Node, steps):
+    """The first descendant of ``node`` in document order matching ``steps``, or None."""
     for el in iter_elements(node):
         if matches(el, steps):
             return el

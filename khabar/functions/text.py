@@ -26,6 +26,7 @@ PUNCTUATION_CLASS = r"\p{P}"
 
 
 def col_of(c) -> Column:
+    """A column from a name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -40,6 +41,7 @@ def words(c) -> Column:
 
 
 def word_count(c) -> Column:
+    """Number of white-space separated words."""
     return F.size(words(c))
 
 

@@ -119,6 +119,7 @@ def train(train_rows: DataFrame, stop_words: list, config: ClassifierConfig = Cl
 
 
 def stage_of(model: PipelineModel, kind):
+    """The first stage of ``model`` of the given class."""
     return next(s for s in model.stages if isinstance(s, kind))
 
 
@@ -152,6 +153,7 @@ def accuracy(scored: DataFrame, truth: str = "topic", predicted: str = "predicte
 
 
 def confusion(scored: DataFrame, truth: str = "topic", predicted: str = "predicted") -> DataFrame:
+    """Rows counted per (true topic, predicted topic)."""
     return scored.groupBy(F.col(truth).alias("topic"), F.col(predicted).alias("predicted")).agg(
         F.count(F.lit(1)).alias("n"))
 
@@ -168,10 +170,12 @@ def precision_recall(confusion_counts: DataFrame) -> DataFrame:
 
 
 def save(model: PipelineModel, path: str) -> None:
+    """Save the fitted model, replacing whatever was at ``path``."""
     model.write().overwrite().save(path)
 
 
 def load(path: str) -> PipelineModel:
+    """Load a model saved by :func:`save`."""
     return PipelineModel.load(path)
 
 

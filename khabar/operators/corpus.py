@@ -14,6 +14,7 @@ PLACEHOLDER_TITLE = "No title"
 
 
 def keep_titled_corpus(df: DataFrame) -> DataFrame:
+    """Corpus rows that have a title (possibly empty)."""
     return df.where(F.col("title").isNotNull())
 
 
@@ -52,6 +53,7 @@ def split_corpus(df: DataFrame, train_percent: int = 80, seed: int = 42, key: st
 
 
 def train_test(df: DataFrame, train_percent: int = 80, seed: int = 42):
+    """The (train, test) sides of :func:`split_corpus`."""
     split = split_corpus(df, train_percent, seed)
     return split.where(F.col("side") == "train"), split.where(F.col("side") == "test")
 
@@ -98,6 +100,7 @@ def conflicting_labels(df: DataFrame) -> DataFrame:
 
 
 def normalize_titles(df: DataFrame, col: str = "title", out: str = "norm_title") -> DataFrame:
+    """Rows with a title, with its Arabic normalization added as ``out``."""
     return df.where(F.col(col).isNotNull()).withColumn(out, normalize_arabic(col))
 
 

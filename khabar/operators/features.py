@@ -54,6 +54,7 @@ def tokenize(df: DataFrame, input_col: str = "title") -> DataFrame:
 
 
 def remove_stop_words(df: DataFrame, words: list) -> DataFrame:
+    """Add ``filtered``: ``tokens`` without the listed words (case ignored)."""
     return stop_word_remover(words).transform(df)
 
 

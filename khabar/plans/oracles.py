@@ -13,4 +13,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
+    """Job name -> its reference SQL statement."""
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}

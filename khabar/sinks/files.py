@@ -27,6 +27,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def export_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list | None = None) -> None:
+    """Write Parquet (overwriting by default), optionally partitioned."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

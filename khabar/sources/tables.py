@@ -38,6 +38,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a stored table lives under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -97,6 +98,7 @@ def tables_fingerprint(spark: SparkSession, data_dir: str, names: list) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop) file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
