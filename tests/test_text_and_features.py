@@ -107,3 +107,24 @@ def test_classifier_with_normalization_scores_and_reloads(spark, scratch):
     K.save(model, path)
     scored = K.score(K.load(path), spark.createDataFrame([("أخبارُ الرياضة",), ("سوقُ الأسهم",)], "title string"))
     assert [r.predicted for r in scored.orderBy("title").collect()] == ["sport", "economie"]
+
+
+ARABIC_SAMPLE = ("ابتثجحخدذرزسشصضطظعغفقكلمنهوي" "آأإٱىة" "ًٌٍَُِّْٰـ" "٠١٢٣٤٥٦٧٨٩" "،؛؟!.,:\"'“”«»()-"
+                 " \t\n  　" "abcXYZ0123")
+
+
+def test_normalization_is_idempotent_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.text(alphabet=st.sampled_from(list(ARABIC_SAMPLE)), max_size=40), min_size=1, max_size=200))
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("n", normalize_arabic("t"))
+        rows = df.select("n", normalize_arabic("n").alias("m")).collect()
+        for r in rows:
+            assert r.n == r.m
+            assert r.n == r.n.strip() and "  " not in r.n
+            assert not any(c in r.n for c in "ًٌٍَُِّْٰـآأإٱىة٠١٢٣٤٥٦٧٨٩")
+
+    check()
