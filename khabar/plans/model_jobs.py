@@ -258,3 +258,18 @@ def predicted_topic_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
     predicted = _holdout(spark, data_dir).select(F.col("predicted").alias("topic"))
     return topic_distribution(predicted)
+
+
+def predicted_topic_trends_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, UTC day and predicted topic: titled records, scored by the saved model.
+
+    Each distinct title is scored once and joined back to its records, so a
+    headline republished thousands of times costs one prediction.
+    """
+    model, _ = saved_model(spark, data_dir)
+    headlines = titled_headlines(spark, data_dir).select("source", "ts", "title")
+    predictions = K.score(model, headlines.select("title").distinct(), keep_topic_as=None).select(
+        "title", F.col("predicted").alias("topic"))
+    return (K.attach_predictions(headlines, predictions)
+            .groupBy("source", F.to_date("ts").alias("day"), "topic")
+            .agg(F.count(F.lit(1)).alias("n")))
