@@ -111,3 +111,20 @@ def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("fetches"), F.count_if(ok).alias("ok"))
             .withColumn("failed", F.col("fetches") - F.col("ok"))
             .withColumn("ok_share", F.col("ok") / F.col("fetches")))
+
+
+def layout_breakage_by_site_day(spark: SparkSession, data_dir: str, ratio: float = 0.5) -> DataFrame:
+    """Per site and UTC day: home pages fetched, and pages whose container count
+    fell below ``ratio`` times the site's median, a sign that the markup changed
+    and extraction silently stopped finding headlines."""
+    pages, rules, sites = _tables(spark, data_dir)
+    home = X.pages_of_layout(pages, rules, sites, None, "home")
+    per_page = X.containers_per_page(home, X.extract_headlines(home)).join(
+        home.select("page_id", "fetched_at"), "page_id")
+    usual = per_page.groupBy("site_id").agg(
+        F.percentile_approx("containers", 0.5, 10_000).alias("median_containers"))
+    flagged = per_page.join(broadcast_if_small(usual), "site_id").withColumn(
+        "broken", F.col("containers") < F.lit(ratio) * F.col("median_containers"))
+    return (flagged.groupBy("site_id", F.to_date("fetched_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("pages"), F.count_if("broken").alias("broken_pages"),
+                 F.first("median_containers").alias("median_containers")))

@@ -89,3 +89,23 @@ def test_harvest_caps_each_category_in_crawl_order(spark):
                 .where("r <= cap").select("page_id", "pos"))
     assert expected.exceptAll(harvested.select("page_id", "pos")).count() == 0
     assert harvested.where("title IS NULL").count() == 0
+
+
+def test_layout_breakage_matches_page_yields(spark):
+    import statistics
+
+    folder = data_dir("sf0.01")
+    got = {(r.site_id, r.day): (r.pages, r.broken_pages) for r in
+           page_jobs.layout_breakage_by_site_day(spark, folder).collect()}
+    yields = page_jobs.extraction_yield_per_page(spark, folder).join(
+        read_table(spark, folder, "web_pages").select("page_id", F.to_date("fetched_at").alias("day")), "page_id")
+    rows = yields.collect()
+    medians = {}
+    for site in {r.site_id for r in rows}:
+        values = sorted(r.containers for r in rows if r.site_id == site)
+        medians[site] = values[(len(values) - 1) // 2] if len(values) % 2 else statistics.median_low(values)
+    expected = {}
+    for r in rows:
+        pages, broken = expected.get((r.site_id, r.day), (0, 0))
+        expected[(r.site_id, r.day)] = (pages + 1, broken + (r.containers < 0.5 * medians[r.site_id]))
+    assert got == expected
