@@ -273,3 +273,26 @@ def predicted_topic_trends_daily(spark: SparkSession, data_dir: str) -> DataFram
     return (K.attach_predictions(headlines, predictions)
             .groupBy("source", F.to_date("ts").alias("day"), "topic")
             .agg(F.count(F.lit(1)).alias("n")))
+
+
+def predicted_topic_drift_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, week (starting Monday, UTC) and topic: share of predicted headlines
+    against the topic's share among the training rows, and their difference.
+
+    A large drift means the incoming headlines no longer look like the
+    corpus the model learned from.
+    """
+    from khabar.operators.reports import shares_within
+
+    daily = predicted_topic_trends_daily(spark, data_dir)
+    weekly = (daily.groupBy("source", F.date_trunc("week", "day").cast("date").alias("week_start"), "topic")
+              .agg(F.sum("n").alias("n")))
+    train, _ = _split(spark, data_dir)
+    train_counts = train.groupBy("topic").agg(F.count(F.lit(1)).alias("_n"))
+    train_share = train_counts.select(
+        "topic", (F.col("_n") / train_counts.select(F.sum("_n")).scalar()).alias("train_share"))
+    # One row per topic: a label set, safe to broadcast.
+    return (shares_within(weekly, ["source", "week_start"])
+            .join(F.broadcast(train_share), "topic", "left")
+            .withColumn("drift", F.col("share") - F.coalesce(F.col("train_share"), F.lit(0.0)))
+            .select("source", "week_start", "topic", "n", "share", "train_share", "drift"))
