@@ -219,3 +219,24 @@ def test_uncommitted_batch_folders_are_invisible(spark, tmp_path):
     pq.write_table(pa.table({"source": ["wadi"], "n": [100]}), f"{path}/batch=1/part-0.parquet")
     got = {r.source: r.n for r in read_partial_sums(spark, path, ["source"], ["n"]).collect()}
     assert got == {"wadi": 2, "sahel": 1}
+
+
+def test_continuous_classification_deployment(spark, tmp_path):
+    from khabar.plans.model_jobs import saved_model
+    from khabar.streaming.deploy import start_classification, start_curated_store
+
+    _, model_path = saved_model(spark, SF001)
+    broker = read_stored_stream(spark, os.path.join(SF001, "headline_messages.parquet"))
+    target, curated = str(tmp_path / "classified"), str(tmp_path / "curated")
+    q1 = start_classification(spark, broker, model_path, target, str(tmp_path / "ck1"), every="1 second")
+    q2 = start_curated_store(spark, broker, curated, str(tmp_path / "ck2"), every="1 second")
+    try:
+        q1.processAllAvailable()
+        q2.processAllAvailable()
+    finally:
+        q1.stop()
+        q2.stop()
+    messages = read_table(spark, SF001, "headline_messages")
+    expected = M.keep_titled(M.decode_messages(M.distinct_records(M.as_records(messages))))
+    assert spark.read.parquet(target).count() == expected.count()
+    assert spark.read.parquet(curated).count() == expected.count()
