@@ -240,3 +240,16 @@ def test_continuous_classification_deployment(spark, tmp_path):
     expected = M.keep_titled(M.decode_messages(M.distinct_records(M.as_records(messages))))
     assert spark.read.parquet(target).count() == expected.count()
     assert spark.read.parquet(curated).count() == expected.count()
+
+
+def test_registry_merge_paths_agree(spark):
+    from khabar.streaming.registry import merge
+
+    messages = read_table(spark, SF001, "headline_messages")
+    titled = M.keep_titled(M.decode_messages(M.distinct_records(M.as_records(messages))))
+    old, new = summarize(titled.where("offset < 500")), summarize(titled.where("offset >= 500"))
+    cols = ["source", "title", "first_ts", "last_ts", "sightings", "link"]
+    small = spark_rows(merge(old, new), cols)
+    shuffled = spark_rows(merge(old, new, broadcast_rows=0), cols)
+    assert small == shuffled
+    assert small == spark_rows(summarize(titled), cols)
