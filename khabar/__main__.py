@@ -30,6 +30,22 @@ def jobs() -> dict:
     return found
 
 
+def csv_ready(df):
+    """Nested columns as JSON text and bytes as base64, so any result fits in CSV."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    cols = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            cols.append(F.to_json(F.col(field.name)).alias(field.name))
+        elif isinstance(field.dataType, T.BinaryType):
+            cols.append(F.base64(F.col(field.name)).alias(field.name))
+        else:
+            cols.append(F.col(field.name))
+    return df.select(*cols)
+
+
 def main(argv=None) -> int:
     """Parse the command line and run the chosen command; returns the exit code."""
     parser = argparse.ArgumentParser(prog="khabar")
@@ -59,7 +75,7 @@ def main(argv=None) -> int:
         if args.format == "csv":
             from khabar.sinks.files import export_csv
 
-            export_csv(result, args.out)
+            export_csv(csv_ready(result), args.out)
         else:
             getattr(writer, args.format)(args.out)
         return 0
