@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from khabar.llm.contamination import contamination_report
 from khabar.llm.near_duplicates import near_duplicate_groups
+from khabar.llm.neighbours import nearest_neighbours
+from khabar.llm.repeated_bytes import remove_repeated_bytes
 from khabar.llm.repeated_lines import drop_repeated_lines
 from khabar.llm.source_mix import mix_sources
+from khabar.llm.surrogates import replace_personal_data
 from khabar.llm.token_files import read_token_files, write_token_files
 from khabar.llm.toxicity import held_out_scores
 from khabar.session import work_dir
@@ -51,3 +54,21 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     files = work_dir(spark, "token-files")
     write_token_files(table(spark, folder, "documents"), files, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     return read_token_files(spark, files)
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes per document, those removed because they stand earlier, and the digest of what stays."""
+    return remove_repeated_bytes(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced; the secret comes from the setting ``khabar.surrogate.secret``."""
+    secret = spark.conf.get("khabar.surrogate.secret", "not secret")
+    return replace_personal_data(table(spark, folder, "documents"), secret)

@@ -58,3 +58,10 @@ def without(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` is not among ``ids``; only rows that may be are shuffled."""
     among = _may_be_among(ids, key)
     return df.where(~among).unionByName(df.where(among).join(ids, key, "left_anti"))
+
+
+def annotated(df: DataFrame, notes: DataFrame, key: str) -> DataFrame:
+    """Left join with ``notes`` that shuffles only rows of ``df`` which may have one."""
+    among = _may_be_among(notes, key)
+    return (df.where(among).join(notes, key, "left")
+            .unionByName(df.where(~among), allowMissingColumns=True))
