@@ -16,6 +16,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -26,18 +27,26 @@ from pyspark.sql import functions as F
 
 from khabar.llm.words import slices
 
-#: Pieces whose ids a task keeps at hand.
-PIECES_KEPT = 300_000
+#: Pieces whose ids a Python process keeps at hand.
+PIECES_KEPT = 400_000
 
 #: A single space between two visible characters always begins a new piece of byte-level BPE.
 BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
-IRREGULAR = re.compile(r"\s\s|^\s|\s\Z")
+OTHER_SPACE = re.compile(r"[^\S \n]")
 
 SHARDS = "name string, first_key long, n_docs long, n_tokens long, id_bytes int"
 
 
+def pieces(text: str) -> list[str]:
+    """Cut a text where any byte-level BPE does; all but the first piece lack the space before them."""
+    if (text[:1].isspace() or text[-1:].isspace() or OTHER_SPACE.search(text)
+            or any(x in text for x in ("  ", "\n\n", " \n", "\n "))):
+        return BOUNDARY.split(text)
+    return text.replace("\n", " \n").split(" ")  # a single line end is a piece, too, and had no space before it
+
+
 class Encoder:
-    """Encodes whole texts, looking each distinct space-separated piece up only once."""
+    """Encodes whole texts, looking each distinct piece up only once."""
 
     def __init__(self, definition: str, id_bytes: int) -> None:
         import os
@@ -48,20 +57,54 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = f"<u{id_bytes}"
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.leads = {lead: np.zeros(max(vocabulary.values()) + 1, bool) for lead in " \n"}
+        for token, number in vocabulary.items():  # how byte-level BPE writes a space and a line end
+            for lead, sign in ((" ", "\u0120"), ("\n", "\u010a")):
+                self.leads[lead][number] = token.startswith(sign)
+        self.marks = dict(zip(".,", self._ids([".", ","]), strict=True))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(x.ids, self.kind).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _joined_ids(self, lead: str, found: list[str]) -> list[bytes]:
+        """Ids of each piece, encoded in one text in which every piece begins with ``lead`` and only there."""
+        ids = np.array(self.tokenizer.encode_batch_fast([lead + lead.join(found)], add_special_tokens=False)[0].ids, self.kind)
+        starts = np.flatnonzero(self.leads[lead][ids])
+        assert len(starts) == len(found)
+        raw, bounds = ids.tobytes(), [*(starts * ids.itemsize).tolist(), len(ids) * ids.itemsize]
+        return [raw[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+    def _learn(self, new: set[str]) -> None:
+        """Look up pieces; a full stop or comma behind a letter is a token of its own."""
+        marked = {x for x in new if x[-1:] in self.marks and x[-2:-1].isalpha()}
+        groups: dict[str, list[str]] = {" ": [], "\n": [], "": []}
+        for x in ({x[:-1] for x in marked} | new - marked) - self.known.keys():
+            lead = "\n" if x[:1] == "\n" else " "
+            groups[lead if x.split() == [x[lead == "\n":]] else ""].append(x)
+        for lead in " \n":
+            for at in range(0, len(groups[lead]), 1000):
+                some = groups[lead][at:at + 1000]
+                self.known.update(zip(some, self._joined_ids(lead, [x[lead == "\n":] for x in some]), strict=True))
+        self.known.update(zip(groups[""], self._ids([x if x[:1] == "\n" else " " + x for x in groups[""]]), strict=True))
+        self.known.update({x: self.known[x[:-1]] + self.marks[x[-1]] for x in marked})
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes."""
-        pieces = [BOUNDARY.split(x) if IRREGULAR.search(x) else x.split(" ") for x in texts]
-        firsts = self._ids([x.pop(0) for x in pieces])
+        cut = [pieces(x) for x in texts]
+        firsts = self._ids([x.pop(0) for x in cut])
+        used = set().union(*cut)
         if len(self.known) > PIECES_KEPT:
-            self.known.clear()
-        new = list(set().union(*pieces) - self.known.keys())
-        self.known.update(zip(new, self._ids([" " + x for x in new]), strict=True))
+            self.known = {x: self.known[x] for x in used & self.known.keys()}
+        self._learn(used - self.known.keys())
         look_up = self.known.__getitem__
-        return [first + b"".join(map(look_up, rest)) for first, rest in zip(firsts, pieces, strict=True)]
+        return [first + b"".join(map(look_up, rest)) for first, rest in zip(firsts, cut, strict=True)]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str, id_bytes: int) -> Encoder:
+    """The encoder of this Python process, which later tasks find with its pieces."""
+    return Encoder(definition, id_bytes)
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, key: str = "doc_id",
@@ -87,7 +130,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, ke
         head = next(batches, None)
         if head is None:
             return
-        encode, end = Encoder(sent.value, id_bytes), np.array([end_id], f"<u{id_bytes}").tobytes()
+        encode, end = shared_encoder(sent.value, id_bytes), np.array([end_id], f"<u{id_bytes}").tobytes()
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         name, offset, n_docs = uuid.uuid4().hex, 0, 0
