@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from khabar.llm.tables import written
 
 #: Vectors that partitions are learnt from, the most that the driver gets.
-SAMPLE = 8_192
+SAMPLE = 4_096
 
 #: Vectors in a part, as long as the sample allows for enough parts, and sampled vectors in each at least.
 PART_ROWS, PART_SAMPLE = 1_000, 64
@@ -34,8 +34,8 @@ ROWS_AT_ONCE, QUERIES_AT_ONCE = 20_000, 2_000
 def neighbour_graph(vectors: np.ndarray, n: int) -> np.ndarray:
     """Indices of each vector's ``n`` nearest others by cosine; vectors have length 1."""
     near = []
-    for at in range(0, len(vectors), 1024):
-        likeness = vectors[at:at + 1024] @ vectors.T
+    for at in range(0, len(vectors), 256):
+        likeness = vectors[at:at + 256] @ vectors.T
         likeness[np.arange(len(likeness)), np.arange(at, at + len(likeness))] = -2
         near.append(np.argpartition(-likeness, n - 1, axis=1)[:, :n])
     return np.concatenate(near)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from khabar.llm.words import slices
 
 #: Pieces whose ids a Python process keeps at hand.
-PIECES_KEPT = 400_000
+PIECES_KEPT = 800_000
 
 #: A single space between two visible characters always begins a new piece of byte-level BPE.
 BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
