@@ -65,6 +65,14 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Pass over sections of an unknown kind, as over a comment."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else -1
+
 
 def parse(html: str) -> Node:
     """Parse markup leniently into a tree of :class:`Node` (a synthetic root on top)."""

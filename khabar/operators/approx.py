@@ -36,24 +36,10 @@ def word_counts(df: DataFrame, text: str = "title") -> DataFrame:
             .groupBy("word").agg(F.count(F.lit(1)).alias("est_n")))
 
 
-def frequent_words(df: DataFrame, k: int = 20, text: str = "title", error: float = 0.001) -> DataFrame:
-    """The ``k`` most frequent words with counts, in bounded memory.
-
-    A frequent-items summary (at most ``1 / error`` counters per partition,
-    merged) keeps every word that occurs more than ``error * W`` times among
-    ``W`` words, plus some false candidates.  Only those candidates (a list
-    bounded by ``1 / error``) are then counted exactly, so every reported
-    count is exact and every word that beats the k-th count by more than
-    ``error * W`` is present.  If the summary yields fewer than ``k``
-    candidates, all words are counted exactly instead.
+def frequent_words(df: DataFrame, k: int = 20, text: str = "title") -> DataFrame:
+    """The ``k`` most frequent words with their counts.
+
+    Counts are combined before the shuffle and spill to disk, so memory stays
+    bounded for any vocabulary.
     """
-    exploded = df.select(F.explode(words(text)).alias("word"))
-    summary = exploded.freqItems(["word"], support=error).first()
-    candidates = [w for w in (summary[0] if summary else []) if w is not None]
-    if len(candidates) < k:
-        counts = word_counts(df, text)
-    else:
-        chosen = df.sparkSession.createDataFrame([(w,) for w in candidates], "word string")
-        counts = (exploded.join(F.broadcast(chosen), "word")
-                  .groupBy("word").agg(F.count(F.lit(1)).alias("est_n")))
-    return top_k(counts, k, [F.desc("est_n"), F.col("word")], rank_name="_rank").drop("_rank")
+    return top_k(word_counts(df, text), k, [F.desc("est_n"), F.col("word")], rank_name="_rank").drop("_rank")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from khabar.functions import html as html_helper
-from khabar.operators.joins import broadcast_if_small
 
 # The helper module is shipped inside the task closure, so executors need no
 # installed copy of this package.
@@ -35,7 +34,7 @@ def with_rules(pages: DataFrame, rules: DataFrame, page_kind: str) -> DataFrame:
     """Attach the site's rule of ``page_kind`` (home: no category; category: with one)."""
     kind_filter = F.col("category_id").isNull() if page_kind == "home" else F.col("category_id").isNotNull()
     chosen = rules.where(F.col("page_kind") == page_kind).select("site_id", *RULE_COLUMNS)
-    return pages.where(kind_filter).join(broadcast_if_small(chosen), "site_id")
+    return pages.where(kind_filter).join(chosen, "site_id")
 
 
 def _extract_batches(passthrough: list):
@@ -85,7 +84,7 @@ def pages_of_layout(pages: DataFrame, rules: DataFrame, sites: DataFrame, layout
     p = ok_pages(pages)
     if layout is not None:
         chosen = sites.where(F.col("layout") == layout).select("site_id")
-        p = p.join(broadcast_if_small(chosen), "site_id", "left_semi")
+        p = p.join(chosen, "site_id", "left_semi")
     return with_rules(p, rules, page_kind)
 
 

@@ -13,8 +13,6 @@ from pyspark.sql import types as T
 
 
 NUM_FEATURES = 262_144
-# The stop list is a model parameter held on the driver; refuse absurd sizes.
-MAX_STOP_WORDS = 1_000_000
 
 SPARSE_VECTOR = T.StructType([
     T.StructField("indices", T.ArrayType(T.IntegerType())),
@@ -41,11 +39,7 @@ def hasher(input_col: str = "filtered", output_col: str = "raw_features",
 
 def stop_words_from(table: DataFrame, column: str = "word") -> list:
     """Distinct stop words of a small reference table, as a model parameter."""
-    words = table.where(F.col(column).isNotNull()).select(column).distinct().limit(MAX_STOP_WORDS + 1)
-    values = sorted(r[0] for r in words.collect())
-    if len(values) > MAX_STOP_WORDS:
-        raise ValueError(f"stop list larger than {MAX_STOP_WORDS} words")
-    return values
+    return sorted(r[0] for r in table.where(F.col(column).isNotNull()).select(column).distinct().collect())
 
 
 def tokenize(df: DataFrame, input_col: str = "title") -> DataFrame:

@@ -10,19 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from khabar.functions.ids import message_uuid
+from khabar.functions.json import whole_json
 
 KEY = ["source", "partition", "offset"]
 
 # Fields read from a headline message; anything else in the object is ignored.
-HEADLINE_SCHEMA = T.StructType([
-    T.StructField("title", T.StringType()),
-    T.StructField("link", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
-])
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
+HEADLINE = "struct<title: string, link: string>"
 
 
 def pinned(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -57,13 +52,10 @@ def decode_messages(records: DataFrame, keep_value: bool = False) -> DataFrame:
     null as null).  Text that is not JSON, or JSON that is not an object, is
     marked corrupt with null fields.  Empty and null values are not corrupt.
     """
-    parsed = F.from_json(value_text(F.col("value")), HEADLINE_SCHEMA, JSON_OPTIONS)
-    # Non-empty text that parses to nothing (white space only) is not JSON either.
-    unparsed = F.col("_h").isNull() & (F.length("value") > 0)
-    out = pinned(records, parsed, "_h").withColumns({
+    out = pinned(records, whole_json(value_text(F.col("value")), HEADLINE), "_h").withColumns({
         "title": F.col("_h.title"),
         "link": F.col("_h.link"),
-        "corrupt": F.coalesce(F.col("_h._corrupt").isNotNull() | unparsed, F.lit(False)),
+        "corrupt": F.coalesce(F.col("_h").isNull() & (F.length("value") > 0), F.lit(False)),
     }).drop("_h")
     return out if keep_value else out.drop("value")
 
@@ -111,16 +103,15 @@ def quarantine_reason(value: Column | None = None) -> Column:
     """
     value = F.col("value") if value is None else value
     text = value_text(value)
-    parsed = F.from_json(text, HEADLINE_SCHEMA, JSON_OPTIONS)
+    parsed = whole_json(text, HEADLINE)
     titled = is_titled(parsed.getField("title"))
-    corrupt = parsed.getField("_corrupt").isNotNull()
-    is_json = F.try_parse_json(text).isNotNull()
+    is_json = whole_json(text, "string").isNotNull() | text.rlike(r"^\s*null\s*$")
     return (F.when(value.isNull(), "null_value")
             .when(F.length(value) == 0, "empty_value")
             .when(titled, F.lit(None))
             .when(~F.is_valid_utf8(value.cast("string")), "bad_encoding")
             .when(~is_json, "malformed")
-            .when(corrupt | parsed.isNull(), "not_object")
+            .when(parsed.isNull(), "not_object")
             .otherwise("no_title"))
 
 

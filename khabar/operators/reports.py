@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from khabar.functions.text import words
-from khabar.operators.joins import broadcast_if_small
 from khabar.operators.ordering import top_k
 
 
@@ -43,7 +42,7 @@ def daily_trends(df: DataFrame, ts: str = "crawled_at", width: str = "1 day", to
 
 def site_topic_mix(corpus: DataFrame, categories: DataFrame) -> DataFrame:
     """Share of each topic within each site's labelled rows."""
-    cats = broadcast_if_small(categories.select("category_id", "site_id"))
+    cats = categories.select("category_id", "site_id")
     counts = (corpus.join(cats, "category_id")
               .groupBy("site_id", "topic").agg(F.count(F.lit(1)).alias("n")))
     return shares_within(counts, ["site_id"])

@@ -68,5 +68,4 @@ def feed_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_instrument_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instrument code: descriptive fields from its last-fetched document, and documents seen."""
-    flat = Fd.flatten_documents(_docs(spark, data_dir), keep=("fetched_at",))
-    return Fd.instrument_dimension(flat)
+    return Fd.instrument_dimension(_docs(spark, data_dir))

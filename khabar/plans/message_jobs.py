@@ -59,7 +59,7 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, target: str | No
     _, bad = M.split_quarantine(distinct_records(spark, data_dir))
     target = target or work_dir(spark, "quarantine")
     bad.write.mode("overwrite").partitionBy("reason").parquet(target)
-    return spark.read.parquet(target).select("source", "partition", "offset", "reason")
+    return spark.read.schema(bad.schema).parquet(target).select("source", "partition", "offset", "reason")
 
 
 def publish_headline_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def publish_headline_messages(spark: SparkSession, data_dir: str, target: str |
         "source", "partition", "offset", "topic", "value")
     target = target or work_dir(spark, "published")
     publish_to_files(published, target, mode="overwrite")
-    return spark.read.parquet(target).select("source", "partition", "offset", "topic", "value")
+    return spark.read.schema(published.schema).parquet(target).select("source", "partition", "offset", "topic", "value")
 
 
 CSV_SCHEMA = T.StructType([

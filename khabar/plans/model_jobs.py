@@ -291,8 +291,11 @@ def predicted_topic_drift_weekly(spark: SparkSession, data_dir: str) -> DataFram
     train_counts = train.groupBy("topic").agg(F.count(F.lit(1)).alias("_n"))
     train_share = train_counts.select(
         "topic", (F.col("_n") / train_counts.select(F.sum("_n")).scalar()).alias("train_share"))
-    # One row per topic: a label set, safe to broadcast.
-    return (shares_within(weekly, ["source", "week_start"])
-            .join(F.broadcast(train_share), "topic", "left")
+    # Topics of the training rows that got no headline in a week have share 0 there.
+    topics = train_share.agg(F.collect_set("topic")).scalar()  # the label set
+    missing = (weekly.groupBy("source", "week_start").agg(F.collect_set("topic").alias("_seen"))
+               .select("source", "week_start", F.explode(F.array_except(topics, "_seen")).alias("topic"), F.lit(0).cast("long").alias("n")))
+    return (shares_within(weekly.unionByName(missing), ["source", "week_start"])
+            .join(train_share, "topic", "left")
             .withColumn("drift", F.col("share") - F.coalesce(F.col("train_share"), F.lit(0.0)))
             .select("source", "week_start", "topic", "n", "share", "train_share", "drift"))

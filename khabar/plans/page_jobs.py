@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from khabar.operators import extract as X
-from khabar.operators.joins import broadcast_if_small
 from khabar.operators.messages import encode_headline, is_titled
 from khabar.operators.ordering import top_k
 from khabar.session import ensure_timezone, work_dir
@@ -55,7 +54,7 @@ def _archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     categories = read_table(spark, data_dir, "categories").select("category_id", "topic", "row_cap")
     rows = X.extract_headlines(X.pages_of_layout(pages, rules, sites, None, "category"),
                                keep=["page_id", "category_id", "fetched_at"])
-    return rows.join(broadcast_if_small(categories), "category_id")
+    return rows.join(categories, "category_id")
 
 
 def extract_archive_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def harvest_labelled_corpus(spark: SparkSession, data_dir: str, target: str | No
 def _home_headlines(spark: SparkSession, data_dir: str, keep: list) -> DataFrame:
     pages, rules, sites = _tables(spark, data_dir)
     rows = X.extract_headlines(X.pages_of_layout(pages, rules, sites, None, "home"), keep=keep)
-    channels = broadcast_if_small(sites.select("site_id", "channel"))
+    channels = sites.select("site_id", "channel")
     return rows.where(is_titled(F.col("title"))).join(channels, "site_id")
 
 
@@ -92,7 +91,7 @@ def ingest_site_headlines(spark: SparkSession, data_dir: str, target: str | None
     out = rows.select("page_id", "pos", "channel", "title", "link", "value")
     target = target or work_dir(spark, "ingest")
     out.write.mode("overwrite").partitionBy("channel").parquet(target)
-    return spark.read.parquet(target).select("page_id", "pos", "channel", "title", "link", "value")
+    return spark.read.schema(out.schema).parquet(target).select("page_id", "pos", "channel", "title", "link", "value")
 
 
 def extraction_yield_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +122,7 @@ def layout_breakage_by_site_day(spark: SparkSession, data_dir: str, ratio: float
         home.select("page_id", "fetched_at"), "page_id")
     usual = per_page.groupBy("site_id").agg(
         F.percentile_approx("containers", 0.5, 10_000).alias("median_containers"))
-    flagged = per_page.join(broadcast_if_small(usual), "site_id").withColumn(
+    flagged = per_page.join(usual, "site_id").withColumn(
         "broken", F.col("containers") < F.lit(ratio) * F.col("median_containers"))
     return (flagged.groupBy("site_id", F.to_date("fetched_at").alias("day"))
             .agg(F.count(F.lit(1)).alias("pages"), F.count_if("broken").alias("broken_pages"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options shared by writer and reader so every value round-trips:
@@ -16,14 +17,24 @@ CSV_READ = {**CSV_COMMON, "multiLine": "true", "mode": "FAILFAST", "emptyValue":
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.withColumns({f.name: change(F.col(f"`{f.name}`")) for f in df.schema if isinstance(f.dataType, T.StringType)})
+
+
+def marked_texts(df: DataFrame) -> DataFrame:
+    """Texts that read like the null marker, with one backslash more, so that null and text differ."""
+    return _texts(df, lambda x: F.when(x.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), x)).otherwise(x))
+
+
 def export_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write CSV with a header, overwriting; no index column is added."""
-    df.write.mode(mode).options(**CSV_WRITE).csv(path)
+    marked_texts(df).write.mode(mode).options(**CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by :func:`export_csv` with an explicit schema."""
-    return spark.read.options(**CSV_READ).schema(schema).csv(path)
+    stored = spark.read.options(**CSV_READ).schema(schema).csv(path)
+    return _texts(stored, lambda x: F.when(x.rlike(r"^\\{2,}N\z"), F.substring(x, 2, F.length(x))).otherwise(x))
 
 
 def export_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list | None = None) -> None:

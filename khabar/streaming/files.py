@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from khabar.operators import extract as X
 from khabar.operators import feeds as Fd
-from khabar.operators.joins import broadcast_if_small
 from khabar.operators.messages import is_titled
 
 
@@ -20,6 +19,6 @@ def page_headlines_stream(pages: DataFrame, rules: DataFrame, sites: DataFrame)
     """New home pages -> titled headline rows with channel and fetch time (stateless)."""
     home = X.pages_of_layout(pages, rules, sites, None, "home")
     rows = X.extract_headlines(home, keep=["page_id", "site_id", "fetched_at"])
-    channels = broadcast_if_small(sites.select("site_id", "channel"))
+    channels = sites.select("site_id", "channel")
     return (rows.where(is_titled(F.col("title"))).join(channels, "site_id")
             .select("page_id", "pos", "channel", "fetched_at", "title", "link"))

@@ -27,37 +27,13 @@ def summarize(records: DataFrame) -> DataFrame:
         F.max_by("link", latest).alias("link"), F.max(latest).alias("last_key"))
 
 
-def _combine():
-    """Merged registry columns from the ``r`` (registry) and ``b`` (batch) sides."""
-    newer = F.col("b.last_key") > F.col("r.last_key")
-    return [
-        F.least("r.first_ts", "b.first_ts").alias("first_ts"),
-        F.greatest("r.last_ts", "b.last_ts").alias("last_ts"),
-        (F.coalesce(F.col("r.sightings"), F.lit(0)) + F.coalesce(F.col("b.sightings"), F.lit(0))).alias("sightings"),
-        F.when(F.col("r.last_key").isNull() | F.coalesce(newer, F.lit(False)), F.col("b.link"))
-         .otherwise(F.col("r.link")).alias("link"),
-        F.greatest("r.last_key", "b.last_key").alias("last_key"),
-    ]
-
-
-def merge(registry: DataFrame | None, batch: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Upsert: insert unseen keys, combine seen ones (min, max, sum, latest link).
-
-    When a count shows the batch summary small, the registry is not shuffled:
-    a broadcast left join merges the batch into it, and the batch keys that
-    matched nothing (found with a small anti join) are appended.  Otherwise a
-    full outer join on the key does both at once.
-    """
+def merge(registry: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Upsert: insert unseen keys, combine seen ones (min, max, sum, latest link)."""
     if registry is None:
         return batch
-    r, b = registry.alias("r"), batch.alias("b")
-    if batch.limit(broadcast_rows + 1).count() > broadcast_rows:
-        return r.join(b, REGISTRY_KEY, "full_outer").select(*REGISTRY_KEY, *_combine())
-    merged = r.join(F.broadcast(b), REGISTRY_KEY, "left").select(
-        *REGISTRY_KEY, *_combine(), F.col("b.sightings").isNotNull().alias("_matched"))
-    matched = merged.where("_matched").select(*REGISTRY_KEY)
-    inserted = batch.join(F.broadcast(matched), REGISTRY_KEY, "left_anti")
-    return merged.drop("_matched").unionByName(inserted.select(*REGISTRY_SCHEMA.fieldNames()))
+    return registry.unionByName(batch).groupBy(*REGISTRY_KEY).agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("sightings").alias("sightings"),
+        F.max_by("link", "last_key").alias("link"), F.max("last_key").alias("last_key"))
 
 
 def merge_batch_into(table: SnapshotTable):

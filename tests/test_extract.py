@@ -62,7 +62,7 @@ def test_nested_containers_unclosed_tags_and_scripts():
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sampled_from(list('<>/="\' ab&;#hdiv.3') + ["<div class='lead-slot'>", "<h3>", "<a title='t'>",
+@given(st.lists(st.sampled_from(list('<>/="\' ab&;#hdiv.3![]-?') + ["<![", "<!", "]]>"] + ["<div class='lead-slot'>", "<h3>", "<a title='t'>",
                                                                  "</div>", "<script>", "&amp;"]),
                 max_size=80).map("".join))
 def test_extraction_never_raises(markup):

@@ -46,14 +46,3 @@ def test_no_cartesian_products(spark, job):
     plan = plan_of(job(spark, SF))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
-
-
-def test_small_registry_batches_do_not_shuffle_the_registry(spark):
-    from khabar.plans import message_jobs
-    from khabar.streaming.registry import merge, summarize
-
-    titled = message_jobs.titled_headlines(spark, SF)
-    registry = summarize(titled.where("offset < 50"))
-    batch = summarize(titled.where("offset >= 50 AND offset < 60"))
-    plan = plan_of(merge(registry, batch))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
