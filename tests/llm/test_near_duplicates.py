@@ -52,6 +52,13 @@ def made_up_rows():
         for _ in range(rng.choice([0, 1, 1, 2, len(copy) // 60, len(copy) // 45])):
             copy[rng.randrange(len(copy))] = word()
         texts.append(copy)
+    base = [word() for _ in range(150)]  # one text with a few words changed, put in, left out or cut off in each copy
+    for _ in range(160):
+        copy = list(base)
+        for _ in range(rng.randrange(8)):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.choice([0, 1, 1, 1, 2])] = rng.choice([[word()], [word()], []])
+        texts.append(copy[rng.choice([0, 0, 0, rng.randrange(60)]):])
     keys = rng.sample(range(-50, 5000), len(texts))
     rows = [(k, rng.choice([" ", "\n", " \t"]).join(t).upper() if k % 2 else " ".join(t)) for k, t in zip(keys, texts, strict=True)]
     return [*rows, (9000, None), (9001, ""), (9002, " \n"), (9003, None)]
