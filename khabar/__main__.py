@@ -55,6 +55,7 @@ def main(argv=None) -> int:
     run.add_argument("job")
     run.add_argument("--data", required=True)
     run.add_argument("--out", required=True)
+    run.add_argument("--work", help="folder in which a stream job goes on where its last run stopped")
     run.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     kafka = sub.add_parser("classify-kafka")
     for flag in ("--bootstrap", "--topics", "--model", "--target", "--checkpoint"):
@@ -70,7 +71,7 @@ def main(argv=None) -> int:
 
     spark = build_session()
     if args.command == "run":
-        result = jobs()[args.job](spark, args.data)
+        result = jobs()[args.job](spark, args.data, **({"folder": args.work} if args.work else {}))
         writer = result.write.mode("overwrite")
         if args.format == "csv":
             from khabar.sinks.files import export_csv

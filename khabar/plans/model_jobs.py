@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, Normalizer
@@ -14,7 +16,7 @@ from khabar.operators import features as Fe
 from khabar.operators.ordering import top_k
 from khabar.plans.message_jobs import titled_headlines
 from khabar.session import checkpoint_root, ensure_timezone, work_dir
-from khabar.sources.tables import path_exists, read_table, tables_fingerprint
+from khabar.sources.tables import path_exists, read_table
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +102,8 @@ def _split(spark: SparkSession, data_dir: str):
 
 
 def model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the model fitted on these tables is saved (shared checkpoint storage)."""
-    fingerprint = tables_fingerprint(spark, data_dir, ["topic_corpus", "stop_words"])
-    return f"{checkpoint_root(spark)}/khabar/models/topic-{fingerprint}"
+    """Where the latest model of a folder of tables is saved; it stays in use while the tables grow."""
+    return f"{checkpoint_root(spark)}/khabar/models/topic-{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def fit_and_save(spark: SparkSession, data_dir: str, path: str | None = None):
@@ -122,12 +123,18 @@ def _mark_complete(spark: SparkSession, path: str) -> None:
     marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
 
 
-def saved_model(spark: SparkSession, data_dir: str):
-    """Load the model saved for these tables, fitting and saving it first if absent."""
-    path = model_path(spark, data_dir)
-    if path_exists(spark, f"{path}/_COMPLETE"):
-        return K.load(path), path
-    return fit_and_save(spark, data_dir, path)
+def train_first_model(spark: SparkSession, data_dir: str) -> None:
+    """Run the training job if no model of these tables has been saved yet."""
+    if not path_exists(spark, f"{model_path(spark, data_dir)}/_COMPLETE"):
+        fit_and_save(spark, data_dir)
+
+
+def saved_model(spark: SparkSession, data_dir: str, path: str | None = None):
+    """Load the model at ``path``, by default the latest of these tables; returns (model, path).  Never trains."""
+    path = path or model_path(spark, data_dir)
+    if not path_exists(spark, f"{path}/_COMPLETE"):
+        raise FileNotFoundError(f"no saved topic model at {path}; run the job train_topic_classifier first")
+    return K.load(path), path
 
 
 def fit_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +163,7 @@ def _train_report(train: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    train_first_model(spark, data_dir)
     model, _ = saved_model(spark, data_dir)
     _, test = _split(spark, data_dir)
     return K.score(model, test.select("row_id", "title", "topic"), keep_topic_as="topic")
@@ -202,6 +210,7 @@ def model_save_load_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct titled headline of the message log scored by the saved model."""
+    train_first_model(spark, data_dir)
     model, _ = saved_model(spark, data_dir)
     titles = titled_headlines(spark, data_dir).select("title").distinct()
     return K.score(model, titles).select("title", "topic_id", F.col("predicted").alias("topic"), "probability")
@@ -244,6 +253,7 @@ def curate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from khabar.operators.messages import assign_ids
 
+    train_first_model(spark, data_dir)
     model, _ = saved_model(spark, data_dir)
     headlines = assign_ids(titled_headlines(spark, data_dir))
     predictions = K.score(model, headlines.select("title").distinct(), keep_topic_as=None)
@@ -266,6 +276,7 @@ def predicted_topic_trends_daily(spark: SparkSession, data_dir: str) -> DataFram
     Each distinct title is scored once and joined back to its records, so a
     headline republished thousands of times costs one prediction.
     """
+    train_first_model(spark, data_dir)
     model, _ = saved_model(spark, data_dir)
     headlines = titled_headlines(spark, data_dir).select("source", "ts", "title")
     predictions = K.score(model, headlines.select("title").distinct(), keep_topic_as=None).select(

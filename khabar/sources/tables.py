@@ -76,27 +76,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **kwargs) -> Dat
     return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], **kwargs)
 
 
-def tables_fingerprint(spark: SparkSession, data_dir: str, names: list) -> str:
-    """A short digest of the stored tables' paths, sizes and modification times.
-
-    Used to tell whether a saved artefact (such as a fitted model) was built
-    from the tables as they are now.
-    """
-    import hashlib
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in names:
-        hpath = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        fs = hpath.getFileSystem(conf)
-        status = fs.getFileStatus(hpath)
-        summary = fs.getContentSummary(hpath)
-        parts.append(f"{fs.makeQualified(hpath).toString()}|{summary.getLength()}|"
-                     f"{summary.getFileCount()}|{status.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop) file system."""
     jvm = spark.sparkContext._jvm

@@ -174,8 +174,9 @@ def _broker_rows(spark, rows):
 def test_watermark_closes_windows_but_curated_store_keeps_late_rows(spark, tmp_path):
     import datetime as dt
 
-    from khabar.plans.model_jobs import saved_model
+    from khabar.plans.model_jobs import saved_model, train_first_model
 
+    train_first_model(spark, SF001)
     model, _ = saved_model(spark, SF001)
     folder = str(tmp_path / "in")
     os.makedirs(folder)
@@ -223,9 +224,10 @@ def test_uncommitted_batch_folders_are_invisible(spark, tmp_path):
 
 
 def test_continuous_classification_deployment(spark, tmp_path):
-    from khabar.plans.model_jobs import saved_model
+    from khabar.plans.model_jobs import saved_model, train_first_model
     from khabar.streaming.deploy import start_classification, start_curated_store
 
+    train_first_model(spark, SF001)
     _, model_path = saved_model(spark, SF001)
     broker = read_stored_stream(spark, os.path.join(SF001, "headline_messages.parquet"))
     target, curated = str(tmp_path / "classified"), str(tmp_path / "curated")
@@ -241,3 +243,28 @@ def test_continuous_classification_deployment(spark, tmp_path):
     expected = M.keep_titled(M.decode_messages(M.distinct_records(M.as_records(messages))))
     assert spark.read.parquet(target).count() == expected.count()
     assert spark.read.parquet(curated).count() == expected.count()
+
+
+def test_page_ingest_goes_on_where_it_stopped(spark, tmp_path):
+    from khabar.plans.stream_jobs import incremental_page_ingest
+
+    data, work = str(tmp_path / "data"), str(tmp_path / "work")
+    for name in ("page_rules", "news_sites"):
+        read_table(spark, SF001, name).write.parquet(f"{data}/{name}.parquet")
+    pages, target = read_table(spark, SF001, "web_pages"), f"{data}/web_pages.parquet"
+    pages.where("page_id % 2 = 0").write.parquet(target)
+    first = incremental_page_ingest(spark, data, work).count()
+    pages.where("page_id % 2 = 1").write.mode("append").parquet(target)
+    both = incremental_page_ingest(spark, data, work)
+    once = incremental_page_ingest(spark, data)
+    assert 0 < first < both.count()
+    assert_same_rows(spark_rows(both, once.columns), spark_rows(once, once.columns), "pages")
+
+
+def test_scoring_does_not_train(spark, tmp_path):
+    import pytest
+
+    from khabar.plans.model_jobs import saved_model
+
+    with pytest.raises(FileNotFoundError, match="train_topic_classifier"):
+        saved_model(spark, str(tmp_path))
