@@ -6,7 +6,7 @@ import pytest
 
 from khabar.functions import html
 from khabar.operators import feeds, messages
-from khabar.plans import message_jobs
+from khabar.plans import message_jobs, stream_jobs
 from khabar.sinks.files import export_csv, read_csv
 
 VALUES = {
@@ -56,3 +56,20 @@ def test_feeds_keep_points_beside_odd_elements(spark):
     checked = {r.doc_id: (r.is_object, r.n_points, r.bad_values) for r in feeds.validate_documents(docs).collect()}
     assert checked == {0: (True, 2, 1), 1: (False, None, None), 2: (True, 0, 0), 3: (False, None, None)}
     assert [(r.name, r.docs) for r in feeds.instrument_dimension(docs).collect()] == [("New", 2)]
+
+
+def test_nested_documents_keep_what_is_readable(spark):
+    values = ['{"meta":5,"data":[{"day":"x"},7,null],"status":"ok"}', '{"meta":{"code":12},"data":{}}', '{"data":[]}', "[1]", "{"]
+    rows = feeds.nested_documents(spark.createDataFrame(list(enumerate(values)), "doc_id long, value string")).collect()
+    assert {r.doc_id: (r.meta and r.meta.code, r.data and [x and x.day for x in r.data], r.status, r.corrupt) for r in rows} == {
+        0: (None, ["x", None, None], "ok", False), 1: ("12", None, None, False), 2: (None, [], None, False),
+        3: (None, None, None, True), 4: (None, None, None, True)}
+
+
+def test_csv_stream_gives_every_titled_record(spark, scratch):
+    log = [("a", 0, i, bytearray(x.encode())) for i, x in enumerate(
+        ['{"title":"","link":null}', '{"title":" \\n\\"x,","link":"\\\\N"}', '{"title":null}', "junk", '{"title":"t","link":""}'])]
+    (spark.createDataFrame(log + log[:1], "topic string, partition int, offset long, value binary")
+     .selectExpr("*", "timestamp'2025-03-01' AS timestamp").write.parquet(scratch + "/headline_messages.parquet"))
+    rows = stream_jobs.append_headlines_csv(spark, scratch).orderBy("offset").collect()
+    assert [(r.offset, r.title, r.link) for r in rows] == [(0, "", None), (0, "", None), (1, ' \n"x,', "\\N"), (4, "t", "")]
