@@ -14,13 +14,16 @@ The sketch holds ``SKETCH`` shingles.  Linked documents share half of it or
 more but for a chance of about 1e-9 a pair, which is what the prefixes allow
 for; sets smaller than the sketch are compared whole and leave nothing out.
 
-Groups of copies never give all their pairs: equal sets count as one, and the
+Groups of copies do not give all their pairs: equal sets count as one, and the
 others are first compared with one document of each group they were found in.
-Only documents that this leaves unconnected are compared further.
+Documents that this leaves unconnected are looked up again by the rarest
+shingles of their whole sets, which rules out copies that each have many words
+of their own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 
 from khabar.llm.links import components
 from khabar.llm.tables import narrowed, written
-from khabar.llm.words import not_white_space, run_hashes, slices, word_hashes
+from khabar.llm.words import mix, not_white_space, run_hashes, slices, word_hashes
 
 #: Shingles in a sketch.
 SKETCH = 96
@@ -101,19 +104,20 @@ def look_ups(n: int, shared: list[dict], percent: int) -> set[int]:
 
 
 def found_by(shared: DataFrame, percent: int) -> DataFrame:
-    """sign, key, n: a row for everything that a document is looked up by."""
-    schema = pa.schema([("sign", pa.int64()), ("key", pa.int64()), ("n", pa.int64())])
+    """sign, key, n, own: a row for everything that a document is looked up by; own counts what few others share."""
+    schema = pa.schema([("sign", pa.int64()), ("key", pa.int64()), ("n", pa.int64()), ("own", pa.int64())])
 
     def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 rows = []
                 for row in batch.slice(at, 1000).to_pylist():
-                    rows += [(x, row["key"], row["n"]) for x in look_ups(row["n"], row["shared"], percent)]
+                    own = min(row["n"], SKETCH) - sum(x["held"] > RARE for x in row["shared"])
+                    rows += [(x, row["key"], row["n"], own) for x in look_ups(row["n"], row["shared"], percent)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, pa.int64()) for x in (zip(*rows, strict=True) if rows else ([], [], []))], schema=schema)
+                    [pa.array(x, pa.int64()) for x in (zip(*rows, strict=True) if rows else ([], [], [], []))], schema=schema)
 
-    return shared.mapInArrow(signs, "sign long, key long, n long")
+    return shared.mapInArrow(signs, "sign long, key long, n long, own long")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -146,6 +150,64 @@ def whole_sets(documents: DataFrame, words_each: int) -> DataFrame:
     return documents.mapInArrow(sets, "key long, set binary")
 
 
+def found_by_whole_sets(sets: DataFrame, percent: int) -> DataFrame:
+    """sign, key, n, place: the rarest shingles of whole sets, one look-up for each range of sizes a partner may have.
+
+    The closer two sizes are, the more the sets must share and the fewer
+    shingles are looked up.  place counts the rarer shingles of the set.
+    """
+    token_schema = pa.schema([("key", pa.int64()), ("n", pa.int64()), ("token", pa.int64())])
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, own in zip(batch.column("key"), batch.column("set"), strict=True):
+                own = np.frombuffer(own.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(own), x, np.int64)) for x in (key.as_py(), len(own))] + [pa.array(own)], schema=token_schema)
+
+    tokens = sets.mapInArrow(members, "key long, n long, token long")
+    held = tokens.groupBy("token").agg(F.count("*").alias("held")).where("held > 1")
+    shared = (tokens.join(held, "token").groupBy("key")
+              .agg(F.first("n").alias("n"), F.collect_list(F.struct("held", "token")).alias("shared")))
+    schema = pa.schema([("sign", pa.int64()), ("key", pa.int64()), ("n", pa.int64()), ("place", pa.int64())])
+
+    def signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, n, own in zip(batch.column("key").to_pylist(), batch.column("n").to_pylist(), batch.column("shared"), strict=True):
+                counts, ids = (own.values.field(x).to_numpy() for x in ("held", "token"))
+                ids = ids[np.lexsort((ids, counts))].view(np.uint64)
+                alone = n - len(ids)
+                found = []
+                for size, least in partner_sizes(n, percent):
+                    in_common = -(-percent * (n + least) // (100 + percent))
+                    pair = sorted((size, size_range(n)))
+                    found.append(mix(ids[:max(0, n - in_common + 1 - alone)] + np.uint64(pair[0] * 100_003 + pair[1])))
+                places = np.concatenate([np.arange(len(x)) + alone for x in found])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.full(len(places), key, np.int64)),
+                     pa.array(np.full(len(places), n, np.int64)), pa.array(places)], schema=schema)
+
+    return shared.mapInArrow(signs, "sign long, key long, n long, place long")
+
+
+def size_range(n: int) -> int:
+    """Number of the range of set sizes that ``n`` is in; a range ends some 5 % above its start."""
+    return int(math.log(n) / math.log(1.05))
+
+
+def partner_sizes(n: int, percent: int) -> list[tuple[int, int]]:
+    """Ranges of the set sizes that may link with ``n``, each with a size that none of them is below."""
+    smallest, largest = -(-n * percent // 100), n * 100 // percent
+    return [(x, max(smallest, int(1.05 ** x))) for x in range(size_range(smallest), size_range(largest) + 1)]
+
+
+def divided(rows: DataFrame) -> DataFrame:
+    """The rows whose sign leads to several parts, with the part that most of them are in as ``main``."""
+    split = (rows.groupBy("sign", "part").agg(F.count("*").alias("rows")).groupBy("sign")
+             .agg(F.max(F.struct("rows", "part"))["part"].alias("main"), F.count("*").alias("parts")).where("parts > 1"))
+    return rows.join(split.drop("parts"), "sign")
+
+
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", words_each: int = 5,
                           percent: int = 80) -> DataFrame:
     """One row per document: ``key``, n_shingles and component_id.
@@ -168,7 +230,9 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
               .agg(F.first("n").alias("n"), F.collect_list(F.struct("held", "token")).alias("shared")))
     signs = found_by(shared, percent)
     signs = written(signs, "look-ups")
-    groups = signs.groupBy("sign").agg(F.min(F.struct("key", "n")).alias("head"), F.count("*").alias("rows")).where("rows > 1")
+    # The head of a group is the document with the least of its own: the text that the others were made from, if it is there.
+    groups = (signs.groupBy("sign").agg(F.min(F.struct("own", (-F.col("n")).alias("less"), "key", "n")).alias("head"), F.count("*").alias("rows"))
+              .where("rows > 1"))
     similar = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     grouped = written(signs.join(groups.select("sign", "head"), "sign"), "look-up-groups")
     pairs = written(grouped.select(F.col("head.key").alias("a"), F.col("key").alias("b"), "n", F.col("head.n").alias("m"))
@@ -178,16 +242,17 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     links = written(verified(pairs, sets, percent), "near-links")
     parts = components(links)
 
-    # Documents found together but not connected yet: each one outside the largest part of its group against the rest.
-    placed = (grouped.join(parts, grouped.key == parts.node, "left")
-              .select("sign", "key", "n", F.coalesce("component", "key").alias("part")))
-    split = (placed.groupBy("sign", "part").agg(F.count("*").alias("rows")).groupBy("sign")
-             .agg(F.max(F.struct("rows", "part"))["part"].alias("main"), F.count("*").alias("parts")).where("parts > 1"))
-    apart = written(placed.join(split, "sign").drop("parts"), "unconnected")
-    other = apart.select("sign", F.col("key").alias("b"), F.col("n").alias("m"), F.col("part").alias("other"))
-    rest = (apart.where("part != main").withColumnRenamed("key", "a").join(other, "sign").where("part != other").where(similar)
+    # Documents found together but not connected yet are looked up again, by their whole sets.
+    placed = grouped.join(parts, grouped.key == parts.node, "left").select("sign", "key", F.coalesce("component", "key").alias("part"))
+    open_ends = written(divided(placed).select("key", "part").distinct(), "unconnected")
+    finer = found_by_whole_sets(sets.join(open_ends.select("key"), "key", "left_semi"), percent).join(open_ends, "key")
+    apart = written(divided(finer), "unconnected-look-ups")
+    other = apart.select("sign", F.col("key").alias("b"), F.col("n").alias("m"), F.col("place").alias("place_b"), F.col("part").alias("other"))
+    # All that two sets share comes at or after the places of the first shingle they share.
+    enough = f"{100 + percent} * least(n - place, m - place_b) >= {percent} * (n + m)"
+    rest = (apart.where("part != main").withColumnRenamed("key", "a").join(other, "sign").where("part != other").where(enough)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(pairs, ["a", "b"], "left_anti"))
+            .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     late = written(verified(rest, sets, percent), "near-links")
     if late.limit(1).count():
         parts = components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))

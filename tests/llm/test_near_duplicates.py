@@ -73,6 +73,24 @@ def test_matches_comparison_of_all_pairs(spark, monkeypatch, rare):
     assert len(found) == len(rows)
 
 
+def test_few_pairs_in_a_group_of_heavily_changed_copies(spark, monkeypatch):
+    """Made-up copies with up to a third of the words changed: most are not alike, and few pairs are compared."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    rows = [(700, " ".join(base))]
+    for key in rng.sample(range(700), 400):
+        copy = list(base)
+        for at in rng.sample(range(150), rng.choice([1, 2, 3, 4, 8, 12, 20])):
+            copy[at] = f"x{rng.randrange(400)}"
+        rows.append((key, " ".join(copy)))
+    compared = []
+    verified = near_duplicates.verified
+    monkeypatch.setattr(near_duplicates, "verified", lambda pairs, *more: compared.append(pairs.count()) or verified(pairs, *more))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == expected(rows)
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
