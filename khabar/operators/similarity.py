@@ -2,11 +2,13 @@
 
 Exact set-similarity join by prefix filtering (Chaudhuri, Ganti and Kaushik,
 ICDE 2006; Xiao et al., WWW 2008).  Words are ordered globally from rarest
-to most common; two sets with Jaccard >= t must share a word among the
-first ``n - ceil(t * n) + 1`` words of each.  So only titles sharing a
-*prefix* word become candidates, a length filter prunes them further, and
-every candidate is verified exactly.  Rare words go first, which keeps the
-groups of titles sharing a prefix word small.
+to most common; two sets with Jaccard >= t that have two words or more in
+common share two among the first ``n - ceil(t * n) + 2`` words of each.  So
+only titles sharing a *pair* of prefix words become candidates, a length
+filter prunes them further, and every candidate is verified exactly.  There
+are far more word pairs than words, so the groups of titles sharing one stay
+small while the vocabulary stops growing.  Sets so small that one common word
+may be enough are looked up by single words as well.
 """
 
 from __future__ import annotations
@@ -39,11 +41,13 @@ def similar_pairs(titles: DataFrame, threshold_num: int = 4, threshold_den: int
     # shuffle join relies on adaptive skew splitting for very common words.
     ordered = (exploded.join(freq, "w")
                .groupBy("t", "n").agg(F.array_sort(F.collect_list(F.struct("df", "w"))).alias("ranked")))
-    # Prefix length for a set of size n: n - ceil(t * n) + 1.
     min_overlap = F.expr(f"CAST(ceil(n * {threshold_num} / {threshold_den}) AS INT)")
-    prefix = ordered.select("t", "n", F.transform("ranked", lambda x: x.getField("w")).alias("words"),
-                            F.explode(F.slice("ranked", 1, F.col("n") - min_overlap + 1)).alias("p"))
-    keys = prefix.select("t", "n", "words", F.col("p.w").alias("w"))
+    words = ordered.select("t", "n", F.transform("ranked", lambda x: x.getField("w")).alias("words"), min_overlap.alias("least"))
+    prefix = F.slice("words", 1, F.col("n") - F.col("least") + 2)
+    word_pairs = F.flatten(F.transform(prefix, lambda x, i: F.transform(
+        F.slice(prefix, i + 2, F.size(prefix)), lambda y: F.concat_ws(" ", x, y))))
+    alone = F.when(F.col("least") < 2, F.slice("words", 1, F.col("n") - F.col("least") + 1)).otherwise(F.array().cast("array<string>"))
+    keys = words.select("t", "n", "words", F.explode(F.concat(word_pairs, alone)).alias("w"))
     a, b = keys.alias("a"), keys.alias("b")
     length_ok = ((F.col("b.n") * threshold_den >= F.col("a.n") * threshold_num) &
                  (F.col("a.n") * threshold_den >= F.col("b.n") * threshold_num))
@@ -53,5 +57,5 @@ def similar_pairs(titles: DataFrame, threshold_num: int = 4, threshold_den: int
     verified = (candidates.select(F.col("a.t").alias("title_a"), F.col("b.t").alias("title_b"),
                                   inter.alias("inter"), union.alias("union"))
                 .where(F.col("inter") * threshold_den >= F.col("union") * threshold_num))
-    # A pair sharing several prefix words is found once per shared word.
+    # A pair of titles is found once for each look-up they share.
     return verified.select("title_a", "title_b", (F.col("inter") / F.col("union")).alias("jaccard")).distinct()
