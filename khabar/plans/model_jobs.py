@@ -216,11 +216,13 @@ def rescore_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.score(model, titles).select("title", "topic_id", F.col("predicted").alias("topic"), "probability")
 
 
-def cluster_headlines(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42) -> DataFrame:
+def cluster_headlines(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42,
+                      max_passes: int = 300) -> DataFrame:
     """k-means over unit-length TF-IDF vectors of the titled corpus; the model is saved.
 
     Columns that are zero in every vector do not change any distance, so the
-    vectors are sliced to the buckets that occur before clustering.
+    vectors are sliced to the buckets that occur before clustering.  Stops with
+    an error if the clusters have not settled after ``max_passes``.
     """
     from pyspark.ml.feature import VectorSlicer
 
@@ -236,8 +238,10 @@ def cluster_headlines(spark: SparkSession, data_dir: str, k: int = 4, seed: int
         head = Pipeline(stages=[
             VectorSlicer(inputCol="tfidf", outputCol="used", indices=K.used_buckets(features.stages[-1])),
             Normalizer(inputCol="used", outputCol="features", p=2.0),
-            KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=300, tol=0.0),
+            KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_passes, tol=0.0),
         ]).fit(features.transform(cached))
+        if head.stages[-1].summary.numIter >= max_passes:
+            raise RuntimeError(f"the clusters had not settled after {max_passes} passes")
         model = PipelineModel(stages=features.stages + head.stages)
     finally:
         cached.unpersist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,20 +39,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``; a directory set on the
-    SparkContext is used next.  Only when neither exists does the session get
-    one, under its warehouse folder (shared storage on a cluster).
+    SparkContext is used next.  A local session that has neither gets one under
+    its warehouse folder; on a cluster that is an error, as nothing says which
+    folder the executors share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else root
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    context = spark.sparkContext
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    # Spark puts a folder for this session below the one it was given; saved models must outlive it.
+    return context._jsc.sc().getCheckpointDir().get().rstrip("/").rsplit("/", 1)[0]
 
 
 def work_dir(spark: SparkSession, label: str) -> str:

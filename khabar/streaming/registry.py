@@ -1,22 +1,15 @@
-"""A keyed headline registry maintained by merging each micro-batch into it."""
+"""A headline registry kept as one summary per micro-batch and merged when it is read.
+
+A micro-batch writes only its own summary, so a small one never rewrites
+the registry.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from khabar.streaming.runner import SnapshotTable
 
 REGISTRY_KEY = ["source", "title"]
-REGISTRY_SCHEMA = T.StructType([
-    T.StructField("source", T.StringType()), T.StructField("title", T.StringType()),
-    T.StructField("first_ts", T.TimestampType()), T.StructField("last_ts", T.TimestampType()),
-    T.StructField("sightings", T.LongType()), T.StructField("link", T.StringType()),
-    T.StructField("last_key", T.StructType([
-        T.StructField("ts", T.TimestampType()), T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType())])),
-])
 
 
 def summarize(records: DataFrame) -> DataFrame:
@@ -27,29 +20,8 @@ def summarize(records: DataFrame) -> DataFrame:
         F.max_by("link", latest).alias("link"), F.max(latest).alias("last_key"))
 
 
-def merge(registry: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert: insert unseen keys, combine seen ones (min, max, sum, latest link)."""
-    if registry is None:
-        return batch
-    return registry.unionByName(batch).groupBy(*REGISTRY_KEY).agg(
+def merge(summaries: DataFrame) -> DataFrame:
+    """The registry: the summaries of all batches combined per headline."""
+    return summaries.groupBy(*REGISTRY_KEY).agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("sightings").alias("sightings"),
-        F.max_by("link", "last_key").alias("link"), F.max("last_key").alias("last_key"))
-
-
-def merge_batch_into(table: SnapshotTable):
-    """A ``foreachBatch`` handler that merges titled unique records into ``table``.
-
-    A batch already committed (a replay after failure) is skipped, so the
-    merge is idempotent; the stream's key deduplication keeps a record
-    that reappears in a later batch from being counted twice.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.is_committed(batch_id):
-            return
-        summary = summarize(batch).persist()
-        try:
-            merged = merge(table.read(REGISTRY_SCHEMA), summary)
-            table.write(merged.select(*REGISTRY_SCHEMA.fieldNames()), batch_id)
-        finally:
-            summary.unpersist()
-    return handle
+        F.max_by("link", "last_key").alias("link"))

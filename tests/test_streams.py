@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,13 +11,13 @@ from pyspark.sql import functions as F
 from khabar.operators import extract as X
 from khabar.operators import feeds as Fd
 from khabar.operators import messages as M
+from khabar.plans.stream_jobs import stream_channel_hourly_counts
 from khabar.sources.messages import read_stored_stream
 from khabar.sources.tables import SCHEMAS, read_table, stream_files
 from khabar.streaming import files as SF
 from khabar.streaming import headlines as SH
-from khabar.streaming.registry import REGISTRY_SCHEMA, merge_batch_into, summarize
-from khabar.streaming.runner import (SnapshotTable, read_latest, read_partial_sums, run_available,
-                                     run_batches, run_partial_sums, run_updates)
+from khabar.streaming.registry import merge, summarize
+from khabar.streaming.runner import read_partial_sums, read_partials, run_available, run_partial_sums
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -53,18 +54,20 @@ def test_curated_store_survives_restarts(spark, message_halves, tmp_path):
     assert_same_rows(spark_rows(spark.read.parquet(out), cols), spark_rows(expected, cols), "curated")
 
 
+def registry_after(spark, folder, root):
+    """The registry after one more run over what has arrived in ``folder``."""
+    titled = SH.titled_stream(read_stored_stream(spark, folder))
+    run_partial_sums(titled, summarize, f"{root}/batches", f"{root}/ck")
+    return merge(read_partials(spark, f"{root}/batches", summarize(titled).schema))
+
+
 def test_registry_merge_equals_one_pass(spark, tmp_path):
     folder = str(tmp_path / "in")
     os.makedirs(folder)
     messages = read_table(spark, SF001, "headline_messages")
-    table = SnapshotTable(spark, str(tmp_path / "registry"))
-    ck = str(tmp_path / "ck")
     for i, cut in enumerate([(0, 300), (300, 900), (900, 10 ** 9)]):
         arrive(messages.where(f"offset >= {cut[0]} AND offset < {cut[1]}"), folder, f"p{i}")
-        run_batches(SH.titled_stream(read_stored_stream(spark, folder)), merge_batch_into(table), ck)
-    # Replaying a committed batch changes nothing.
-    merge_batch_into(table)(messages.limit(0), table.latest())
-    got = table.read(REGISTRY_SCHEMA)
+        got = registry_after(spark, folder, tmp_path)
     once = summarize(M.keep_titled(M.decode_messages(M.distinct_records(M.as_records(messages)))))
     cols = ["source", "title", "first_ts", "last_ts", "sightings", "link"]
     assert_same_rows(spark_rows(got, cols), spark_rows(once, cols), "registry")
@@ -96,25 +99,21 @@ def test_hourly_counts_continue_after_restart(spark, tmp_path):
     arrive(messages, folder, "b")
     run_partial_sums(SH.channel_hours(read_stored_stream(spark, folder)), SH.count_channel_hours, path, ck)
     run_partial_sums(SH.channel_hours(read_stored_stream(spark, folder)), SH.count_channel_hours, path, ck)
-    got = read_partial_sums(spark, path, keys, measures)
     batch = SH.hourly_channel_counts(messages)
+    got = read_partial_sums(spark, path, keys, measures, batch.schema)
     assert_same_rows(spark_rows(got, keys + measures), spark_rows(batch, keys + measures), "hourly")
 
 
-def test_hourly_state_updates_continue_after_restart(spark, tmp_path):
-    folder = str(tmp_path / "in")
+def test_hourly_count_job_goes_on_where_it_stopped(spark, tmp_path):
+    folder, work = tmp_path / "headline_messages.parquet", str(tmp_path / "work")
     os.makedirs(folder)
     messages = read_table(spark, SF001, "headline_messages")
-    path, ck = str(tmp_path / "updates"), str(tmp_path / "ck")
-    keys = ["source", "window_start"]
-    arrive(messages.where("offset < 600"), folder, "a")
-    run_updates(SH.hourly_channel_counts(read_stored_stream(spark, folder)), path, ck)
-    arrive(messages, folder, "b")
-    run_updates(SH.hourly_channel_counts(read_stored_stream(spark, folder)), path, ck)
-    run_updates(SH.hourly_channel_counts(read_stored_stream(spark, folder)), path, ck)
-    got = read_latest(spark, path, keys)
-    cols = keys + ["records", "titled", "corrupt"]
-    assert_same_rows(spark_rows(got, cols), spark_rows(SH.hourly_channel_counts(messages), cols), "updates")
+    cols = ["source", "window_start", "records", "titled", "corrupt"]
+    for name, part in [("a", messages.where("offset < 600")), ("b", messages)]:
+        arrive(part, str(folder), name)
+        stream_channel_hourly_counts(spark, str(tmp_path), work)
+    got = stream_channel_hourly_counts(spark, str(tmp_path), work)
+    assert_same_rows(spark_rows(got, cols), spark_rows(SH.hourly_channel_counts(messages), cols), "hourly")
 
 
 def test_first_publications_once_per_headline(spark, tmp_path):
@@ -172,8 +171,6 @@ def _broker_rows(spark, rows):
 
 
 def test_watermark_closes_windows_but_curated_store_keeps_late_rows(spark, tmp_path):
-    import datetime as dt
-
     from khabar.plans.model_jobs import saved_model, train_first_model
 
     train_first_model(spark, SF001)
@@ -200,14 +197,31 @@ def test_registry_ignores_records_delivered_again(spark, tmp_path):
     folder = str(tmp_path / "in")
     os.makedirs(folder)
     messages = read_table(spark, SF001, "headline_messages")
-    table = SnapshotTable(spark, str(tmp_path / "registry"))
-    ck = str(tmp_path / "ck")
     arrive(messages, folder, "all")
-    run_batches(SH.titled_stream(read_stored_stream(spark, folder)), merge_batch_into(table), ck)
-    before = spark_rows(table.read(REGISTRY_SCHEMA))
+    before = spark_rows(registry_after(spark, folder, tmp_path))
     arrive(messages.where("offset < 400"), folder, "again")
-    run_batches(SH.titled_stream(read_stored_stream(spark, folder)), merge_batch_into(table), ck)
-    assert spark_rows(table.read(REGISTRY_SCHEMA)) == before
+    assert spark_rows(registry_after(spark, folder, tmp_path)) == before
+
+
+def test_repeats_are_dropped_with_little_state(spark, tmp_path):
+    folder, out, ck = (str(tmp_path / x) for x in ("in", "out", "ck"))
+    os.makedirs(folder)
+
+    def run(offsets, name):
+        # Made-up records; null offsets stand for damaged rows of a stored log.
+        rows = [("007", None if o is None else 0, o, dt.datetime(2024, 1, 1), 0, None, b"{}") for o in offsets]
+        arrive(spark.createDataFrame(rows, SCHEMAS["headline_messages"]), folder, name)
+        stream = SH.unique_records(read_stored_stream(spark, folder))
+        query = (stream.writeStream.format("parquet").option("checkpointLocation", ck)
+                 .trigger(availableNow=True).start(out))
+        query.awaitTermination()
+        return max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+
+    run([*range(5000, 12000), 7000, None, None], "a")
+    state = run([3, *range(4990, 5010), 11999, 12000, None], "b")
+    got = [r.offset for r in spark.read.parquet(out).collect()]
+    assert sorted(got, key=lambda o: -1 if o is None else o) == [None, 3, *range(4990, 12001)]
+    assert state == 3
 
 
 def test_uncommitted_batch_folders_are_invisible(spark, tmp_path):
@@ -219,7 +233,7 @@ def test_uncommitted_batch_folders_are_invisible(spark, tmp_path):
     # A half-written batch: data file present, no commit marker.
     os.makedirs(f"{path}/batch=1")
     pq.write_table(pa.table({"source": ["wadi"], "n": [100]}), f"{path}/batch=1/part-0.parquet")
-    got = {r.source: r.n for r in read_partial_sums(spark, path, ["source"], ["n"]).collect()}
+    got = {r.source: r.n for r in read_partial_sums(spark, path, ["source"], ["n"], "source string, n long").collect()}
     assert got == {"wadi": 2, "sahel": 1}
 
 
