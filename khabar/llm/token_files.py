@@ -28,7 +28,10 @@ from pyspark.sql import functions as F
 from khabar.llm.words import slices
 
 #: Pieces whose ids a Python process keeps at hand.
-PIECES_KEPT = 400_000
+PIECES_KEPT = 250_000
+
+#: Bytes of text encoded together; cut into words they take many times the room.
+TEXT_BYTES = 2 << 20
 
 #: A single space between two visible characters always begins a new piece of byte-level BPE.
 BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
@@ -126,7 +129,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, ke
     sent = spark.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = (part for batch in batches for part in slices(batch, "text"))
+        batches = (part for batch in batches for part in slices(batch, "text", TEXT_BYTES))
         head = next(batches, None)
         if head is None:
             return
