@@ -16,6 +16,11 @@ anchor; such a run travels as one row, with a hash of all its bytes:
 
 Equal windows have equal anchors, so no repeat is missed.  Hashes have 64
 bits.
+
+A passage that stands in very many documents has one anchor in all of them,
+each time in other surroundings.  So no group ever gets all runs of an anchor
+or all places of a window: what a piece of text already tells is settled
+there, and a group gets a few rows from each piece at most.
 """
 
 from __future__ import annotations
@@ -38,6 +43,12 @@ GRAMS = LENGTH - GRAM + 1
 #: Bytes looked at together, and bytes of text for each of the groups that hashes are dealt into.
 PIECE, GROUP_BYTES = 4 << 20, 8 << 20
 
+#: Different runs with one anchor that a piece sends to the anchor's group; from two on the group knows that windows must be compared.
+FEW = 4
+
+#: Unclear runs whose windows are looked at together.
+RUNS_AT_ONCE = 20_000
+
 _PLACE = np.uint64((1 << 24) - 1)
 _BASE = 0x9E3779B97F4A7C13
 _VALUES = np.random.default_rng(4_100).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -131,90 +142,118 @@ def _joined(found: dict[str, np.ndarray], again: np.ndarray) -> tuple[dict[str,
 
 
 def _dealt(columns: dict[str, np.ndarray], by: np.ndarray, groups: int, schema: pa.Schema) -> pa.RecordBatch:
-    """One row per group, with its share of each column as a list."""
+    """One row for each group that gets anything, with its share of each column as a list."""
     group = (by % np.uint64(groups)).astype(np.int64)
     order = np.argsort(group, kind="stable")
-    bounds = np.searchsorted(group[order], np.arange(groups + 1)).astype(np.int32)
-    lists = [pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.ascontiguousarray(x[order]).astype(schema.field(n).type.value_type.to_pandas_dtype())))
+    used, begins = np.unique(group[order], return_index=True)
+    bounds = pa.array(np.append(begins, len(order)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(bounds, pa.array(np.ascontiguousarray(x[order]).astype(schema.field(n).type.value_type.to_pandas_dtype())))
              for n, x in columns.items()]
-    return pa.RecordBatch.from_arrays([pa.array(np.arange(groups), pa.int64()), *lists], schema=schema)
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), *lists], schema=schema)
+
+
+def _anywhere(found: dict[str, np.ndarray]) -> np.ndarray:
+    """Values that spread rows over all groups, also if they stand at the same place of many texts."""
+    return mix(found["key"].astype(np.int64).view(np.uint64) ^ mix(found["at"].astype(np.int64).view(np.uint64)))
+
+
+def _nth_of(same: np.ndarray) -> np.ndarray:
+    """How many rows with an equal value stand before each row."""
+    order = np.argsort(same, kind="stable")
+    _, begins, counts = np.unique(same[order], return_index=True, return_counts=True)
+    nth = np.empty(len(same), np.int64)
+    nth[order] = np.arange(len(same)) - np.repeat(begins, counts)
+    return nth
 
 
 def _flat(table: pa.Table, name: str) -> np.ndarray:
     return np.concatenate([x.flatten().to_numpy() for x in table.column(name).chunks] or [np.zeros(0, np.int64)])
 
 
-FOUND = pa.schema([("key", pa.int64()), ("at", pa.int64()), ("n", pa.int32()), ("anchor", pa.int64())])
-FOUND_SQL = "key long, at long, n int, anchor long"
+#: What is known of a run before its group is looked at.
+NEW, REPEAT, UNCLEAR = 0, 1, 2
+
+FOUND = pa.schema([("key", pa.int64()), ("at", pa.int64()), ("n", pa.int32()), ("unclear", pa.bool_())])
+FOUND_SQL = "key long, at long, n int, unclear boolean"
 RUNS = pa.schema([("group", pa.int64()), ("anchor", pa.list_(pa.int64())), ("bytes", pa.list_(pa.int64())), ("key", pa.list_(pa.int64())),
-                  ("at", pa.list_(pa.int64())), ("n", pa.list_(pa.int32())), ("again", pa.list_(pa.int8()))])
-RUNS_SQL = ("group long, anchor array<long>, bytes array<long>, key array<long>, at array<long>, n array<int>, again array<byte>")
+                  ("at", pa.list_(pa.int64())), ("n", pa.list_(pa.int32())), ("known", pa.list_(pa.int8()))])
+RUNS_SQL = "group long, anchor array<long>, bytes array<long>, key array<long>, at array<long>, n array<int>, known array<byte>"
+WINDOWS = pa.schema([x for x in RUNS if x.name != "anchor"])
+WINDOWS_SQL = RUNS_SQL.replace("anchor array<long>, ", "")
 
 
-def repeated_runs(rows: DataFrame, groups: int) -> DataFrame:
-    """key, at, n: windows that are repeats, or with an anchor: that need to be compared one by one."""
+def _signed(found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {n: x.view(np.int64) if x.dtype == np.uint64 else x for n, x in found.items()}
+
+
+def dealt_runs(rows: DataFrame, groups: int) -> DataFrame:
+    """All runs, those to compare with others in the group of their anchor."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, piece in (x for batch in batches for x in pieces(batch)):
             found = runs(piece)
-            again = ~first_of(found["bytes"], found["key"], found["at"])
-            found, again = _joined(found, again)
-            signed = {n: x.view(np.int64) if x.dtype == np.uint64 else x for n, x in found.items()} | {"again": again}
-            # A run known to repeat needs no comparison and goes anywhere.
-            yield _dealt(signed, np.where(again, mix(found["at"].view(np.uint64)), found["anchor"]), groups, RUNS)
+            found, again = _joined(found, ~first_of(found["bytes"], found["key"], found["at"]))
+            known = np.where(again, REPEAT, NEW)
+            new = np.flatnonzero(~again)
+            known[new[_nth_of(found["anchor"][new]) >= FEW]] = UNCLEAR
+            yield _dealt(_signed(found) | {"known": known}, np.where(known == NEW, found["anchor"], _anywhere(found)), groups, RUNS)
 
+    return rows.mapInArrow(send, RUNS_SQL)
+
+
+def repeated_runs(rows: DataFrame, groups: int) -> DataFrame:
+    """key, at, n, unclear: windows that are repeats, or unclear ones that need to be compared one by one."""
     def compare(table: pa.Table) -> pa.Table:
-        anchor, same, key, at, n, again = (_flat(table, x) for x in RUNS.names[1:])
-        again = again.astype(bool)
-        new = np.flatnonzero(~again)
+        anchor, same, key, at, n, known = (_flat(table, x) for x in RUNS.names[1:])
+        new = np.flatnonzero(known == NEW)
         first = first_of(same[new], key[new], at[new])
-        again[new[~first]] = True
+        repeats = np.append(np.flatnonzero(known == REPEAT), new[~first])
         new = new[first]
         order = new[np.argsort(anchor[new], kind="stable")]
         equal = anchor[order][1:] == anchor[order][:-1]
-        unclear = order[np.append(False, equal) | np.append(equal, False)] if len(order) else order
-        keep = np.concatenate([np.flatnonzero(again), unclear])
-        return pa.table([key[keep], at[keep], n[keep].astype(np.int32), pa.array(anchor[keep], mask=again[keep])], schema=FOUND)
+        differ = order[np.append(False, equal) | np.append(equal, False)] if len(order) else order
+        keep = np.concatenate([repeats, np.flatnonzero(known == UNCLEAR), differ])
+        return pa.table([key[keep], at[keep], n[keep].astype(np.int32), np.arange(len(keep)) >= len(repeats)], schema=FOUND)
 
-    return rows.mapInArrow(send, RUNS_SQL).groupBy("group").applyInArrow(compare, FOUND_SQL)
+    return dealt_runs(rows, groups).groupBy("group").applyInArrow(compare, FOUND_SQL)
 
 
-def repeated_windows(rows: DataFrame, unclear: DataFrame, groups: int) -> DataFrame:
-    """key, at, n: those windows of the unclear runs that are repeats."""
-    sent_schema = pa.schema([("group", pa.int64()), ("key", pa.int64()), ("at", pa.int64()), ("bytes", pa.binary())])
+def windows_of(raw: np.ndarray, begin: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Hashes of the n windows from each beginning on."""
+    sizes = n + LENGTH - 1
+    starts = np.cumsum(sizes) - sizes
+    _, windows = gram_hashes(raw[np.repeat(begin - starts, sizes) + np.arange(sizes.sum())])
+    return mix(windows[np.repeat(starts - np.cumsum(n) + n, n) + np.arange(n.sum())])
+
 
+def dealt_windows(rows: DataFrame, unclear: DataFrame, groups: int) -> DataFrame:
+    """All windows of the unclear runs, those to compare with others in the group of their bytes."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (x for batch in batches for x in slices(batch, "text")):
             raw, offsets = text_bytes(part.column("text"))
             wanted = part.column("runs")
-            row = np.repeat(np.arange(len(part)), np.diff(wanted.offsets.to_numpy()))
-            at, n, anchor = (x.to_numpy() for x in wanted.flatten().flatten())
-            begin = offsets[row] + at
-            own = [raw[a:b].tobytes() for a, b in zip(begin, begin + n + LENGTH - 1, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array((anchor.view(np.uint64) % np.uint64(groups)).astype(np.int64)),
-                                              pa.array(part.column("key").to_numpy()[row]), pa.array(at), pa.array(own, pa.binary())],
-                                             schema=sent_schema)
+            rows_of = np.repeat(np.arange(len(part)), np.diff(wanted.offsets.to_numpy()))
+            keys, (ats, sizes) = part.column("key").to_numpy(), (x.to_numpy().astype(np.int64) for x in wanted.flatten().flatten())
+            for i in range(0, len(rows_of), RUNS_AT_ONCE):
+                row, at, n = (x[i:i + RUNS_AT_ONCE] for x in (rows_of, ats, sizes))
+                found = {"bytes": windows_of(raw, offsets[row] + at, n), "key": np.repeat(keys[row], n),
+                         "at": np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum()), "n": np.ones(n.sum(), np.int64)}
+                found, again = _joined(found, ~first_of(found["bytes"], found["key"], found["at"]))
+                yield _dealt(_signed(found) | {"known": np.where(again, REPEAT, NEW)},
+                             np.where(again, _anywhere(found), found["bytes"]), groups, WINDOWS)
 
+    runs_of = unclear.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("at", "n"))).alias("runs"))
+    return narrowed(rows, unclear, "key").join(runs_of, "key").select("key", "text", "runs").mapInArrow(send, WINDOWS_SQL)
+
+
+def repeated_windows(rows: DataFrame, unclear: DataFrame, groups: int) -> DataFrame:
+    """key, at, n: those windows of the unclear runs that are repeats."""
     def compare(table: pa.Table) -> pa.Table:
-        keys, begins = table.column("key").to_numpy(), table.column("at").to_numpy()
-        parts = table.column("bytes").to_pylist()
-        sizes = np.array([len(x) - LENGTH + 1 for x in parts], np.int64)
-        same = []
-        for first in range(0, len(parts), 20_000):
-            own = sizes[first:first + 20_000]
-            _, windows = gram_hashes(np.frombuffer(b"".join(parts[first:first + 20_000]), np.uint8))
-            starts = np.cumsum(own + LENGTH - 1) - own - LENGTH + 1
-            same.append(windows[np.repeat(starts - np.cumsum(own) + own, own) + np.arange(own.sum())])
-        row = np.repeat(np.arange(len(parts)), sizes)
-        at = begins[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        again = ~first_of(np.concatenate(same), keys[row], at)
-        found = {"key": keys[row], "at": at, "n": np.ones(len(row), np.int64)}
-        joined, again = _joined(found, again)
-        return pa.table([joined["key"][again], joined["at"][again], joined["n"][again].astype(np.int32)], schema=pa.schema(list(FOUND)[:3]))
-
-    runs_of = unclear.groupBy("key").agg(F.collect_list(F.struct("at", "n", "anchor")).alias("runs"))
-    return (narrowed(rows, unclear, "key").join(runs_of, "key").select("key", "text", "runs")
-            .mapInArrow(send, "group long, key long, at long, bytes binary")
-            .groupBy("group").applyInArrow(compare, "key long, at long, n int"))
+        same, key, at, n, known = (_flat(table, x) for x in WINDOWS.names[1:])
+        new = np.flatnonzero(known == NEW)
+        again = np.append(np.flatnonzero(known == REPEAT), new[~first_of(same[new], key[new], at[new])])
+        return pa.table([key[again], at[again], n[again].astype(np.int32)], schema=pa.schema(list(FOUND)[:3]))
+
+    return dealt_windows(rows, unclear, groups).groupBy("group").applyInArrow(compare, "key long, at long, n int")
 
 
 def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -230,8 +269,8 @@ def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str =
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = size // GROUP_BYTES + 1
     found = written(repeated_runs(rows, groups), "repeated-runs")
-    windows = written(repeated_windows(rows, found.where("anchor is not null"), groups), "repeated-windows")
-    repeats = (found.where("anchor is null").select("key", "at", "n").unionByName(windows)
+    windows = written(repeated_windows(rows, found.where("unclear"), groups), "repeated-windows")
+    repeats = (found.where("not unclear").select("key", "at", "n").unionByName(windows)
                .groupBy("key").agg(F.collect_list(F.struct("at", "n")).alias("runs")))
     schema = pa.schema([("key", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 

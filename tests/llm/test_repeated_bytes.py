@@ -6,8 +6,10 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from khabar.llm import repeated_bytes
-from khabar.llm.repeated_bytes import remove_repeated_bytes
+from khabar.llm.repeated_bytes import dealt_runs, dealt_windows, remove_repeated_bytes, repeated_runs
 
 
 def expected(rows):
@@ -45,3 +47,17 @@ def test_matches_look_at_every_window(spark, monkeypatch, piece, group):
 
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passage_in_many_surroundings_is_spread_over_groups(spark):
+    rng = random.Random(8)
+    made = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    note = made(300)
+    rows = [(key, made(150) + note + made(150)) for key in range(3000)]
+    documents = spark.createDataFrame(rows, "key long, text string").repartition(3)
+    unclear = repeated_runs(documents, 50).where("unclear")
+    for dealt in (dealt_runs(documents, 50), dealt_windows(documents, unclear, 50)):
+        sizes = [r.n for r in dealt.groupBy("group").agg(F.sum(F.size("at")).alias("n")).collect()]
+        assert len(sizes) == 50 and max(sizes) < 1.5 * sum(sizes) / 50
+    found = {r.key: (r.n_bytes, bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeated_bytes(documents, "key").collect()}
+    assert found == expected(rows)
