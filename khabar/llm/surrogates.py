@@ -7,6 +7,8 @@ depend on a secret key.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,11 @@ KINDS = {
 }
 
 #: Letters that stand in for each other, so that script and sound stay.
-LETTERS = ["aeiou", "bcdfghjklmnprstvwz", "áàâäãéèêëíîïóôöõúùûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
+LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäãéèêëíîïóôöõúùûü", "åāăąæęěėēìįıòōőøœūůűýÿ", "çćčďđğłñńňřśşšßťþźżž",
+           "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "ёіїє", "ґђћўјљњ", "ьъ", "αεηιουω", "άέήίόύώϊϋΐΰ", "βγδζθκλμνξπρστφχψ"]
+
+#: Draws in one form before the next longer one is taken.
+DRAWS = 3
 
 
 def whole_pattern() -> str:
@@ -46,15 +52,29 @@ def _drawn(alphabet: str, seed: Column) -> Column:
     return F.substring(F.lit(alphabet), (F.pmod(seed, F.lit(len(alphabet))) + 1).cast("int"), F.lit(1))
 
 
-def surrogate(identity: Column, kind: Column, attempt: Column, secret: str) -> Column:
+def _added(identity: Column, kind: Column, seed: Column, n: int) -> Column:
+    """``n`` more letters of the identity's script, or digits for a number."""
+    vowels, consonants = (F.when(identity.rlike("[а-яё]"), x).when(identity.rlike("[α-ω]"), y).otherwise(z)
+                          for x, y, z in (("аеиоу", "αειοω", "aeiou"), ("бдклм", "βδκλμ", "bdklm")))
+    drawn = lambda i, letters: F.substring(letters, (F.pmod(F.xxhash64(seed, F.lit(-i)), F.lit(5)) + 1).cast("int"), F.lit(1))
+    return F.concat(F.lit(""), *(F.when(kind.isin("card", "phone", "number"), _drawn("0123456789", F.xxhash64(seed, F.lit(-i))))
+                                 .otherwise(drawn(i, vowels if i % 2 else consonants)) for i in range(1, n + 1)))
+
+
+def surrogate(identity: Column, kind: Column, attempt: int, secret: str) -> Column:
     """A keyed stand-in for an identity: letters for letters of the same script, digits for digits.
 
     Numbers don't begin with a new zero, parts of network addresses stay
     below 256, the last part of a mail address stays, and so does the last
     letter of each part of a name, which in many languages tells its gender.
+
+    Later attempts have wider forms, so that there is always a free one: more
+    letters or digits behind the first, and for network addresses any numbers
+    below 256 and in the end below 1000.
     """
+    longer = attempt // DRAWS
     letters = F.filter(F.split(identity, ""), lambda x: x != "")
-    seed = F.xxhash64(F.sha2(F.concat_ws("\x1f", F.lit(secret), kind, identity, attempt.cast("string")), 256))
+    seed = F.xxhash64(F.sha2(F.concat_ws("\x1f", F.lit(secret), kind, identity, F.lit(str(attempt))), 256))
     at = lambda i, step=0: F.xxhash64(seed, i + step)
     ending = F.length(F.substring_index(identity, ".", -1))
 
@@ -70,7 +90,12 @@ def surrogate(identity: Column, kind: Column, attempt: Column, secret: str) -> C
             (kind == "email") & (i >= F.size(letters) - ending))
         return F.when(stays, x).otherwise(F.coalesce(new, x))
 
-    return F.array_join(F.transform(letters, stand_in), "")
+    new = F.array_join(F.transform(letters, stand_in), "")
+    if not longer:
+        return new
+    numbers = F.transform(F.split(identity, r"\."), lambda x, i: F.pmod(at(i), F.lit(256 if longer < 4 else 1000)).cast("string"))
+    return F.when(kind == "address", F.array_join(numbers, ".")).otherwise(
+        F.concat(F.substring(new, 1, 1), _added(identity, kind, seed, longer), F.substring(new, F.lit(2), F.length(new))))
 
 
 def identity_of(entity: Column, kind: Column) -> Column:
@@ -79,25 +104,28 @@ def identity_of(entity: Column, kind: Column) -> Column:
 
 
 def in_form_of(entity: Column, kind: Column, new: Column) -> Column:
-    """The new identity with the case and separators of the entity."""
+    """The new identity with the case and separators of the entity; what it is longer by follows the first letter or digit."""
     old = F.filter(F.split(entity, ""), lambda x: x != "")
     numbered = kind.isin("card", "phone", "number")
+    more = F.length(new) - F.length(identity_of(entity, kind))
     place = lambda i: F.when(numbered, F.length(F.regexp_replace(F.substring(entity, F.lit(1), i + 1), r"\D", ""))).otherwise(i + 1)
-    letter = lambda x, i: F.substring(new, place(i), F.lit(1))
-    return F.array_join(F.transform(old, lambda x, i: F.when(numbered & ~x.rlike(r"\d"), x).when(
-        x != F.lower(x), F.upper(letter(x, i))).otherwise(letter(x, i))), "")
+    letter = lambda i: F.when(place(i) == 1, F.substring(new, F.lit(1), F.lit(1))).otherwise(F.substring(new, place(i) + more, F.lit(1)))
+    added = F.substring(new, F.lit(2), more)
+    added = F.when(entity == F.upper(entity), F.upper(added)).otherwise(added)
+    formed = F.array_join(F.transform(old, lambda x, i: F.when(numbered & ~x.rlike(r"\d"), x).otherwise(F.concat(
+        F.when(x != F.lower(x), F.upper(letter(i))).otherwise(letter(i)), F.when(place(i) == 1, added).otherwise("")))), "")
+    return F.when(kind == "address", new).otherwise(formed)
 
 
 def choose_surrogates(identities: DataFrame, secret: str) -> DataFrame:
     """kind, identity, surrogate: no surrogate is given twice or is a real identity of its kind.
 
-    Those that clash draw again until none does.  What has no other form left, such as a
-    name of one letter, stays as it is after ``most`` draws.
+    Those that clash draw again until none does, in longer forms once the
+    identity's own form seems used up.
     """
-    most = 20
-    chosen, waiting = None, identities.withColumn("attempt", F.lit(0))
-    for attempt in range(most):
-        drawn = waiting.withColumn("surrogate", surrogate(F.col("identity"), F.col("kind"), F.lit(attempt), secret))
+    chosen, waiting = None, identities
+    for attempt in count():
+        drawn = waiting.withColumn("surrogate", surrogate(F.col("identity"), F.col("kind"), attempt, secret))
         taken = identities.select("kind", F.col("identity").alias("surrogate"))
         if chosen is not None:
             taken = taken.unionByName(chosen.select("kind", "surrogate"))
@@ -110,8 +138,8 @@ def choose_surrogates(identities: DataFrame, secret: str) -> DataFrame:
         chosen = good if chosen is None else chosen.unionByName(good)
         waiting = drawn.where("not free").select("kind", "identity")
         if not waiting.limit(1).count():
-            return chosen
-    return chosen.unionByName(waiting.withColumn("surrogate", F.col("identity")))
+            break
+    return chosen
 
 
 def replace_personal_data(documents: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
