@@ -1,8 +1,9 @@
 """Personal data replaced by made-up data of the same kind and form.
 
 The same person, number or address gets the same surrogate everywhere,
-whatever its spelling; different ones never share a surrogate.  Surrogates
-depend on a secret key.
+whatever its spelling; different ones never share a surrogate.  Each part of
+a name has its own, so that a person named in full and by surname alone stays
+one person.  Surrogates depend on a secret key.
 """
 
 from __future__ import annotations
@@ -17,14 +18,33 @@ from khabar.llm.tables import written
 #: Forms of address that a name follows.
 TITLES = ["Mr", "Ms", "Dr", "Mrs", "Herr", "Frau", "Señor", "Señora", "Monsieur", "Madame", "Mme"]
 
+#: Small words within names.
+PARTICLES = ["von", "van", "der", "den", "zu", "zur", "de", "del", "la", "las", "los", "le", "du", "da", "di", "dos", "y", "bin", "ibn", "al"]
+
+#: A capitalised part of a name, without an English genitive, or an initial before another part.
+PART = (r"(?!(?:" + "|".join(TITLES) + r")(?!\p{L}))\p{Lu}(?:\p{L}+(?:['’-](?!s(?!\p{L}))\p{L}+){0,9}+|['’]\p{L}+(?:-\p{L}+){0,9}+|\.(?= \p{Lu}))")
+
+#: Forms of phone numbers: North American, international, then national ones of French, German, British and Spanish
+#: kind, and any grouping behind a word for phone.
+PHONES = [
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+    r"\+33[ .-]?(?:\(0\) ?)?[1-9](?:[ .-]?\d{2}){4}|\+34(?:[ .-]?\d){9}",
+    r"(?:\+|00(?=[1-9]\d{0,2}[ .-]))(?=(?:[ .()/-]{0,2}\d){8})\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ ./-]?\d{1,12}){1,6}",
+    r"0[1-9](?:[ .-]\d{2}){4}",
+    r"(?:\(0\d{2,4}\) ?|0\d{2,4}(?: ?[/-] ?| ))(?:\d{5,8}|\d{3,4}[ -]\d{3,4}|\d{2,3}(?:[ -]\d{2}){2,3})",
+    r"[679]\d{2}(?: \d{2}){3}|9\d \d{3} \d{2} \d{2}",
+    r"(?<=(?:[Tt]el|[Tt]él|[Ff]on|fono|[Pp]hone|[Mm]óvil|[Mm]obile?|Handy)[.:]{0,2} )\d{2,4}(?:[ ./-]?\d{2,4}){2,4}",
+]
+
 #: What is looked for, in this order where kinds could overlap.
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "address": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
     "card": r"(?<!\w)\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\w)",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "phone": r"(?=[+(\d])(?<!\w)(?:" + "|".join(PHONES) + r")(?!\w)",
     "number": r"(?<!\w)\d{3}-\d{2}-\d{4}(?!\w)",
-    "name": r"(?=\p{Lu})(?<=\b(?:" + "|".join(TITLES) + r")\.? )\p{Lu}[\p{L}'-]+(?: \p{Lu}[\p{L}'-]+)?",
+    "name": (r"(?=\p{Lu})(?<=\b(?:" + "|".join(TITLES) + r")\.? )" + PART
+             + r"(?: (?:(?:" + "|".join(PARTICLES) + r") ){0,3}" + PART + "){0,30}"),
 }
 
 #: Letters that stand in for each other, so that script and sound stay.
@@ -86,7 +106,7 @@ def surrogate(identity: Column, kind: Column, attempt: int, secret: str) -> Colu
                      .otherwise(_drawn("0123456789", at(i))))
         for alphabet in LETTERS:
             new = new.when(F.instr(F.lit(alphabet), x) > 0, _drawn(alphabet, at(i)))
-        stays = ((kind == "name") & F.coalesce(~after.rlike(r"\p{L}"), F.lit(True))) | (
+        stays = ((kind == "name") & (i > 0) & F.coalesce(~after.rlike(r"\p{L}"), F.lit(True))) | (
             (kind == "email") & (i >= F.size(letters) - ending))
         return F.when(stays, x).otherwise(F.coalesce(new, x))
 
@@ -142,30 +162,54 @@ def choose_surrogates(identities: DataFrame, secret: str) -> DataFrame:
     return chosen
 
 
+def names_again(names: Column) -> Column:
+    """A pattern for names of a text where they stand without a form of address: in full or by surname, also in capitals."""
+    def one_of(words: Column) -> Column:
+        spelt = F.array_distinct(F.concat(words, F.transform(words, F.upper)))
+        return F.concat(F.lit(r"(?:\Q"), F.array_join(spelt, r"\E|\Q"), F.lit(r"\E)"))
+
+    parts = F.flatten(F.transform(names, lambda x: F.split(x, " ")))
+    surnames = F.transform(names, lambda x: F.substring_index(x, " ", -1))
+    return F.concat(F.lit(r"(?=\p{Lu})(?<![\p{L}\p{N}_-])(?:"), one_of(parts), F.lit(" ){0,30}"), one_of(surnames),
+                    F.lit(r"(?![\p{L}\p{N}_-])"))
+
+
+def parts_of(entity: Column) -> Column:
+    """What of an entity gets surrogates of its own: the capitalised parts of a name, all of anything else."""
+    return F.when(kind_of(entity) == "name", F.filter(F.split(entity, " "), lambda x: x.rlike(r"^\p{Lu}"))).otherwise(F.array(entity))
+
+
 def replace_personal_data(documents: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``key``, ``text`` with surrogates, and n_replaced.
 
     Finds mail and network addresses, card, phone and social security
-    numbers, and names behind a form of address.  Null texts stay null with
-    nothing replaced; all else in a text stays as it is.  Keys identify
+    numbers, and names behind a form of address.  Where such a name stands
+    again in the same text without one, in full or by surname, it is replaced
+    too; a given name alone stays.  Null texts stay null with nothing replaced; all else in a text stays as it is.  Keys identify
     documents; other columns are ignored.
     """
-    pattern = F.lit(whole_pattern())
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     likely = F.col("text").rlike("[0-9@]")  # a quick look spares most texts the patterns
     for title in TITLES:
         likely = likely | F.col("text").contains(title)
-    marked = rows.withColumn("found", F.when(likely, F.regexp_extract_all("text", pattern, F.lit(0))))
+    marked = rows.withColumn("found", F.when(likely, F.regexp_extract_all("text", F.lit(whole_pattern()), F.lit(0))))
+    names = F.filter("found", lambda x: kind_of(x) == "name")
+    marked = marked.withColumn("pattern", F.when(F.size(names) > 0, F.concat(F.lit(whole_pattern() + "|"), names_again(names))))
+    marked = marked.withColumn("found", F.when(F.col("pattern").isNotNull(), F.regexp_extract_all("text", "pattern", F.lit(0)))
+                               .otherwise(F.col("found")))
     kind = kind_of(F.col("entity"))
-    held = written(marked.where(F.size("found") > 0).select("key", F.explode(F.array_distinct("found")).alias("entity"))
+    held = written(marked.where(F.size("found") > 0).select("key", F.explode(F.array_distinct(F.flatten(F.transform("found", parts_of)))).alias("entity"))
                    .withColumn("kind", kind).withColumn("identity", identity_of(F.col("entity"), F.col("kind"))), "personal-data")
     chosen = choose_surrogates(held.select("kind", "identity").distinct(), secret)
     entities = (held.select("kind", "identity", "entity").distinct().join(chosen, ["kind", "identity"])
                 .select("entity", in_form_of(F.col("entity"), F.col("kind"), F.col("surrogate")).alias("new")))
     known = (held.select("key", "entity").join(entities, "entity")
              .groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("entity", "new"))).alias("new")))
-    between = F.split("text", whole_pattern(), -1)
-    joined = F.array_join(F.transform(between, lambda x, i: F.concat(x, F.coalesce(F.col("new")[F.get("found", i)], F.lit("")))), "")
+    new = F.col("new")
+    in_parts = lambda x: F.array_join(F.transform(F.split(x, " "), lambda part: F.coalesce(new[part], part)), " ")
+    replaced = F.transform("found", lambda x: F.coalesce(new[x], in_parts(x)))
+    between = F.split("text", F.coalesce("pattern", F.lit(whole_pattern())), -1)
+    joined = F.array_join(F.zip_with(between, replaced, lambda x, y: F.concat(x, F.coalesce(y, F.lit("")))), "")
     n = F.coalesce(F.greatest(F.size("found"), F.lit(0)), F.lit(0)).cast("long")
     changed = marked.where(F.size("found") > 0).join(known, "key").select("key", joined.alias("text"), n.alias("n_replaced"))
     same = marked.where(F.coalesce(F.size("found"), F.lit(0)) <= 0).select("key", "text", F.lit(0).cast("long").alias("n_replaced"))
