@@ -1,12 +1,16 @@
-"""Toxicity of texts from two word models, one of toxic and one of ordinary documents.
-
-Both are Kneser-Ney models: a word counts by the number of different words it
-follows in documents of the class, not by how often it occurs, so copies and
-repetitions of one text add nothing.  An absolute discount goes off each
-class's count, and the rest comes from counts that both classes share.  A word
-too rare to tell the classes apart is left with the shared part alone, which
-is alike in both and says nothing.  A text's score compares its two
-log-likelihoods per word.
+"""Toxicity of texts from two language models, one of toxic and one of ordinary documents.
+
+Both are Kneser-Ney models of words given the word before.  A pair of words
+counts by the documents of the class that hold it.  An absolute discount goes
+off each class's count, and the rest comes from the single words: a pair too
+rare to tell the classes apart, or as toxic as its words are anyway, is left
+to them.
+
+A single word counts by the number of different words it follows in documents
+of the class, not by how often it occurs, so copies and repetitions of one
+text add nothing.  What is discounted there comes from counts that both
+classes share, which are alike in both and say nothing.  A text's score
+compares its two log-likelihoods per word.
 """
 
 from __future__ import annotations
@@ -19,36 +23,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from khabar.llm.tables import narrowed, written
-from khabar.llm.words import letters_and_digits, slices, word_hashes
+from khabar.llm.words import letters_and_digits, mix, slices, word_hashes
 
 #: Places of the table that scoring tasks get, whatever the vocabulary: 4 MB.
 PLACES = 1 << 20
 
+#: The same for pairs of words, with a part of their hash to tell them from others: 16 MB.
+PAIR_PLACES = 1 << 21
+
 #: The discount in standard deviations of a count that does not depend on the class.
 DISCOUNT = 4.0
 
 
+def words_before(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The word before each word of the same text, 0 for the first."""
+    before = np.roll(words, 1)
+    before[bounds[:-1][np.diff(bounds) > 0]] = 0
+    return before
+
+
 def contexts(labelled: DataFrame) -> DataFrame:
-    """word, toxic, ordinary: the number of different preceding words in each class's documents."""
-    schema = pa.schema([("word", pa.int64()), ("before", pa.int64()), ("class", pa.int8())])
+    """Counts of words and pairs in documents of each class.
+
+    Rows without ``before``: in toxic and ordinary the number of different
+    words before ``word``, in toxic_pairs and ordinary_pairs the sum of the
+    counts of its pairs.  Rows with ``before``: the number of documents that
+    hold the pair, for pairs that may be frequent enough to matter.
+    """
+    schema = pa.schema([("word", pa.int64()), ("before", pa.int64()), ("toxic", pa.int64()), ("ordinary", pa.int64())])
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_word = letters_and_digits()
-        for part in (x for batch in batches for x in slices(batch, "text", 16 << 20)):
+        for part in (x for batch in batches for x in slices(batch, "text", 8 << 20)):
             words, bounds = word_hashes(part.column("text"), is_word)
-            before = np.roll(words, 1)
-            before[bounds[:-1][np.diff(bounds) > 0]] = 0
-            toxic = np.repeat(part.column("toxic").to_numpy(), np.diff(bounds))
-            for value in (0, 1):
-                own, first = words[toxic == value], before[toxic == value]
-                _, keep = np.unique(own * np.uint64(3) + first, return_index=True)
-                yield pa.RecordBatch.from_arrays([pa.array(own[keep].view(np.int64)), pa.array(first[keep].view(np.int64)),
-                                                  pa.array(np.full(len(keep), value + 1, np.int8))], schema=schema)
-
-    return (labelled.select("text", "toxic").mapInArrow(pairs, "word long, before long, class byte")
-            .groupBy("word", "before").agg(F.bit_or("class").alias("classes"))
-            .groupBy("word").agg(F.sum(F.col("classes").bitwiseAND(2) / 2).cast("long").alias("toxic"),
-                                 F.sum(F.col("classes").bitwiseAND(1)).cast("long").alias("ordinary")))
+            before = words_before(words, bounds)
+            document = np.repeat(np.arange(len(part), dtype=np.uint64), np.diff(bounds))
+            pair = words ^ (before << np.uint64(1))
+            _, once = np.unique(pair ^ mix(document + np.uint64(1)), return_index=True)
+            _, first, which = np.unique(pair[once], return_index=True, return_inverse=True)
+            n = np.bincount(which, minlength=len(first))
+            toxic = np.bincount(which, part.column("toxic").to_numpy()[document[once].astype(np.int64)], len(first)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(words[once][first].view(np.int64)), pa.array(before[once][first].view(np.int64)),
+                                              pa.array(toxic), pa.array(n - toxic)], schema=schema)
+
+    counted = (labelled.select("text", "toxic").mapInArrow(pairs, "word long, before long, toxic long, ordinary long")
+               .groupBy("word", "before").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
+    words = (counted.groupBy("word").agg(F.count_if(F.col("toxic") > 0).alias("t"), F.count_if(F.col("ordinary") > 0).alias("o"),
+                                         F.sum("toxic").alias("toxic_pairs"), F.sum("ordinary").alias("ordinary_pairs"))
+             .select("word", F.lit(None).cast("long").alias("before"), F.col("t").alias("toxic"), F.col("o").alias("ordinary"),
+                     "toxic_pairs", "ordinary_pairs"))
+    # A count never differs from what is expected by more than itself, and the discount is DISCOUNT at least.
+    frequent = counted.where(F.col("toxic") + F.col("ordinary") > DISCOUNT)
+    return words.unionByName(frequent, allowMissingColumns=True)
 
 
 def word_ratios(counts: DataFrame) -> DataFrame:
@@ -66,16 +92,43 @@ def word_ratios(counts: DataFrame) -> DataFrame:
     return counts.where(kept != 0).select("word", F.log(of_toxic / of_ordinary).alias("ratio"))
 
 
-def log_ratios(documents: DataFrame, ratios: np.ndarray, key: str, text: str) -> DataFrame:
+def pair_ratios(counts: DataFrame, words: DataFrame) -> DataFrame:
+    """place, tag, ratio: by how much log P(word | before, toxic) - log P(word | before, ordinary) differs from the word's own ratio.
+
+    ``words`` holds the ratios of single words.  Only pairs whose discounted counts differ from what their words let expect are returned.
+    """
+    totals = counts.agg(F.sum("toxic_pairs").alias("t"), F.sum("ordinary_pairs").alias("o")).first()
+    if not totals.t or not totals.o:
+        return counts.select(F.lit(0).cast("long").alias("place"), F.lit(0).cast("long").alias("tag"), F.lit(0.0).alias("ratio")).limit(0)
+    own, other = words.withColumnRenamed("ratio", "own"), words.select(F.col("word").alias("before"), F.col("ratio").alias("other"))
+    pairs = counts.where("before is not null").join(own, "word", "left").join(other, "before", "left")
+    by_words = F.coalesce("own", F.lit(0.0)) + F.coalesce("other", F.lit(0.0))
+    n = F.col("toxic") + F.col("ordinary")
+    expected = n / (1 + F.exp(-by_words) * (totals.o / totals.t))
+    beyond = F.col("toxic") - expected
+    kept = F.signum(beyond) * F.greatest(F.lit(0.0), F.abs(beyond) - DISCOUNT * F.sqrt(expected + 1))
+    of_toxic = F.greatest(expected + kept, F.lit(0.5)) / totals.t
+    of_ordinary = F.greatest(n - expected - kept, F.lit(0.5)) / totals.o
+    pair = F.col("word").bitwiseXOR(F.shiftleft("before", 1))
+    return (pairs.where(kept != 0).select(F.pmod(pair, F.lit(PAIR_PLACES)).cast("long").alias("place"), F.shiftrightunsigned(pair, 32).alias("tag"),
+                                          (F.log(of_toxic / of_ordinary) - by_words).alias("ratio"))
+            .groupBy("place").agg(F.max_by(F.struct("tag", "ratio"), F.struct(F.abs("ratio"), "tag")).alias("most")).select("place", "most.*"))
+
+
+def log_ratios(documents: DataFrame, ratios: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], key: str, text: str) -> DataFrame:
     """``key`` and x, the difference of log-likelihoods per word on an inverse hyperbolic sine scale."""
-    sent = documents.sparkSession.sparkContext.broadcast(ratios)
+    sent = documents.sparkSession.sparkContext.broadcast((ratios, *pairs))
     schema = pa.schema([("key", pa.int64()), ("x", pa.float64())])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_word = letters_and_digits()
         for part in (x for batch in batches for x in slices(batch, "text")):
             words, bounds = word_hashes(part.column("text"), is_word)
-            total = np.append(0.0, np.cumsum(sent.value[words % np.uint64(PLACES)], dtype=np.float64))
+            of_words, tags, of_pairs = sent.value
+            pair = words ^ (words_before(words, bounds) << np.uint64(1))
+            place = pair % np.uint64(PAIR_PLACES)
+            each = of_words[words % np.uint64(PLACES)] + np.where(tags[place] == pair >> np.uint64(32), of_pairs[place], np.float32(0))
+            total = np.append(0.0, np.cumsum(each, dtype=np.float64))
             mean = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
             yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(np.arcsinh(np.round(mean, 9) * 1e4))], schema=schema)
 
@@ -111,11 +164,15 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id"
     marked = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     counts = written(contexts(narrowed(rows.where("text is not null"), marked, "key").join(marked, "key")), "word-contexts")
+    single = word_ratios(counts.where("before is null"))
+    found = single.groupBy(F.pmod("word", F.lit(PLACES)).alias("place")).agg(F.sum("ratio").alias("ratio")).toPandas()
     ratios = np.zeros(PLACES, np.float32)
-    placed = (word_ratios(counts).groupBy(F.pmod("word", F.lit(PLACES)).alias("place")).agg(F.sum("ratio").alias("ratio")))
-    found = placed.toPandas()
     ratios[found["place"].to_numpy(np.int64)] = found["ratio"]
-    scored = written(log_ratios(rows, ratios, "key", "text"), "log-ratios")
+    found = pair_ratios(counts, single).toPandas()
+    tags, of_pairs = np.zeros(PAIR_PLACES, np.uint32), np.zeros(PAIR_PLACES, np.float32)
+    at = found["place"].to_numpy(np.int64)
+    tags[at], of_pairs[at] = found["tag"].to_numpy(np.int64).astype(np.uint32), found["ratio"]
+    scored = written(log_ratios(rows, ratios, (tags, of_pairs), "key", "text"), "log-ratios")
     cut, width = fit_cut(scored.join(marked, "key"))
     score = F.lit(1.0) / (1 + F.exp((cut - F.col("x")) / width))
     return scored.select(F.col("key").alias(key), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))

@@ -30,6 +30,22 @@ def test_finds_held_out_toxic_documents(spark):
     assert [found[k].predicted for k in (5000, 5001, 5002)] == [0, 0, 1]
 
 
+def test_finds_toxic_expressions_of_ordinary_words(spark):
+    rng = random.Random(4)
+    common = ["go", "jump", "lake", *(f"w{i}" for i in range(60))]
+    rows, labels = [], []
+    for key in range(3000):
+        text, toxic = [rng.choice(common) for _ in range(40)], key % 6 == 0
+        text = [x for i, x in enumerate(text) if (text[i - 1], x) not in {("go", "jump"), ("jump", "lake")}]
+        at = rng.randrange(len(text))
+        text[at:at] = ["go", "jump", "lake"] if toxic else ["lake", "jump", "go"]
+        rows.append((key, " ".join(text)))
+        labels.append((key, int(toxic)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = held_out_scores(documents, spark.createDataFrame(labels, "doc_id long, toxic int")).where("held_out").collect()
+    assert sum(r.predicted == (r.doc_id % 6 == 0) for r in found) >= 0.97 * len(found)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     documents = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
