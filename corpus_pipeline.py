@@ -39,9 +39,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents as often as the mix of sources takes them."""
-    copies = mix_sources(docs, weights=[5, 2, 1]).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    """The documents as often as the mix of sources takes them.
+
+    Rows with one doc_id, or without any, are each taken as often as the one of them that the mix takes most.
+    """
+    copies = (mix_sources(docs, weights=[5, 2, 1]).where("copies > 0")
+              .groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies")))
+    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id"))).withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(docs.columns))
 
 
