@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from khabar.llm.words import letters_and_digits, run_hashes, slices, word_hashes
@@ -24,7 +24,7 @@ from khabar.llm.words import letters_and_digits, run_hashes, slices, word_hashes
 #: Benchmark text looked up at once.  A larger benchmark is taken in several blocks.
 BLOCK_BYTES = 16 << 20
 
-FOUND = "key long, n_words long, hits array<struct<first: int, last: int>>, items array<string>"
+FOUND = "key long, digest long, n_words long, hits array<struct<first: int, last: int>>, items array<string>"
 
 
 class Index(NamedTuple):
@@ -110,10 +110,10 @@ def _spans(starts: np.ndarray, ends: np.ndarray) -> list[dict[str, int]]:
     return [{"first": int(a), "last": int(b) - 1} for a, b in zip(starts[new], ends[last], strict=True)]
 
 
-def match_block(documents: DataFrame, key: str, text: str, index: Index) -> DataFrame:
+def match_block(documents: DataFrame, key: str, text: str, index: Index, digest: Column) -> DataFrame:
     """Each document's words, hit spans and items for one block of the benchmark."""
     sent = documents.sparkSession.sparkContext.broadcast(index)
-    schema = pa.schema([("key", pa.int64()), ("n_words", pa.int64()),
+    schema = pa.schema([("key", pa.int64()), ("digest", pa.int64()), ("n_words", pa.int64()),
                         ("hits", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))),
                         ("items", pa.list_(pa.string()))])
 
@@ -142,10 +142,10 @@ def match_block(documents: DataFrame, key: str, text: str, index: Index) -> Data
                             numbers.update(of_run[first[run]:first[run + 1]].tolist())
                     items[row] = sorted({block.items[n] for n in numbers} - {None})
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), pa.array(np.diff(bounds)), pa.array(hits, schema.field("hits").type),
+                    [part.column("key"), part.column("digest"), pa.array(np.diff(bounds)), pa.array(hits, schema.field("hits").type),
                      pa.array(items, schema.field("items").type)], schema=schema)
 
-    return documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).mapInArrow(match, FOUND)
+    return documents.select(F.col(key).cast("long").alias("key"), digest.alias("digest"), F.col(text).alias("text")).mapInArrow(match, FOUND)
 
 
 def contaminated_spans(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -156,25 +156,27 @@ def contaminated_spans(documents: DataFrame, benchmark: DataFrame, key: str = "d
     A-Z lower-cased.  Null or empty texts have no words and no hits; items
     without words match nothing.  Items without an id still mark words but
     are not listed; repeated items count once.  Other columns are ignored.
-    An empty benchmark leaves every document clean.  Keys are integers and
-    identify a document.
+    An empty benchmark leaves every document clean.  Keys are integers; rows
+    with equal or null keys each keep a row of their own.
     """
     asked = benchmark.select(F.col(item_key).alias("item"), F.col(item_text).alias("text")).where("text is not null")
     size = asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
+    # With several blocks, key and text tell which results belong together; rows alike in both have the same result.
+    digest = F.xxhash64(text) if blocks > 1 else F.lit(0).cast("long")
     parts = []
     for block in range(blocks):
         rows = asked.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).distinct().collect()
         index = build_index([r.item for r in rows], [r.text for r in rows], span, gram)
-        parts.append(match_block(documents, key, text, index))
+        parts.append(match_block(documents, key, text, index, digest))
     found = parts[0]
     if blocks > 1:
         for part in parts[1:]:
             found = found.unionByName(part)
-        found = (found.groupBy("key").agg(F.max("n_words").alias("n_words"),
+        found = (found.groupBy("key", "digest").agg(F.max("n_words").alias("n_words"), (F.count("*") / blocks).cast("int").alias("rows"),
                                           F.flatten(F.collect_list("hits")).alias("hits"),
                                           F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-                 .withColumn("hits", _joined_spans("hits")))
+                 .withColumn("hits", _joined_spans("hits")).withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))))
     return found.select(F.col("key").alias(key), "n_words", F.coalesce("hits", F.array()).alias("hits"),
                         F.coalesce("items", F.array()).alias("items"))
 

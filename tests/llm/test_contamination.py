@@ -69,3 +69,16 @@ def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert [tuple(r)[:4] for r in contamination.contamination_report(documents, items).collect()] == [(1, 2, 0, 0)]
     assert contamination.contamination_report(documents.limit(0), items).count() == 0
+
+
+def test_repeated_and_null_keys_keep_their_rows_at_any_size(spark, monkeypatch):
+    passage = " ".join(f"w{i}" for i in range(30))
+    rows = [(None, passage), (None, "other words"), (1, passage + " end"), (1, "more words here"), (2, passage), (2, passage)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([("a", passage), ("b", "x " * 50), ("c", "y " * 50)], "item_id string, text string")
+    found = []
+    for size in (16 << 20, 100):
+        monkeypatch.setattr(contamination, "BLOCK_BYTES", size)
+        result = contamination.contaminated_spans(documents, benchmark).collect()
+        found.append(sorted(str((r.doc_id, r.n_words, r.hits, r["items"])) for r in result))
+    assert found[0] == found[1] and len(found[0]) == len(rows)
