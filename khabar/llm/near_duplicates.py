@@ -44,6 +44,9 @@ RARE = 32
 #: Classes of frequent shingles.
 CLASSES = 12
 
+#: Documents with at least this percentage of their union in common share half of their sketches, but for a chance of about 1e-9.
+LEAST_PERCENT = 80
+
 #: Smaller sets look up frequent shingles alone, as their prefixes have no room for the extension.
 LEAST_FOR_PAIRS = 24
 
@@ -218,7 +221,10 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     with nothing.  Documents link when their sets have ``percent`` of their
     union in common.  component_id is the smallest key that links lead to.
     Keys are integers and identify a document; other columns are ignored.
+    A ``percent`` below 80 is refused, as links could be missed.
     """
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be from {LEAST_PERCENT} to 100, not {percent}")
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     drawn = written(sketches(rows, words_each), "shingle-sketches")
     same = ["digest_a", "digest_b", "n"]

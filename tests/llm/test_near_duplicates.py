@@ -103,3 +103,9 @@ def test_components_of_long_chains(spark):
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.component for r in found} == smallest_reachable(nodes, [x for x in links if x[0] != x[1]])
     assert len(found) == len(nodes)
+
+
+def test_refuses_percentages_that_could_miss_links(spark):
+    documents = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="percent"):
+        near_duplicate_groups(documents, percent=50)
