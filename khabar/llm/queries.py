@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from khabar.llm.contamination import contamination_report
+from khabar.llm.fingerprints import fingerprint_groups
 from khabar.llm.near_duplicates import near_duplicate_groups
 from khabar.llm.neighbours import nearest_neighbours
 from khabar.llm.repeated_bytes import remove_repeated_bytes
 from khabar.llm.repeated_lines import drop_repeated_lines
+from khabar.llm.resampling import resample_to_target
 from khabar.llm.source_mix import mix_sources
 from khabar.llm.surrogates import replace_personal_data
 from khabar.llm.token_files import read_token_files, write_token_files
@@ -72,3 +74,13 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced; the secret comes from the setting ``khabar.surrogate.secret``."""
     secret = spark.conf.get("khabar.surrogate.secret", "not secret")
     return replace_personal_data(table(spark, folder, "documents"), secret)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are spread like those of the benchmark."""
+    return resample_to_target(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def documents_with_like_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the group of those that differ in two bits or fewer."""
+    return fingerprint_groups(table(spark, folder, "documents"))
