@@ -2,19 +2,37 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
            "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+#: Stands behind each text when it is parsed.  Every process draws its own, so that no text can hold it.
+END = uuid.uuid4().hex
+
+
+def _followed_by_end(text: Column, end: str) -> Column:
+    """An array of the text and the mark.
+
+    The parser stops behind the first whole value, and a text may close what it
+    is put into.  Only if it is one JSON value is the mark the second element.
+    """
+    return F.concat(F.lit("["), text, F.lit(f",{end}]"))
+
 
-def whole_json(text: Column, kind: str) -> Column:
-    """``text`` read as ``kind``, or null unless all of it is one JSON value of that kind.
+def json_object(text: Column, fields: str) -> Column:
+    """The ``fields`` of ``text``, or null unless all of it is one JSON object.
 
-    The parser stops behind the first value, so the text is put inside an
-    object whose last field is only reached if nothing else follows.
+    A field whose value does not have the field's type is null; as ``string``, every value has its JSON text.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"_end_of_text":1}'))
-    parsed = F.from_json(wrapped, f"value {kind}, _end_of_text int, _corrupt string", OPTIONS)
-    return F.when(parsed["_corrupt"].isNull() & (parsed["_end_of_text"] == 1), parsed["value"])
+    pair = F.from_json(_followed_by_end(text, f'{{"_end":"{END}"}}'), f"array<struct<{fields}, _end: string>>", OPTIONS)
+    return F.when((F.size(pair) == 2) & (F.get(pair, 1)["_end"] == END), F.get(pair, 0))
+
+
+def is_json(text: Column) -> Column:
+    """Whether all of ``text`` is one JSON value."""
+    pair = F.from_json(_followed_by_end(text, f'"{END}"'), "array<string>", OPTIONS)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, 1) == END), F.lit(False))

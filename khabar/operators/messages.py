@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from khabar.functions.ids import message_uuid
-from khabar.functions.json import whole_json
+from khabar.functions.json import is_json, json_object
 
 KEY = ["source", "partition", "offset"]
 
 # Fields read from a headline message; anything else in the object is ignored.
-HEADLINE = "struct<title: string, link: string>"
+HEADLINE = "title: string, link: string"
 
 
 def pinned(df: DataFrame, expr: Column, name: str) -> DataFrame:
@@ -52,7 +52,7 @@ def decode_messages(records: DataFrame, keep_value: bool = False) -> DataFrame:
     null as null).  Text that is not JSON, or JSON that is not an object, is
     marked corrupt with null fields.  Empty and null values are not corrupt.
     """
-    out = pinned(records, whole_json(value_text(F.col("value")), HEADLINE), "_h").withColumns({
+    out = pinned(records, json_object(value_text(F.col("value")), HEADLINE), "_h").withColumns({
         "title": F.col("_h.title"),
         "link": F.col("_h.link"),
         "corrupt": F.coalesce(F.col("_h").isNull() & (F.length("value") > 0), F.lit(False)),
@@ -103,14 +103,13 @@ def quarantine_reason(value: Column | None = None) -> Column:
     """
     value = F.col("value") if value is None else value
     text = value_text(value)
-    parsed = whole_json(text, HEADLINE)
+    parsed = json_object(text, HEADLINE)
     titled = is_titled(parsed.getField("title"))
-    is_json = whole_json(text, "string").isNotNull() | text.rlike(r"^\s*null\s*$")
     return (F.when(value.isNull(), "null_value")
             .when(F.length(value) == 0, "empty_value")
             .when(titled, F.lit(None))
             .when(~F.is_valid_utf8(value.cast("string")), "bad_encoding")
-            .when(~is_json, "malformed")
+            .when(~is_json(text), "malformed")
             .when(parsed.isNull(), "not_object")
             .otherwise("no_title"))
 

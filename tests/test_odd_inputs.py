@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from khabar.functions import html
 from khabar.operators import feeds, messages
@@ -11,6 +12,9 @@ from khabar.sinks.files import export_csv, read_csv
 
 VALUES = {
     '{"title":"a"} junk': (None, True, "malformed"), '{"title":"a"}{"title":"b"}': (None, True, "malformed"),
+    '{"title":"a"},"x":1': (None, True, "malformed"), '{"title":"a"},"_end_of_text":1} junk': (None, True, "malformed"),
+    '{"title":"a"}] junk': (None, True, "malformed"), '{"title":"a"},{"title":"b"}': (None, True, "malformed"),
+    '"{\\"title\\":1}"': (None, True, "not_object"), "null": (None, True, "not_object"), '{"title":"a"}, ': (None, True, "malformed"),
     "{'title':'a'}": (None, True, "malformed"), '{"title":NaN}': (None, True, "malformed"), '{"title":"a"}}': (None, True, "malformed"),
     '{"x":1,"x":2}': (None, False, "no_title"), "[1]": (None, True, "not_object"), '"s"': (None, True, "not_object"),
     ' {"title":"a"} ': ("a", False, None), "": (None, False, "empty_value"), "  ": (None, True, "malformed"),
@@ -55,15 +59,20 @@ def test_feeds_keep_points_beside_odd_elements(spark):
     assert sorted((r.doc_id, r.day or "", r.value) for r in feeds.flatten_documents(docs).collect()) == [(0, "", None), (0, "x", "1")]
     checked = {r.doc_id: (r.is_object, r.n_points, r.bad_values) for r in feeds.validate_documents(docs).collect()}
     assert checked == {0: (True, 2, 1), 1: (False, None, None), 2: (True, 0, 0), 3: (False, None, None)}
+    spelt = docs.limit(1).withColumn("body", F.lit('{"meta":"{\\"code\\":1}","data":"[{\\"day\\":\\"x\\"}]"}'))
+    assert feeds.flatten_documents(spelt).count() == 0
+    assert [(r.is_object, r.has_meta, r.n_points) for r in feeds.validate_documents(spelt).collect()] == [(True, False, 0)]
     assert [(r.name, r.docs) for r in feeds.instrument_dimension(docs).collect()] == [("New", 2)]
 
 
 def test_nested_documents_keep_what_is_readable(spark):
-    values = ['{"meta":5,"data":[{"day":"x"},7,null],"status":"ok"}', '{"meta":{"code":12},"data":{}}', '{"data":[]}', "[1]", "{"]
+    values = ['{"meta":5,"data":[{"day":"x"},7,null,"{\\"day\\":1}",[1]],"status":"ok"}', '{"meta":{"code":12},"data":{}}', '{"data":[]}', "[1]", "{",
+              '{"meta":"{\\"code\\":1}","data":"[{\\"day\\":\\"x\\"}]"}', '{"meta":5,"data":[7,}', '{"data":[{"day":"a","day":"b"},1]}']
     rows = feeds.nested_documents(spark.createDataFrame(list(enumerate(values)), "doc_id long, value string")).collect()
     assert {r.doc_id: (r.meta and r.meta.code, r.data and [x and x.day for x in r.data], r.status, r.corrupt) for r in rows} == {
-        0: (None, ["x", None, None], "ok", False), 1: ("12", None, None, False), 2: (None, [], None, False),
-        3: (None, None, None, True), 4: (None, None, None, True)}
+        0: (None, ["x", None, None, None, None], "ok", False), 1: ("12", None, None, False), 2: (None, [], None, False),
+        3: (None, None, None, True), 4: (None, None, None, True), 5: (None, None, None, False), 6: (None, None, None, True),
+        7: (None, ["b", None], None, False)}
 
 
 def test_csv_stream_gives_every_titled_record(spark, scratch):
