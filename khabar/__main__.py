@@ -12,9 +12,9 @@ import argparse
 import inspect
 import sys
 
-from khabar.plans import corpus_jobs, feed_jobs, message_jobs, model_jobs, page_jobs, stream_jobs
+from khabar.plans import corpus_jobs, feed_jobs, message_jobs, model_jobs, page_jobs, selection_jobs, stream_jobs
 
-MODULES = (corpus_jobs, feed_jobs, message_jobs, model_jobs, page_jobs, stream_jobs)
+MODULES = (corpus_jobs, feed_jobs, message_jobs, model_jobs, page_jobs, selection_jobs, stream_jobs)
 
 
 def jobs() -> dict:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -16,7 +17,8 @@ from khabar.operators import features as Fe
 from khabar.operators.ordering import top_k
 from khabar.plans.message_jobs import titled_headlines
 from khabar.session import checkpoint_root, ensure_timezone, work_dir
-from khabar.sources.tables import path_exists, read_table
+from khabar.sinks.notes import read_note, write_note
+from khabar.sources.tables import read_table
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,40 +103,53 @@ def _split(spark: SparkSession, data_dir: str):
     return split.where(F.col("side") == "train"), split.where(F.col("side") == "test")
 
 
-def model_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the latest model of a folder of tables is saved; it stays in use while the tables grow."""
+def model_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the models of a folder of tables are saved; it stays in use while the tables grow."""
     return f"{checkpoint_root(spark)}/khabar/models/topic-{hashlib.md5(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def fit_and_save(spark: SparkSession, data_dir: str, path: str | None = None):
-    """Fit on the training side and save (overwriting); returns (model, path)."""
-    train, _ = _split(spark, data_dir)
-    model = K.train(train, _stop_words(spark, data_dir))
-    path = path or model_path(spark, data_dir)
+def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> str:
+    """Save a model under a path of its own in ``folder``, which is returned."""
+    path = f"{folder}/{uuid.uuid4().hex[:12]}"
     K.save(model, path)
-    _mark_complete(spark, path)
-    return model, path
+    return path
+
+
+def put_in_service(spark: SparkSession, folder: str, path: str) -> None:
+    """Make the model saved at ``path`` the one that jobs load from ``folder``.
+
+    The change is one step: at any moment they find the old model or the new one, whole.
+    """
+    write_note(spark, f"{folder}/in_service.json", {"model": path})
 
 
-def _mark_complete(spark: SparkSession, path: str) -> None:
-    """Mark a saved model as fully written (all stages), after the save returned."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_COMPLETE")
-    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
+def fit_and_save(spark: SparkSession, data_dir: str):
+    """Fit on the training side, save and put into service; returns (model, path)."""
+    train, _ = _split(spark, data_dir)
+    model = K.train(train, _stop_words(spark, data_dir))
+    folder = model_folder(spark, data_dir)
+    path = save_model(spark, model, folder)
+    put_in_service(spark, folder, path)
+    return model, path
 
 
 def train_first_model(spark: SparkSession, data_dir: str) -> None:
-    """Run the training job if no model of these tables has been saved yet."""
-    if not path_exists(spark, f"{model_path(spark, data_dir)}/_COMPLETE"):
+    """Run the training job if no model of these tables is in service yet."""
+    if not read_note(spark, f"{model_folder(spark, data_dir)}/in_service.json"):
         fit_and_save(spark, data_dir)
 
 
 def saved_model(spark: SparkSession, data_dir: str, path: str | None = None):
-    """Load the model at ``path``, by default the latest of these tables; returns (model, path).  Never trains."""
-    path = path or model_path(spark, data_dir)
-    if not path_exists(spark, f"{path}/_COMPLETE"):
-        raise FileNotFoundError(f"no saved topic model at {path}; run the job train_topic_classifier first")
-    return K.load(path), path
+    """Load the model at ``path``, by default the one in service for these tables; returns (model, path).  Never trains."""
+    return (K.load(path), path) if path else model_in_service(spark, model_folder(spark, data_dir))
+
+
+def model_in_service(spark: SparkSession, folder: str):
+    """The model that was last put into service in ``folder``; returns (model, path)."""
+    note = read_note(spark, f"{folder}/in_service.json")
+    if not note:
+        raise FileNotFoundError(f"no topic model in service in {folder}; run the job train_topic_classifier first")
+    return K.load(note["model"]), note["model"]
 
 
 def fit_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

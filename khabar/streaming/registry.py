@@ -1,15 +1,15 @@
-"""A headline registry kept as one summary per micro-batch and merged when it is read.
-
-A micro-batch writes only its own summary, so a small one never rewrites
-the registry.
-"""
+"""The registry of headlines: one row per site and title, kept up to date from a stream."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-REGISTRY_KEY = ["source", "title"]
+REGISTRY_KEY = ("source", "title")
+
+#: How what is known of a headline from earlier batches and from a new one becomes one row.
+MERGED = {"first_ts": "min(first_ts)", "last_ts": "max(last_ts)", "sightings": "sum(sightings)",
+          "link": "max_by(link, last_key)", "last_key": "max(last_key)"}
 
 
 def summarize(records: DataFrame) -> DataFrame:
@@ -18,10 +18,3 @@ def summarize(records: DataFrame) -> DataFrame:
     return records.groupBy(*REGISTRY_KEY).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("sightings"),
         F.max_by("link", latest).alias("link"), F.max(latest).alias("last_key"))
-
-
-def merge(summaries: DataFrame) -> DataFrame:
-    """The registry: the summaries of all batches combined per headline."""
-    return summaries.groupBy(*REGISTRY_KEY).agg(
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("sightings").alias("sightings"),
-        F.max_by("link", "last_key").alias("link"))

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from khabar.operators import extract as X
 from khabar.operators import feeds as Fd
 from khabar.operators import messages as M
-from khabar.plans.stream_jobs import stream_channel_hourly_counts
+from khabar.plans.stream_jobs import (headline_registry_upsert, hourly_page_classification, publish_page_headlines,
+                                      stream_channel_hourly_counts)
 from khabar.sources.messages import read_stored_stream
 from khabar.sources.tables import SCHEMAS, read_table, stream_files
 from khabar.streaming import files as SF
 from khabar.streaming import headlines as SH
-from khabar.streaming.registry import merge, summarize
-from khabar.streaming.runner import read_partial_sums, read_partials, run_available, run_partial_sums
+from khabar.streaming.registry import summarize
+from khabar.streaming.runner import run_available
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -54,20 +55,13 @@ def test_curated_store_survives_restarts(spark, message_halves, tmp_path):
     assert_same_rows(spark_rows(spark.read.parquet(out), cols), spark_rows(expected, cols), "curated")
 
 
-def registry_after(spark, folder, root):
-    """The registry after one more run over what has arrived in ``folder``."""
-    titled = SH.titled_stream(read_stored_stream(spark, folder))
-    run_partial_sums(titled, summarize, f"{root}/batches", f"{root}/ck")
-    return merge(read_partials(spark, f"{root}/batches", summarize(titled).schema))
-
-
 def test_registry_merge_equals_one_pass(spark, tmp_path):
-    folder = str(tmp_path / "in")
+    folder, work = str(tmp_path / "headline_messages.parquet"), str(tmp_path / "work")
     os.makedirs(folder)
     messages = read_table(spark, SF001, "headline_messages")
     for i, cut in enumerate([(0, 300), (300, 900), (900, 10 ** 9)]):
         arrive(messages.where(f"offset >= {cut[0]} AND offset < {cut[1]}"), folder, f"p{i}")
-        got = registry_after(spark, folder, tmp_path)
+        got = headline_registry_upsert(spark, str(tmp_path), work)
     once = summarize(M.keep_titled(M.decode_messages(M.distinct_records(M.as_records(messages)))))
     cols = ["source", "title", "first_ts", "last_ts", "sightings", "link"]
     assert_same_rows(spark_rows(got, cols), spark_rows(once, cols), "registry")
@@ -88,22 +82,6 @@ def test_late_records_stream_equals_batch(spark, tmp_path):
     assert_same_rows(spark_rows(found, cols), spark_rows(batch, cols), "late")
 
 
-def test_hourly_counts_continue_after_restart(spark, tmp_path):
-    folder = str(tmp_path / "in")
-    os.makedirs(folder)
-    messages = read_table(spark, SF001, "headline_messages")
-    path, ck = str(tmp_path / "partials"), str(tmp_path / "ck")
-    keys, measures = ["source", "window_start"], ["records", "titled", "corrupt"]
-    arrive(messages.where("offset < 600"), folder, "a")
-    run_partial_sums(SH.channel_hours(read_stored_stream(spark, folder)), SH.count_channel_hours, path, ck)
-    arrive(messages, folder, "b")
-    run_partial_sums(SH.channel_hours(read_stored_stream(spark, folder)), SH.count_channel_hours, path, ck)
-    run_partial_sums(SH.channel_hours(read_stored_stream(spark, folder)), SH.count_channel_hours, path, ck)
-    batch = SH.hourly_channel_counts(messages)
-    got = read_partial_sums(spark, path, keys, measures, batch.schema)
-    assert_same_rows(spark_rows(got, keys + measures), spark_rows(batch, keys + measures), "hourly")
-
-
 def test_hourly_count_job_goes_on_where_it_stopped(spark, tmp_path):
     folder, work = tmp_path / "headline_messages.parquet", str(tmp_path / "work")
     os.makedirs(folder)
@@ -194,13 +172,24 @@ def test_watermark_closes_windows_but_curated_store_keeps_late_rows(spark, tmp_p
 
 
 def test_registry_ignores_records_delivered_again(spark, tmp_path):
-    folder = str(tmp_path / "in")
+    folder, work = str(tmp_path / "headline_messages.parquet"), str(tmp_path / "work")
     os.makedirs(folder)
     messages = read_table(spark, SF001, "headline_messages")
     arrive(messages, folder, "all")
-    before = spark_rows(registry_after(spark, folder, tmp_path))
+    before = spark_rows(headline_registry_upsert(spark, str(tmp_path), work))
     arrive(messages.where("offset < 400"), folder, "again")
-    assert spark_rows(registry_after(spark, folder, tmp_path)) == before
+    assert spark_rows(headline_registry_upsert(spark, str(tmp_path), work)) == before
+
+
+def test_stop_before_a_merged_batch_was_noted_as_done(spark, tmp_path):
+    folder, work = str(tmp_path / "headline_messages.parquet"), tmp_path / "work"
+    os.makedirs(folder)
+    messages = read_table(spark, SF001, "headline_messages").where("offset < 300")
+    arrive(messages.where("offset < 200"), folder, "a")
+    before = spark_rows(headline_registry_upsert(spark, str(tmp_path), str(work)))
+    for name in ("0", ".0.crc"):  # the next run hands over the same batch again
+        os.remove(work / "checkpoint" / "commits" / name)
+    assert spark_rows(headline_registry_upsert(spark, str(tmp_path), str(work))) == before
 
 
 def test_repeats_are_dropped_with_little_state(spark, tmp_path):
@@ -224,19 +213,6 @@ def test_repeats_are_dropped_with_little_state(spark, tmp_path):
     assert state == 3
 
 
-def test_uncommitted_batch_folders_are_invisible(spark, tmp_path):
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    path = str(tmp_path / "partials")
-    spark.createDataFrame([("wadi", 2), ("sahel", 1)], "source string, n long").write.parquet(f"{path}/batch=0")
-    # A half-written batch: data file present, no commit marker.
-    os.makedirs(f"{path}/batch=1")
-    pq.write_table(pa.table({"source": ["wadi"], "n": [100]}), f"{path}/batch=1/part-0.parquet")
-    got = {r.source: r.n for r in read_partial_sums(spark, path, ["source"], ["n"], "source string, n long").collect()}
-    assert got == {"wadi": 2, "sahel": 1}
-
-
 def test_continuous_classification_deployment(spark, tmp_path):
     from khabar.plans.model_jobs import saved_model, train_first_model
     from khabar.streaming.deploy import start_classification, start_curated_store
@@ -275,6 +251,53 @@ def test_page_ingest_goes_on_where_it_stopped(spark, tmp_path):
     assert_same_rows(spark_rows(both, once.columns), spark_rows(once, once.columns), "pages")
 
 
+def hourly_tables(spark, folder, pages):
+    """A folder of tables in which ``pages`` are all that has been stored so far."""
+    for name in ("page_rules", "news_sites"):
+        read_table(spark, SF001, name).write.parquet(f"{folder}/{name}.parquet")
+    pages.write.parquet(f"{folder}/web_pages.parquet")
+
+
+def test_hourly_run_publishes_and_classifies_each_page_once(spark, tmp_path):
+    from khabar.plans import model_jobs
+    from khabar.plans.page_jobs import ingest_site_headlines
+
+    data, work = str(tmp_path / "data"), tmp_path / "work"
+    pages = read_table(spark, SF001, "web_pages")
+    hourly_tables(spark, data, pages.where("page_id % 3 = 0"))
+    with pytest.raises(FileNotFoundError):
+        hourly_page_classification(spark, data, str(work))
+    model_jobs.train_first_model(spark, SF001)
+    saved = model_jobs.saved_model(spark, SF001)[1]
+    run = lambda: hourly_page_classification(spark, data, str(work), model=saved)
+    first = run().count()
+    assert first == run().count() > 0
+    pages.where("page_id % 3 = 1").write.mode("append").parquet(f"{data}/web_pages.parquet")
+    publish_page_headlines(spark, data, str(work))  # as if the run had stopped before it classified them
+    pages.where("page_id % 3 = 2").write.mode("append").parquet(f"{data}/web_pages.parquet")
+    run()
+    for step in ("publish", "classify"):  # as if it had stopped before it noted what it had written
+        last = max((work / "checkpoints" / step / "commits").glob("[0-9]*"), key=lambda x: int(x.name))
+        os.remove(last)
+        os.remove(last.parent / f".{last.name}.crc")
+    found = run()
+    columns = ["page_id", "pos", "channel", "title", "link"]
+    assert_same_rows(spark_rows(found, columns), spark_rows(ingest_site_headlines(spark, SF001), columns), "hourly")
+    assert found.select("uuid").distinct().count() == found.count()
+    assert spark.read.parquet(str(work / "channels")).count() == found.count()
+    alone = model_jobs.K.score(model_jobs.K.load(saved), found.select("title").distinct())
+    assert found.join(alone, "title").where("topic = predicted").count() == found.count()
+
+
+def test_hourly_run_before_any_page(spark, tmp_path):
+    from khabar.plans import model_jobs
+
+    hourly_tables(spark, str(tmp_path), read_table(spark, SF001, "web_pages").limit(0))
+    model_jobs.train_first_model(spark, SF001)
+    found = hourly_page_classification(spark, str(tmp_path), model=model_jobs.saved_model(spark, SF001)[1])
+    assert found.count() == 0
+
+
 def test_scoring_does_not_train(spark, tmp_path):
     import pytest
 
