@@ -184,10 +184,8 @@ def attach_predictions(headlines: DataFrame, predictions: DataFrame, on: str = "
 
     The prediction side is made unique per key first, so a title seen n times
     yields n rows, never n squared.  A breaking headline can carry a large
-    share of all records, so the prediction side is broadcast when a count
-    shows it small; otherwise adaptive execution splits the skewed partition.
+    share of all records; adaptive execution then splits its partition.
     """
-
     unique = predictions.dropDuplicates([on])
     return headlines.join(unique, on, "inner")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from khabar.functions.text import words
+from khabar.functions.text import normalize_arabic, words
 from khabar.operators.ordering import top_k
 
 
@@ -85,3 +85,31 @@ def headline_churn(records: DataFrame) -> DataFrame:
             .agg(F.sum("n").alias("records"), F.count(F.lit(1)).alias("titles"),
                  F.count_if("is_new").alias("new_titles"))
             .withColumn("repeat_titles", F.col("titles") - F.col("new_titles")))
+
+
+def emerging_words(records: DataFrame, stop_words: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
+    """day, rank, word, titles, share, before: the ``k`` words whose share of a day's headlines rose most.
+
+    ``before`` is the share in the preceding ``days`` calendar days taken
+    together; without a headline in them a day gives no rows.  Headlines are
+    the day's distinct normalized titles.  All words of a day have the same two
+    denominators, so rises are compared exactly by their numerators.
+    """
+    titles = (records.select(F.to_date("ts").alias("day"), normalize_arabic("title").alias("text"))
+              .where("text != ''").distinct())
+    counts = (titles.select("day", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
+              .groupBy("day", "word").agg(F.count(F.lit(1)).alias("titles")))
+    stops = stop_words.select(F.lower(normalize_arabic("word")).alias("stop")).distinct()
+    number = F.unix_date("day")
+    # One row a day, so a single task sees no more than the calendar.
+    preceding = Window.orderBy(number).rangeBetween(-days, -1)
+    totals = titles.groupBy("day").agg(F.count(F.lit(1)).alias("all")).withColumn("all_before", F.sum("all").over(preceding))
+    of_word = Window.partitionBy("word").orderBy(number).rangeBetween(-days, -1)
+    wide = lambda name: F.col(name).cast("decimal(19,0)")
+    rises = (counts.join(stops, F.lower("word") == F.col("stop"), "left_anti")
+             .withColumn("titles_before", F.coalesce(F.sum("titles").over(of_word), F.lit(0)))
+             .join(totals.where("all_before > 0"), "day")
+             .withColumn("rise", wide("titles") * wide("all_before") - wide("titles_before") * wide("all")).where("rise > 0"))
+    return top_k(rises, k, [F.desc("rise"), F.col("word")], "rank", group=["day"]).select(
+        "day", F.col("rank").cast("int"), "word", "titles", (F.col("titles") / F.col("all")).alias("share"),
+        (F.col("titles_before") / F.col("all_before")).alias("before"))

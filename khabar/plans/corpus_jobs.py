@@ -115,5 +115,15 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of distinct normalized training titles whose word sets have Jaccard >= 0.8."""
     from khabar.operators.similarity import similar_pairs
 
-    norm = C.normalize_titles(_corpus(spark, data_dir)).where(F.col("norm_title") != F.lit(C.PLACEHOLDER_TITLE))
-    return similar_pairs(norm)
+    return similar_pairs(_normalized(spark, data_dir))
+
+
+def _normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.normalize_titles(_corpus(spark, data_dir)).where(F.col("norm_title") != F.lit(C.PLACEHOLDER_TITLE))
+
+
+def story_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Story of every normalized title: all rewrites that lead to each other, directly or through others."""
+    from khabar.operators import stories
+
+    return stories.story_groups(_normalized(spark, data_dir))

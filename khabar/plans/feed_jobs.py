@@ -61,6 +61,11 @@ def feed_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return Fd.daily_change(_points(spark, data_dir))
 
 
+def feed_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per instrument: latest value, returns over 30 and 90 days, and deepest fall from a peak."""
+    return Fd.performance(_points(spark, data_dir))
+
+
 def feed_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per instrument: day span, days with a value, documents, and bad points."""
     return Fd.series_coverage(Fd.flatten_documents(_docs(spark, data_dir)))

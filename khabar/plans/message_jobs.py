@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from khabar.operators import approx as A
 from khabar.operators import messages as M
 from khabar.operators import reports as R
+from khabar.operators import stories as St
 from khabar.session import ensure_timezone, work_dir
 from khabar.sinks.broker import publish_to_files
 from khabar.sinks.files import export_csv, read_csv
@@ -137,3 +138,18 @@ def site_daily_headline_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and UTC day: titled records, distinct titles, new titles and republished ones."""
     return R.headline_churn(titled_headlines(spark, data_dir)).select(
         "source", "day", "records", "titles", "new_titles", "repeat_titles")
+
+
+def front_page_story_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each headline stayed on a site's home page, and whether it came back: one row per run of sightings."""
+    return St.story_runs(titled_headlines(spark, data_dir))
+
+
+def emerging_words_daily(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The words whose share of a day's headlines rose most against the week before."""
+    return R.emerging_words(titled_headlines(spark, data_dir), read_table(spark, data_dir, "stop_words"), k)
+
+
+def article_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each article's title, and when it applied."""
+    return St.title_history(titled_headlines(spark, data_dir), read_table(spark, data_dir, "news_sites"))
