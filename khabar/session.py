@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +35,21 @@ def build_session(app_name: str = "khabar", master: str | None = None, conf: dic
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    send_package(spark)
+    return spark
+
+
+def send_package(spark: SparkSession) -> None:
+    """Give executors this package, so that it need not be installed there."""
+    context, root = spark.sparkContext, Path(__file__).parent
+    if "khabar.zip" in context._python_includes:
+        return
+    archive = Path(tempfile.mkdtemp(prefix="khabar-")) / "khabar.zip"
+    with zipfile.ZipFile(archive, "w") as package:
+        for file in sorted(root.rglob("*.py")):
+            package.write(file, file.relative_to(root.parent))
+    context.addPyFile(str(archive))  # executors fetch it from the driver
 
 
 def checkpoint_root(spark: SparkSession) -> str:

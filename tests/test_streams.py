@@ -12,7 +12,8 @@ from khabar.operators import extract as X
 from khabar.operators import feeds as Fd
 from khabar.operators import messages as M
 from khabar.plans.stream_jobs import (headline_registry_upsert, hourly_page_classification, publish_page_headlines,
-                                      stream_channel_hourly_counts)
+                                      stream_channel_hourly_counts, stream_late_records)
+from khabar.sinks.notes import read_note
 from khabar.sources.messages import read_stored_stream
 from khabar.sources.tables import SCHEMAS, read_table, stream_files
 from khabar.streaming import files as SF
@@ -67,17 +68,15 @@ def test_registry_merge_equals_one_pass(spark, tmp_path):
     assert_same_rows(spark_rows(got, cols), spark_rows(once, cols), "registry")
 
 
-def test_late_records_stream_equals_batch(spark, tmp_path):
-    folder = str(tmp_path / "in")
+def test_late_records_have_their_own_table(spark, tmp_path):
+    folder, work = str(tmp_path / "headline_messages.parquet"), str(tmp_path / "work")
     os.makedirs(folder)
     messages = read_table(spark, SF001, "headline_messages")
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    arrive(messages.where("offset >= 500"), folder, "a")  # later offsets first
-    run_available(SH.record_times(read_stored_stream(spark, folder)), out, ck)
-    arrive(messages.where("offset < 500"), folder, "b")
-    run_available(SH.record_times(read_stored_stream(spark, folder)), out, ck)
+    for name, part in (("a", "offset >= 500"), ("b", "offset < 500")):  # later offsets first
+        arrive(messages.where(part), folder, name)
+        stream_late_records(spark, str(tmp_path), work)
     batch = M.late_records(M.distinct_records(M.as_records(messages)))
-    found = M.late_records(M.distinct_records(spark.read.parquet(out)))
+    found = spark.read.parquet(read_note(spark, f"{work}/late.json")["table"])
     cols = ["source", "partition", "offset", "ts", "lag_seconds"]
     assert_same_rows(spark_rows(found, cols), spark_rows(batch, cols), "late")
 
