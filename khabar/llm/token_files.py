@@ -21,6 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,17 +36,31 @@ TEXT_BYTES = 2 << 20
 
 #: A single space between two visible characters always begins a new piece of byte-level BPE.
 BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
-OTHER_SPACE = re.compile(r"[^\S \n]")
 
-SHARDS = "name string, first_key long, n_docs long, n_tokens long, id_bytes int"
+#: Texts with other white space than single spaces and line ends between visible characters.
+ODD_SPACE = (r"^[ \n]|[ \n]$|[ \n][ \n]|"
+             r"[\t\x0B\f\r\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 
+SHARDS = "name string, first_key long, first_row long, n_docs long, n_tokens long, id_bytes int"
 
-def pieces(text: str) -> list[str]:
-    """Cut a text where any byte-level BPE does; all but the first piece lack the space before them."""
-    if (text[:1].isspace() or text[-1:].isspace() or OTHER_SPACE.search(text)
-            or any(x in text for x in ("  ", "\n\n", " \n", "\n "))):
-        return BOUNDARY.split(text)
-    return text.replace("\n", " \n").split(" ")  # a single line end is a piece, too, and had no space before it
+#: Stands in the files for a document without a key, which comes before all others.
+NO_KEY = -(1 << 63)
+
+
+def pieces(texts: pa.Array) -> tuple[pa.ListArray, set[str]]:
+    """Cut texts where any byte-level BPE does; all but the first piece of each lack the space before them.
+
+    The set holds pieces that may have white space elsewhere than at their beginning.
+    """
+    plain = lambda some: pc.split_pattern(pc.replace_substring(some, "\n", " \n"), " ")  # a line end is in the piece behind it
+    odd = pc.match_substring_regex(texts, ODD_SPACE)
+    if not odd.true_count:
+        return plain(texts), set()
+    cut = [BOUNDARY.split(x) for x in texts.filter(odd).to_pylist()]
+    together = pa.concat_arrays([plain(texts.filter(pc.invert(odd))), pa.array(cut, pa.list_(texts.type))])
+    is_odd = odd.to_numpy(zero_copy_only=False)
+    place = np.where(is_odd, len(texts) - len(cut) + np.cumsum(is_odd), np.cumsum(~is_odd)) - 1
+    return together.take(pa.array(place)), set().union(*cut)
 
 
 class Encoder:
@@ -78,13 +93,13 @@ class Encoder:
         raw, bounds = ids.tobytes(), [*(starts * ids.itemsize).tolist(), len(ids) * ids.itemsize]
         return [raw[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self, new: list[str], odd: set[str]) -> None:
         """Look up pieces; a full stop or comma behind a letter is a token of its own."""
-        marked = {x for x in new if x[-1:] in self.marks and x[-2:-1].isalpha()}
+        marked = [x for x in new if x.endswith((".", ",")) and x[-2:-1].isalpha()]
         groups: dict[str, list[str]] = {" ": [], "\n": [], "": []}
-        for x in ({x[:-1] for x in marked} | new - marked) - self.known.keys():
+        for x in {x[:-1] for x in marked}.union(new).difference(marked, self.known):
             lead = "\n" if x[:1] == "\n" else " "
-            groups[lead if x.split() == [x[lead == "\n":]] else ""].append(x)
+            groups[lead if x not in odd or x.split() == [x[lead == "\n":]] else ""].append(x)
         for lead in " \n":
             for at in range(0, len(groups[lead]), 1000):
                 some = groups[lead][at:at + 1000]
@@ -92,16 +107,30 @@ class Encoder:
         self.known.update(zip(groups[""], self._ids([x if x[:1] == "\n" else " " + x for x in groups[""]]), strict=True))
         self.known.update({x: self.known[x[:-1]] + self.marks[x[-1]] for x in marked})
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as bytes."""
-        cut = [pieces(x) for x in texts]
-        firsts = self._ids([x.pop(0) for x in cut])
-        used = set().union(*cut)
+    def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one behind the other, each with ``end_id``, and how many each has."""
+        cut, odd = pieces(texts)
+        bounds = cut.offsets.to_numpy() - cut.offsets[0].as_py()
+        coded = cut.flatten().dictionary_encode()
+        firsts = self._ids(coded.take(pa.array(bounds[:-1])).to_pylist())
+        used = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         if len(self.known) > PIECES_KEPT:
-            self.known = {x: self.known[x] for x in used & self.known.keys()}
-        self._learn(used - self.known.keys())
-        look_up = self.known.__getitem__
-        return [first + b"".join(map(look_up, rest)) for first, rest in zip(firsts, cut, strict=True)]
+            self.known = {x: self.known[x] for x in used if x in self.known}
+        self._learn([x for x in used if x not in self.known], odd | {""})
+        found = [*map(self.known.__getitem__, used), *firsts, np.array([end_id], self.kind).tobytes()]
+        # A text is its first piece, the others and the end, each a number in ``found``.
+        ends = bounds[1:] + np.arange(len(texts))
+        which = np.full(bounds[-1] + len(texts), len(found) - 1)
+        others = np.ones(len(which), bool)
+        others[ends] = False
+        which[others] = coded.indices.to_numpy()
+        which[bounds[:-1] + np.arange(len(texts))] = len(used) + np.arange(len(texts))
+        ids = np.frombuffer(b"".join(found), self.kind)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // ids.itemsize
+        starts = np.cumsum(sizes) - sizes
+        n = sizes[which]
+        upto = np.cumsum(n)
+        return ids[np.repeat(starts[which] - upto + n, n) + np.arange(upto[-1])], np.diff(upto[ends], prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -116,7 +145,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, ke
 
     ``folder`` is one that all executors share.  Null texts count as empty
     and give the end id alone; an empty table gives an empty manifest.
-    Other columns are ignored.  A task that runs twice writes its files under
+    Documents without a key come first, and rows with one key are documents of
+    their own, in any order.  Other columns are ignored.  A task that runs twice writes its files under
     a new name, and the manifest names those of the run that counted.
     Returns the manifest.
     """
@@ -133,30 +163,31 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, ke
         head = next(batches, None)
         if head is None:
             return
-        encode, end = shared_encoder(sent.value, id_bytes), np.array([end_id], f"<u{id_bytes}").tobytes()
+        encode = shared_encoder(sent.value, id_bytes)
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         name, offset, n_docs = uuid.uuid4().hex, 0, 0
         open_file = lambda kind: store.open_output_stream(f"{root}/{name}.{kind}")
         with open_file("ids") as ids, open_file("idx") as index, open_file("keys") as keys:
             for part in (x for first in ([head], batches) for x in first):
-                coded = encode(part.column("text").fill_null("").to_pylist())
-                lengths = np.array([len(x) // id_bytes + 1 for x in coded], np.int64)
+                coded, lengths = encode(part.column("text").fill_null(""), end_id)
                 index.write((offset + np.cumsum(lengths) - lengths).astype("<i8").tobytes())
                 keys.write(part.column("key").to_numpy().astype("<i8").tobytes())
-                ids.write(end.join(coded) + end)
-                offset, n_docs = offset + int(lengths.sum()), n_docs + len(coded)
+                ids.write(coded.tobytes())
+                offset, n_docs = offset + int(lengths.sum()), n_docs + len(lengths)
             index.write(np.array([offset], "<i8").tobytes())
-        first_key = head.column("key")[0].as_py()
-        yield pa.RecordBatch.from_pylist([{"name": name, "first_key": first_key, "n_docs": n_docs,
+        first_key, first_row = (head.column(x)[0].as_py() for x in ("key", "row"))
+        yield pa.RecordBatch.from_pylist([{"name": name, "first_key": first_key, "first_row": first_row, "n_docs": n_docs,
                                            "n_tokens": offset, "id_bytes": id_bytes}],
-                                         pa.schema([("name", pa.string()), ("first_key", pa.int64()), ("n_docs", pa.int64()),
-                                                    ("n_tokens", pa.int64()), ("id_bytes", pa.int32())]))
+                                         pa.schema([("name", pa.string()), ("first_key", pa.int64()), ("first_row", pa.int64()),
+                                                    ("n_docs", pa.int64()), ("n_tokens", pa.int64()), ("id_bytes", pa.int32())]))
 
-    (documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-     .repartitionByRange("key").sortWithinPartitions("key")
+    # The number of the row lets several shards share the rows of one key.
+    (documents.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("key"), F.monotonically_increasing_id().alias("row"),
+                      F.col(text).alias("text"))
+     .repartitionByRange("key", "row").sortWithinPartitions("key", "row")
      .mapInArrow(write, SHARDS).write.parquet(f"{folder}/shards"))
-    before = Window.orderBy("first_key").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("first_key", "first_row").rowsBetween(Window.unboundedPreceding, -1)
     (spark.read.schema(SHARDS).parquet(f"{folder}/shards")
      .withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
      .write.parquet(f"{folder}/manifest"))
@@ -188,7 +219,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 cut = offsets[at:at + 10_001]
                 sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(cut[:-1], cut[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[at:at + 10_000]), pa.array(cut[:-1] + shard["base"]), pa.array(np.diff(cut)),
+                    [pa.array(keys[at:at + 10_000], mask=keys[at:at + 10_000] == NO_KEY), pa.array(cut[:-1] + shard["base"]), pa.array(np.diff(cut)),
                      pa.array(sums, pa.int64())], schema=schema)
 
     manifest = read_manifest(spark, folder)

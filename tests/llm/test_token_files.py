@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
 from khabar.llm.token_files import Encoder, read_manifest, read_token_files, write_token_files
 from tests.conftest import data_dir
@@ -24,8 +25,10 @@ def own_ids(texts):
 
 def test_pieces_give_the_ids_of_whole_texts(spark):
     texts = ODD[1:] + [r.text for r in spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").collect()]
-    coded = Encoder(open(TOKENIZER, encoding="utf-8").read(), 2)(texts)
-    assert [np.frombuffer(x, "<u2").tolist() for x in coded] == own_ids(texts)
+    encode = Encoder(open(TOKENIZER, encoding="utf-8").read(), 2)
+    for some in (texts, texts[-50:], texts[:3]):
+        coded, lengths = encode(pa.array(some), 0)
+        assert [x.tolist() for x in np.split(coded, np.cumsum(lengths)[:-1])] == [[*x, 0] for x in own_ids(some)]
 
 
 def test_round_trip(spark, scratch):
@@ -43,3 +46,11 @@ def test_empty_table(spark, scratch):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), scratch + "/t", TOKENIZER)
     assert read_manifest(spark, scratch + "/t").count() == 0
     assert read_token_files(spark, scratch + "/t").count() == 0
+
+
+def test_rows_without_key_and_repeated_keys(spark, scratch):
+    rows = [(None, "a b")] * 40 + [(5, "c")] * 40 + [(7, "d"), (-3, None)]
+    write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(6), scratch + "/t", TOKENIZER)
+    found = sorted(read_token_files(spark, scratch + "/t").collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == [None] * 40 + [-3] + [5] * 40 + [7]
+    assert [r.start for r in found[1:]] == [r.start + r.n_tokens for r in found[:-1]]
