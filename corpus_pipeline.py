@@ -7,6 +7,8 @@ gets what the step before it kept, written as Parquet and read again.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,12 +58,22 @@ def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return read_token_files(spark, files)
 
 
+def in_small_batches(stage: Callable) -> Callable:
+    """The stage with fewer texts sent to Python at once, as an executor holds each batch several times over."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return stage(spark, docs, folder)
+
+    return run_stage
+
+
 STAGES = [
-    ("drop toxic documents", drop_toxic),
-    ("drop near duplicates", drop_near_duplicates),
-    ("drop contaminated documents", drop_contaminated),
-    ("mix sources", mix),
-    ("write token files", tokenize),
+    ("drop toxic documents", in_small_batches(drop_toxic)),
+    ("drop near duplicates", in_small_batches(drop_near_duplicates)),
+    ("drop contaminated documents", in_small_batches(drop_contaminated)),
+    ("mix sources", in_small_batches(mix)),
+    ("write token files", in_small_batches(tokenize)),
 ]
 
 
