@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Headers that describe the stored body and stay as they were when a not-modified answer updates the rest.
-KEPT_HEADERS = ["content-encoding", "content-length", "content-range", "content-type", "transfer-encoding"]
+KEPT_HEADERS = ["content-encoding", "content-length", "content-range", "content-type"]
+
+#: Headers of one connection or one proxy, which say nothing about the stored response (RFC 9110, 7.6.1, and RFC 9111, 3.1).
+CONNECTION_HEADERS = ["connection", "keep-alive", "proxy-authenticate", "proxy-authentication-info", "proxy-authorization",
+                      "proxy-connection", "te", "trailer", "transfer-encoding", "upgrade"]
 
 #: Query parameters that name where a visitor came from, not what the page shows.
 TRACKING = r"^(utm_[^=]*|fbclid|gclid|ref)(=|$)"
@@ -47,13 +51,15 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     (canonical address), response_id, outcome and headers:
 
     * ``resolved``: the response's headers, updated by the revisit's but for
-      those that describe the body;
+      those that describe the body or belong to its connection, also by being
+      named in its ``Connection`` header;
     * ``changed``: both have an ETag, or else a Last-Modified, and they
       differ, so the response is not what the server confirmed;
     * ``missing``: there is no earlier response; response_id is null.
 
     Unless resolved, headers are the revisit's own.  Captures without address
-    or time are never matched.  An empty table gives no rows.
+    or time are never matched.  Rows with one record_id are one record.  An
+    empty table gives no rows.
 
     Captures of a page are ordered within an hour; what an hour starts from is
     carried over from the hours before, so a page that is fetched all the time
@@ -72,13 +78,15 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     within = Window.partitionBy("page", "hour").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     slim = dated.select("record_id", "record_type", "captured_at", "page", "hour", "response")
     found = (slim.withColumn("latest", F.max("response").over(within)).where("record_type = 'revisit'")
-             .join(carried, ["page", "hour"]).select("record_id", F.coalesce("latest", "carried")["record_id"].alias("response_id")))
-    stored = rows.where("record_type = 'response'").select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored"))
-    revisits = rows.where("record_type = 'revisit'").select("record_id", "page", "headers")
+             .join(carried, ["page", "hour"]).select("record_id", F.coalesce("latest", "carried")["record_id"].alias("response_id"))
+             .dropDuplicates(["record_id"]))
+    stored = rows.where("record_type = 'response'").select(F.col("record_id").alias("response_id"), F.col("headers").alias("stored")).dropDuplicates(["response_id"])
+    revisits = rows.where("record_type = 'revisit'").select("record_id", "page", "headers").dropDuplicates(["record_id"])
     differs = lambda name: F.col("headers")[name] != F.col("stored")[name]
     tag = lambda name: F.regexp_replace(F.col(name)["etag"], "^W/", "")
     changed = F.coalesce(tag("headers") != tag("stored"), differs("last-modified"), F.lit(False))
-    updates = F.map_filter("headers", lambda name, _: ~name.isin(KEPT_HEADERS))
+    named = F.split(F.lower(F.coalesce(F.col("headers")["connection"], F.lit(""))), r"[ \t]*,[ \t]*")
+    updates = F.map_filter("headers", lambda name, _: ~name.isin(KEPT_HEADERS + CONNECTION_HEADERS) & ~F.array_contains(named, name))
     merged = F.map_concat(F.map_filter("stored", lambda name, _: ~F.map_contains_key(updates, name)), updates)
     return (revisits.join(found, "record_id", "left").join(stored, "response_id", "left")
             .withColumn("outcome", F.when(F.col("response_id").isNull(), "missing").when(changed, "changed").otherwise("resolved"))
