@@ -28,7 +28,9 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
     ``least_documents`` documents stays in the one with the largest key and
     goes from all others; lines are compared without white space at their
     ends and without regard to A-Z's case.  The other lines stay in order.  A null or empty text
-    is one empty line.  Keys identify documents; other columns are ignored.
+    is one empty line.  Rows with one key are one document to the count, and
+    each gets a row; those without a key keep all their lines and count for
+    nothing.  Other columns are ignored.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     line_schema = pa.schema([("key", pa.int64()), ("line", pa.binary())])
@@ -43,7 +45,7 @@ def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.binary())], schema=line_schema)
 
     held = rows.mapInArrow(lines, "key long, line binary")
-    repeated = (held.groupBy("line").agg(F.count("*").alias("n"), F.max("key").alias("keeper"))
+    repeated = (held.groupBy("line").agg(F.count_distinct("key").alias("n"), F.max("key").alias("keeper"))
                 .where(F.col("n") >= least_documents).select("line", "keeper"))
     dropped = (held.join(repeated, "line").where("key != keeper")
                .groupBy("key").agg(F.collect_list("line").alias("dropped")))

@@ -38,3 +38,13 @@ def test_matches_plain_search(spark):
     found = drop_repeated_lines(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n_lines int"))
     assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == expected(rows)
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_rows_are_one_document(spark):
+    line = "x" * 40
+    rows = [(1, line)] * 4 + [(2, line)] + [(None, line)] * 9
+    found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.count() == 14 and found.where("n_dropped > 0").count() == 0
+    more = rows + [(i, line) for i in (3, 4, 5)]
+    found = drop_repeated_lines(spark.createDataFrame(more, "doc_id long, text string")).where("n_dropped > 0").collect()
+    assert sorted(r.doc_id for r in found) == [1, 1, 1, 1, 2, 3, 4]
