@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from khabar.llm.tables import annotated, narrowed, written
 from khabar.llm.words import mix, slices, text_bytes
+from khabar.operators.ordering import global_row_number
 
 LENGTH = 100
 GRAM = 32
@@ -262,10 +263,23 @@ def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str =
     Texts are taken as UTF-8.  What is a repeat depends on the whole texts,
     not on what is left of them.  A cut may fall within a character, so kept
     is binary.  Null texts count as empty, and texts under 100 bytes stay
-    whole.  Keys are integers and identify a document; other columns are
-    ignored; an empty table gives no rows.
+    whole.  Keys are integers.  Rows with one key are documents of their own,
+    one before the other, so one copy of a repeated row keeps its text.  Those
+    without a key stand among the others as a hash of their text places them.
+    Other columns are ignored; an empty table gives no rows.
     """
     rows = documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    if rows.groupBy("key").count().where("count > 1 OR key IS NULL").isEmpty():
+        return cut_repeats(rows).withColumnRenamed("key", key)
+    text_hash = F.xxhash64("text")
+    placed = rows.withColumns({"place": F.coalesce("key", text_hash), "text_hash": text_hash})
+    numbered = written(global_row_number(placed, ["place", "text_hash"], "number"), "numbered-documents")
+    found = cut_repeats(numbered.select(F.col("number").alias("key"), "text")).withColumnRenamed("key", "number")
+    return found.join(numbered.select("number", F.col("key").alias(key)), "number").select(key, *found.columns[1:])
+
+
+def cut_repeats(rows: DataFrame) -> DataFrame:
+    """key, n_bytes, kept, n_removed and n_spans of rows of key and text with a different key each."""
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = size // GROUP_BYTES + 1
     found = written(repeated_runs(rows, groups), "repeated-runs")
@@ -294,5 +308,4 @@ def remove_repeated_bytes(documents: DataFrame, key: str = "doc_id", text: str =
                 zip(*out, strict=True), schema.types[1:], strict=True))], schema=schema)
 
     return (annotated(rows, written(repeats, "repeats"), "key").select("key", "text", "runs")
-            .mapInArrow(cut, "key long, n_bytes long, kept binary, n_removed long, n_spans long")
-            .withColumnRenamed("key", key))
+            .mapInArrow(cut, "key long, n_bytes long, kept binary, n_removed long, n_spans long"))

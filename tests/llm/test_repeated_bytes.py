@@ -61,3 +61,12 @@ def test_passage_in_many_surroundings_is_spread_over_groups(spark):
         assert len(sizes) == 50 and max(sizes) < 1.5 * sum(sizes) / 50
     found = {r.key: (r.n_bytes, bytes(r.kept), r.n_removed, r.n_spans) for r in remove_repeated_bytes(documents, "key").collect()}
     assert found == expected(rows)
+
+
+def test_repeated_rows_keep_one_copy(spark):
+    long = "".join(chr(97 + i * i % 26) for i in range(90)) + "0123456789" * 3
+    rows = [(4, long), (4, long), (4, "other"), (None, long + "!"), (None, None), (9, long)]
+    found = remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert sorted(r.n_removed for r in found)[:3] == [0, 0, 0] and sum(long.encode() in bytes(r.kept) for r in found) == 1
+    assert all(r.n_bytes == len(r.kept) + r.n_removed for r in found)
