@@ -1,0 +1,22 @@
+"""Many small rows sent as a few lists, which take far less room in a shuffle."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+
+def dealt(columns: dict[str, np.ndarray], by: np.ndarray, groups: int, schema: pa.Schema) -> pa.RecordBatch:
+    """One row for each group that gets anything, with its share of each column as a list."""
+    group = (by % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    used, begins = np.unique(group[order], return_index=True)
+    bounds = pa.array(np.append(begins, len(order)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(bounds, pa.array(np.ascontiguousarray(x[order]).astype(schema.field(n).type.value_type.to_pandas_dtype())))
+             for n, x in columns.items()]
+    return pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), *lists], schema=schema)
+
+
+def flat(table: pa.Table, name: str) -> np.ndarray:
+    """All values of a column of lists."""
+    return np.concatenate([x.flatten().to_numpy() for x in table.column(name).chunks] or [np.zeros(0, np.int64)])

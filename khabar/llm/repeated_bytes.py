@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from khabar.llm.packed import dealt, flat
 from khabar.llm.tables import annotated, narrowed, written
 from khabar.llm.words import mix, slices, text_bytes
 from khabar.operators.ordering import global_row_number
@@ -142,17 +143,6 @@ def _joined(found: dict[str, np.ndarray], again: np.ndarray) -> tuple[dict[str,
     return joined, again[heads]
 
 
-def _dealt(columns: dict[str, np.ndarray], by: np.ndarray, groups: int, schema: pa.Schema) -> pa.RecordBatch:
-    """One row for each group that gets anything, with its share of each column as a list."""
-    group = (by % np.uint64(groups)).astype(np.int64)
-    order = np.argsort(group, kind="stable")
-    used, begins = np.unique(group[order], return_index=True)
-    bounds = pa.array(np.append(begins, len(order)).astype(np.int32))
-    lists = [pa.ListArray.from_arrays(bounds, pa.array(np.ascontiguousarray(x[order]).astype(schema.field(n).type.value_type.to_pandas_dtype())))
-             for n, x in columns.items()]
-    return pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), *lists], schema=schema)
-
-
 def _anywhere(found: dict[str, np.ndarray]) -> np.ndarray:
     """Values that spread rows over all groups, also if they stand at the same place of many texts."""
     return mix(found["key"].astype(np.int64).view(np.uint64) ^ mix(found["at"].astype(np.int64).view(np.uint64)))
@@ -167,10 +157,6 @@ def _nth_of(same: np.ndarray) -> np.ndarray:
     return nth
 
 
-def _flat(table: pa.Table, name: str) -> np.ndarray:
-    return np.concatenate([x.flatten().to_numpy() for x in table.column(name).chunks] or [np.zeros(0, np.int64)])
-
-
 #: What is known of a run before its group is looked at.
 NEW, REPEAT, UNCLEAR = 0, 1, 2
 
@@ -196,7 +182,7 @@ def dealt_runs(rows: DataFrame, groups: int) -> DataFrame:
             known = np.where(again, REPEAT, NEW)
             new = np.flatnonzero(~again)
             known[new[_nth_of(found["anchor"][new]) >= FEW]] = UNCLEAR
-            yield _dealt(_signed(found) | {"known": known}, np.where(known == NEW, found["anchor"], _anywhere(found)), groups, RUNS)
+            yield dealt(_signed(found) | {"known": known}, np.where(known == NEW, found["anchor"], _anywhere(found)), groups, RUNS)
 
     return rows.mapInArrow(send, RUNS_SQL)
 
@@ -204,7 +190,7 @@ def dealt_runs(rows: DataFrame, groups: int) -> DataFrame:
 def repeated_runs(rows: DataFrame, groups: int) -> DataFrame:
     """key, at, n, unclear: windows that are repeats, or unclear ones that need to be compared one by one."""
     def compare(table: pa.Table) -> pa.Table:
-        anchor, same, key, at, n, known = (_flat(table, x) for x in RUNS.names[1:])
+        anchor, same, key, at, n, known = (flat(table, x) for x in RUNS.names[1:])
         new = np.flatnonzero(known == NEW)
         first = first_of(same[new], key[new], at[new])
         repeats = np.append(np.flatnonzero(known == REPEAT), new[~first])
@@ -239,7 +225,7 @@ def dealt_windows(rows: DataFrame, unclear: DataFrame, groups: int) -> DataFrame
                 found = {"bytes": windows_of(raw, offsets[row] + at, n), "key": np.repeat(keys[row], n),
                          "at": np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum()), "n": np.ones(n.sum(), np.int64)}
                 found, again = _joined(found, ~first_of(found["bytes"], found["key"], found["at"]))
-                yield _dealt(_signed(found) | {"known": np.where(again, REPEAT, NEW)},
+                yield dealt(_signed(found) | {"known": np.where(again, REPEAT, NEW)},
                              np.where(again, _anywhere(found), found["bytes"]), groups, WINDOWS)
 
     runs_of = unclear.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("at", "n"))).alias("runs"))
@@ -249,7 +235,7 @@ def dealt_windows(rows: DataFrame, unclear: DataFrame, groups: int) -> DataFrame
 def repeated_windows(rows: DataFrame, unclear: DataFrame, groups: int) -> DataFrame:
     """key, at, n: those windows of the unclear runs that are repeats."""
     def compare(table: pa.Table) -> pa.Table:
-        same, key, at, n, known = (_flat(table, x) for x in WINDOWS.names[1:])
+        same, key, at, n, known = (flat(table, x) for x in WINDOWS.names[1:])
         new = np.flatnonzero(known == NEW)
         again = np.append(np.flatnonzero(known == REPEAT), new[~first_of(same[new], key[new], at[new])])
         return pa.table([key[again], at[again], n[again].astype(np.int32)], schema=pa.schema(list(FOUND)[:3]))

@@ -16,24 +16,26 @@ compares its two log-likelihoods per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from khabar.llm.packed import dealt, flat
 from khabar.llm.tables import narrowed, written
 from khabar.llm.words import letters_and_digits, mix, slices, word_hashes
 
-#: Places of the table that scoring tasks get, whatever the vocabulary: 4 MB.
-PLACES = 1 << 20
-
-#: The same for pairs of words, with a part of their hash to tell them from others: 16 MB.
-PAIR_PLACES = 1 << 21
-
 #: The discount in standard deviations of a count that does not depend on the class.
 DISCOUNT = 4.0
 
+#: Bytes of text for each of the groups that pairs are dealt into.
+GROUP_BYTES = 8 << 20
+
+#: Half of the word before is enough to tell the words before one word apart, and a fourth less to send.
+HALF = np.uint64((1 << 32) - 1)
+
 
 def words_before(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The word before each word of the same text, 0 for the first."""
@@ -42,39 +44,63 @@ def words_before(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return before
 
 
-def contexts(labelled: DataFrame) -> DataFrame:
-    """Counts of words and pairs in documents of each class.
+def pair_hashes(words: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """One hash for each word and half of the hash of the word before it."""
+    return words ^ mix(before & HALF)
 
-    Rows without ``before``: in toxic and ordinary the number of different
-    words before ``word``, in toxic_pairs and ordinary_pairs the sum of the
-    counts of its pairs.  Rows with ``before``: the number of documents that
-    hold the pair, for pairs that may be frequent enough to matter.
-    """
-    schema = pa.schema([("word", pa.int64()), ("before", pa.int64()), ("toxic", pa.int64()), ("ordinary", pa.int64())])
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+#: Pairs as they are sent, with the toxic and ordinary documents of a piece of text that hold each.
+PAIRS = pa.schema([("group", pa.int64()), ("word", pa.list_(pa.int64())), ("before", pa.list_(pa.int32())),
+                   ("toxic", pa.list_(pa.int32())), ("ordinary", pa.list_(pa.int32()))])
+PAIRS_SQL = "group long, word array<long>, before array<int>, toxic array<int>, ordinary array<int>"
+
+COUNTS = pa.schema([(x, pa.int64()) for x in ("word", "before", "toxic", "ordinary", "toxic_pairs", "ordinary_pairs")])
+
+
+def dealt_pairs(labelled: DataFrame, groups: int) -> DataFrame:
+    """All pairs of text and toxic, each in the group of its hash; a piece of text sends a pair once."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_word = letters_and_digits()
-        for part in (x for batch in batches for x in slices(batch, "text", 8 << 20)):
+        for part in (x for batch in batches for x in slices(batch, "text")):
             words, bounds = word_hashes(part.column("text"), is_word)
             before = words_before(words, bounds)
             document = np.repeat(np.arange(len(part), dtype=np.uint64), np.diff(bounds))
-            pair = words ^ (before << np.uint64(1))
+            pair = pair_hashes(words, before)
             _, once = np.unique(pair ^ mix(document + np.uint64(1)), return_index=True)
-            _, first, which = np.unique(pair[once], return_index=True, return_inverse=True)
+            found, first, which = np.unique(pair[once], return_index=True, return_inverse=True)
             n = np.bincount(which, minlength=len(first))
             toxic = np.bincount(which, part.column("toxic").to_numpy()[document[once].astype(np.int64)], len(first)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(words[once][first].view(np.int64)), pa.array(before[once][first].view(np.int64)),
-                                              pa.array(toxic), pa.array(n - toxic)], schema=schema)
+            yield dealt({"word": words[once][first].view(np.int64), "before": (before[once][first] & HALF).astype(np.uint32).view(np.int32),
+                         "toxic": toxic, "ordinary": n - toxic}, found, groups, PAIRS)
 
-    counted = (labelled.select("text", "toxic").mapInArrow(pairs, "word long, before long, toxic long, ordinary long")
-               .groupBy("word", "before").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")))
-    words = (counted.groupBy("word").agg(F.count_if(F.col("toxic") > 0).alias("t"), F.count_if(F.col("ordinary") > 0).alias("o"),
-                                         F.sum("toxic").alias("toxic_pairs"), F.sum("ordinary").alias("ordinary_pairs"))
-             .select("word", F.lit(None).cast("long").alias("before"), F.col("t").alias("toxic"), F.col("o").alias("ordinary"),
-                     "toxic_pairs", "ordinary_pairs"))
-    # A count never differs from what is expected by more than itself, and the discount is DISCOUNT at least.
-    frequent = counted.where(F.col("toxic") + F.col("ordinary") > DISCOUNT)
-    return words.unionByName(frequent, allowMissingColumns=True)
+    return labelled.select("text", "toxic").mapInArrow(send, PAIRS_SQL)
+
+
+def contexts(labelled: DataFrame, groups: int) -> DataFrame:
+    """Counts of words and pairs in documents of each class; pairs are counted in so many ``groups``.
+
+    Rows without ``before``: in toxic and ordinary the number of different
+    words before ``word``, in toxic_pairs and ordinary_pairs the sum of the
+    counts of its pairs.  Rows with ``before``: the number of documents that
+    hold the pair, for pairs that may be frequent enough to matter.
+    """
+    def count(table: pa.Table) -> pa.Table:
+        word, before = flat(table, "word"), flat(table, "before").astype(np.int32).view(np.uint32).astype(np.int64)
+        _, first, which = np.unique(pair_hashes(word.view(np.uint64), before.view(np.uint64)), return_index=True, return_inverse=True)
+        total = lambda values, at, n: np.bincount(at, values, n).astype(np.int64)
+        toxic, ordinary = (total(flat(table, x), which, len(first)) for x in ("toxic", "ordinary"))
+        words, of = np.unique(word[first], return_inverse=True)
+        by_word = [total(x, of, len(words)) for x in (toxic > 0, ordinary > 0, toxic, ordinary)]
+        # A count never differs from what is expected by more than itself, and the discount is DISCOUNT at least.
+        frequent = toxic + ordinary > DISCOUNT
+        at = first[frequent]
+        none = lambda n: pa.nulls(n, pa.int64())
+        return pa.concat_tables([
+            pa.table([pa.array(words), none(len(words)), *map(pa.array, by_word)], schema=COUNTS),
+            pa.table([pa.array(x) for x in (word[at], before[at], toxic[frequent], ordinary[frequent])] + [none(len(at))] * 2, schema=COUNTS)])
+
+    counted = dealt_pairs(labelled, groups).groupBy("group").applyInArrow(count, ", ".join(f"{x} long" for x in COUNTS.names))
+    return counted.groupBy("word", "before").agg(*[F.sum(x).alias(x) for x in COUNTS.names[2:]])
 
 
 def word_ratios(counts: DataFrame) -> DataFrame:
@@ -93,14 +119,15 @@ def word_ratios(counts: DataFrame) -> DataFrame:
 
 
 def pair_ratios(counts: DataFrame, words: DataFrame) -> DataFrame:
-    """place, tag, ratio: by how much log P(word | before, toxic) - log P(word | before, ordinary) differs from the word's own ratio.
+    """word, before, ratio: by how much log P(word | before, toxic) - log P(word | before, ordinary) differs from the word's own ratio.
 
     ``words`` holds the ratios of single words.  Only pairs whose discounted counts differ from what their words let expect are returned.
     """
     totals = counts.agg(F.sum("toxic_pairs").alias("t"), F.sum("ordinary_pairs").alias("o")).first()
     if not totals.t or not totals.o:
-        return counts.select(F.lit(0).cast("long").alias("place"), F.lit(0).cast("long").alias("tag"), F.lit(0.0).alias("ratio")).limit(0)
-    own, other = words.withColumnRenamed("ratio", "own"), words.select(F.col("word").alias("before"), F.col("ratio").alias("other"))
+        return counts.select("word", "before", F.lit(0.0).alias("ratio")).limit(0)
+    own = words.withColumnRenamed("ratio", "own")
+    other = words.groupBy(F.col("word").bitwiseAND(F.lit(int(HALF))).alias("before")).agg(F.sum("ratio").alias("other"))
     pairs = counts.where("before is not null").join(own, "word", "left").join(other, "before", "left")
     by_words = F.coalesce("own", F.lit(0.0)) + F.coalesce("other", F.lit(0.0))
     n = F.col("toxic") + F.col("ordinary")
@@ -109,26 +136,40 @@ def pair_ratios(counts: DataFrame, words: DataFrame) -> DataFrame:
     kept = F.signum(beyond) * F.greatest(F.lit(0.0), F.abs(beyond) - DISCOUNT * F.sqrt(expected + 1))
     of_toxic = F.greatest(expected + kept, F.lit(0.5)) / totals.t
     of_ordinary = F.greatest(n - expected - kept, F.lit(0.5)) / totals.o
-    pair = F.col("word").bitwiseXOR(F.shiftleft("before", 1))
-    return (pairs.where(kept != 0).select(F.pmod(pair, F.lit(PAIR_PLACES)).cast("long").alias("place"), F.shiftrightunsigned(pair, 32).alias("tag"),
-                                          (F.log(of_toxic / of_ordinary) - by_words).alias("ratio"))
-            .groupBy("place").agg(F.max_by(F.struct("tag", "ratio"), F.struct(F.abs("ratio"), "tag")).alias("most")).select("place", "most.*"))
+    return pairs.where(kept != 0).select("word", "before", (F.log(of_toxic / of_ordinary) - by_words).alias("ratio"))
+
+
+class Ratios(NamedTuple):
+    """Ratios by whole hash, in order of the hashes."""
+
+    hashes: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def by(cls, hashes: np.ndarray, values: np.ndarray) -> Ratios:
+        order = np.argsort(hashes)
+        return cls(hashes[order], values[order].astype(np.float64))
+
+    def of(self, wanted: np.ndarray) -> np.ndarray:
+        """The ratio of each hash, 0 for those without one."""
+        if not len(self.hashes):
+            return np.zeros(len(wanted))
+        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == wanted, self.values[at], 0.0)
 
 
-def log_ratios(documents: DataFrame, ratios: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], key: str, text: str) -> DataFrame:
+def log_ratios(documents: DataFrame, words_of: Ratios, pairs_of: Ratios, key: str, text: str) -> DataFrame:
     """``key`` and x, the difference of log-likelihoods per word on an inverse hyperbolic sine scale."""
-    sent = documents.sparkSession.sparkContext.broadcast((ratios, *pairs))
+    sent = documents.sparkSession.sparkContext.broadcast((words_of, pairs_of))
     schema = pa.schema([("key", pa.int64()), ("x", pa.float64())])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_word = letters_and_digits()
+        of_words, of_pairs = sent.value
         for part in (x for batch in batches for x in slices(batch, "text")):
             words, bounds = word_hashes(part.column("text"), is_word)
-            of_words, tags, of_pairs = sent.value
-            pair = words ^ (words_before(words, bounds) << np.uint64(1))
-            place = pair % np.uint64(PAIR_PLACES)
-            each = of_words[words % np.uint64(PLACES)] + np.where(tags[place] == pair >> np.uint64(32), of_pairs[place], np.float32(0))
-            total = np.append(0.0, np.cumsum(each, dtype=np.float64))
+            each = of_words.of(words) + of_pairs.of(pair_hashes(words, words_before(words, bounds)))
+            total = np.append(0.0, np.cumsum(each))
             mean = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
             yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(np.arcsinh(np.round(mean, 9) * 1e4))], schema=schema)
 
@@ -158,21 +199,22 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, key: str = "doc_id"
     Only ``text`` is looked at.  ``labels`` holds ``key`` and 0 or 1; other
     and null labels are left out, as are labelled keys without a document.
     Null and empty texts say nothing for either class and score as such,
-    below 0.5.  If the labels lack one of the classes, no document scores 0.5
+    below 0.5.  Rows with one key are documents of their own, and one with
+    several labels counts once for each.  If the labels lack one of the classes, no document scores 0.5
     or more.
     """
     marked = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    counts = written(contexts(narrowed(rows.where("text is not null"), marked, "key").join(marked, "key")), "word-contexts")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    labelled = narrowed(rows.where("text is not null"), marked, "key").join(marked, "key")
+    counts = written(contexts(labelled, size // GROUP_BYTES + 1), "word-contexts")
     single = word_ratios(counts.where("before is null"))
-    found = single.groupBy(F.pmod("word", F.lit(PLACES)).alias("place")).agg(F.sum("ratio").alias("ratio")).toPandas()
-    ratios = np.zeros(PLACES, np.float32)
-    ratios[found["place"].to_numpy(np.int64)] = found["ratio"]
-    found = pair_ratios(counts, single).toPandas()
-    tags, of_pairs = np.zeros(PAIR_PLACES, np.uint32), np.zeros(PAIR_PLACES, np.float32)
-    at = found["place"].to_numpy(np.int64)
-    tags[at], of_pairs[at] = found["tag"].to_numpy(np.int64).astype(np.uint32), found["ratio"]
-    scored = written(log_ratios(rows, ratios, (tags, of_pairs), "key", "text"), "log-ratios")
+    # Only words and pairs that clearly tell the classes apart have a ratio.
+    found, pairs = single.toPandas(), pair_ratios(counts, single).toPandas()
+    unsigned = lambda column: column.to_numpy(np.int64).view(np.uint64)
+    words_of = Ratios.by(unsigned(found["word"]), found["ratio"].to_numpy())
+    pairs_of = Ratios.by(pair_hashes(unsigned(pairs["word"]), unsigned(pairs["before"])), pairs["ratio"].to_numpy())
+    scored = written(log_ratios(rows, words_of, pairs_of, "key", "text"), "log-ratios")
     cut, width = fit_cut(scored.join(marked, "key"))
     score = F.lit(1.0) / (1 + F.exp((cut - F.col("x")) / width))
     return scored.select(F.col("key").alias(key), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
