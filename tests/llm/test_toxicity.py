@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from khabar.llm.toxicity import held_out_scores, toxicity_scores
+from khabar.llm.toxicity import Ratios, held_out_scores, toxicity_scores
 
 
 def test_finds_held_out_toxic_documents(spark):
@@ -51,3 +52,10 @@ def test_without_labels_nothing_is_toxic(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity_scores(documents, none).agg(F.sum("predicted")).first()[0] == 0
     assert toxicity_scores(documents.limit(0), none).count() == 0
+
+
+def test_ratios_are_looked_up_by_the_whole_hash():
+    hashes = np.array([5, 5 + (1 << 40), (1 << 64) - 1], np.uint64)
+    ratios = Ratios.by(hashes[::-1], np.array([3.0, 2.0, 1.0]))
+    assert ratios.of(np.append(hashes, np.uint64(6))).tolist() == [1.0, 2.0, 3.0, 0.0]
+    assert Ratios.by(hashes[:0], np.zeros(0)).of(hashes).tolist() == [0.0] * 3
