@@ -31,9 +31,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from khabar.llm.links import components
-from khabar.llm.tables import narrowed, written
+from khabar.llm.tables import narrowed
 from khabar.llm.words import mix, not_white_space, run_hashes, slices, word_hashes
+from khabar.operators.components import components
+from khabar.sinks.files import written
 
 #: Shingles in a sketch.
 SKETCH = 96

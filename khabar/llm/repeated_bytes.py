@@ -33,9 +33,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from khabar.llm.tables import annotated, narrowed, written
+from khabar.llm.tables import annotated, narrowed
 from khabar.llm.words import mix, slices, text_bytes
 from khabar.operators.ordering import global_row_number
+from khabar.sinks.files import written
 
 LENGTH = 100
 GRAM = 32

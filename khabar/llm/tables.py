@@ -1,4 +1,4 @@
-"""Tables written on the way, and row filters of a fixed size."""
+"""Row filters of a fixed size."""
 
 from __future__ import annotations
 
@@ -7,23 +7,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from khabar.session import work_dir
-
 #: Bits of the membership filter: 1 MB, whatever the data.
 FILTER_BITS = 1 << 23
 
 
-def written(df: DataFrame, label: str) -> DataFrame:
-    """Write to the shared work folder and read back.
-
-    Later steps then start from files that outlive any executor instead of
-    computing the rows again.
-    """
-    path = work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _may_be_among(ids: DataFrame, key: str) -> Column:
     """Whether ``key`` may be among ``ids``: always true for those that are, seldom for others.
 

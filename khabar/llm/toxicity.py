@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from khabar.llm.tables import narrowed, written
+from khabar.llm.tables import narrowed
 from khabar.llm.words import letters_and_digits, mix, slices, word_hashes
+from khabar.sinks.files import written
 
 #: The discount in standard deviations of a count that does not depend on the class.
 DISCOUNT = 4.0
