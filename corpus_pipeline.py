@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from khabar.llm.contamination import contamination_report
 from khabar.llm.near_duplicates import near_duplicate_groups
 from khabar.llm.source_mix import mix_sources
-from khabar.llm.tables import without, written
+from khabar.llm.tables import without
 from khabar.llm.token_files import read_token_files, write_token_files
 from khabar.llm.toxicity import toxicity_scores
 from khabar.session import work_dir
+from khabar.sinks.files import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
