@@ -29,10 +29,12 @@ def json_object(text: Column, fields: str) -> Column:
     A field whose value does not have the field's type is null; as ``string``, every value has its JSON text.
     """
     pair = F.from_json(_followed_by_end(text, f'{{"_end":"{END}"}}'), f"array<struct<{fields}, _end: string>>", OPTIONS)
-    return F.when((F.size(pair) == 2) & (F.get(pair, 1)["_end"] == END), F.get(pair, 0))
+    # As an element of an array, the pair is parsed once however often it is looked at.
+    whole = F.filter(F.array(pair), lambda x: (F.size(x) == 2) & (F.get(x, 1)["_end"] == END))
+    return F.get(F.get(whole, 0), 0)
 
 
 def is_json(text: Column) -> Column:
     """Whether all of ``text`` is one JSON value."""
     pair = F.from_json(_followed_by_end(text, f'"{END}"'), "array<string>", OPTIONS)
-    return F.coalesce((F.size(pair) == 2) & (F.get(pair, 1) == END), F.lit(False))
+    return F.exists(F.array(pair), lambda x: F.coalesce((F.size(x) == 2) & (F.get(x, 1) == END), F.lit(False)))

@@ -9,16 +9,9 @@ from __future__ import annotations
 from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
 
 NUM_FEATURES = 262_144
 
-SPARSE_VECTOR = T.StructType([
-    T.StructField("indices", T.ArrayType(T.IntegerType())),
-    T.StructField("values", T.ArrayType(T.DoubleType())),
-])
-
 
 def tokenizer(input_col: str = "title", output_col: str = "tokens") -> Tokenizer:
     """Lower-case and split on each single white-space character."""
@@ -53,13 +46,8 @@ def remove_stop_words(df: DataFrame, words: list) -> DataFrame:
 
 
 def sparse_entries(vector_col: str):
-    """Column expression: a Spark ML sparse vector as ``struct<indices, values>``.
-
-    The vector type serializes to JSON through its SQL representation, so
-    the indices and values can be read back without a Python UDF.
-    """
-    wrapped = T.StructType([T.StructField("v", SPARSE_VECTOR)])
-    return F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))), wrapped).getField("v")
+    """A Spark ML sparse vector as a struct with ``indices`` and ``values``."""
+    return F.unwrap_udt(F.col(vector_col))
 
 
 def hash_term_counts(df: DataFrame, key: str = "row_id", input_col: str = "filtered",
