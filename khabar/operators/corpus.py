@@ -112,3 +112,22 @@ def normalized_duplicates(df: DataFrame) -> DataFrame:
                  F.count_distinct("title").alias("raw_forms"),
                  F.count_distinct("topic").alias("topics"))
             .where(F.col("raw_forms") >= 2))
+
+
+def headlines_with_topics(df: DataFrame) -> DataFrame:
+    """One row per headline of ``title, topic, origin``, however it is spelt.
+
+    Gives ``norm_title``, one of its titles, the ``topics`` it is filed under,
+    its rows of origin ``corpus`` and ``page``, and whether all of them are
+    ``agreed`` on one topic (a missing topic is none).  Missing, empty and placeholder titles are left out.
+    """
+    return (normalize_titles(df)
+            .where(~F.col("norm_title").isin("", PLACEHOLDER_TITLE))
+            .groupBy("norm_title")
+            .agg(F.min(strip_whitespace("title")).alias("title"),
+                 F.sort_array(F.collect_set("topic")).alias("topics"),
+                 F.every(F.col("topic").isNotNull()).alias("labelled"),
+                 F.count_if(F.col("origin") == "corpus").alias("corpus_rows"),
+                 F.count_if(F.col("origin") == "page").alias("page_rows"))
+            .withColumn("agreed", F.col("labelled") & (F.size("topics") == 1))
+            .drop("labelled"))

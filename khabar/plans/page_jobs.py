@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from khabar.operators import corpus as C
 from khabar.operators import extract as X
 from khabar.operators.messages import encode_headline, is_titled
 from khabar.operators.ordering import top_k
 from khabar.session import ensure_timezone, work_dir
-from khabar.sinks.files import write_json_lines
+from khabar.sinks.files import export_parquet, write_json_lines, written
 from khabar.sources.tables import read_table
 
 PAGE_COLUMNS = ["page_id", "site_id", "category_id", "url", "fetched_at", "html"]
@@ -78,6 +79,22 @@ def harvest_labelled_corpus(spark: SparkSession, data_dir: str, target: str | No
     return spark.read.schema(schema).json(target)
 
 
+def build_training_set(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Each headline of category pages and earlier crawls once, if all its rows carry one topic.
+
+    Writes the set to ``corpus`` in ``target``, as the JSON corpus that training
+    reads, and headlines under several topics to the table ``conflicts`` there.
+    """
+    crawled = read_table(spark, data_dir, "topic_corpus").select("title", "topic", F.lit("corpus").alias("origin"))
+    pages = _archive_rows(spark, data_dir).select("title", "topic", F.lit("page").alias("origin"))
+    headlines = written(C.headlines_with_topics(crawled.unionByName(pages)), "headlines")
+    target = target or work_dir(spark, "training_set")
+    chosen = headlines.where("agreed").withColumn("topic", F.col("topics")[0])
+    write_json_lines(chosen.select("title", "topic"), f"{target}/corpus")
+    export_parquet(headlines.where("NOT agreed").select("norm_title", "topics", "title", "corpus_rows", "page_rows"), f"{target}/conflicts")
+    return chosen.select("norm_title", "topic", "title", "corpus_rows", "page_rows")
+
+
 def _home_headlines(spark: SparkSession, data_dir: str, keep: list) -> DataFrame:
     pages, rules, sites = _tables(spark, data_dir)
     rows = X.extract_headlines(X.pages_of_layout(pages, rules, sites, None, "home"), keep=keep)
