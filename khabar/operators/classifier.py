@@ -1,23 +1,31 @@
 """The headline topic classifier: one Spark ML pipeline model.
 
-Tokenizer -> StopWordsRemover -> HashingTF -> IDF -> (used-bucket slice) ->
-StringIndexer -> LogisticRegression, fitted on the training side of the
-title-hash split and saved as one ``PipelineModel`` that scoring jobs load.
+Tokenizer -> StopWordsRemover -> HashingTF -> IDF -> StringIndexer ->
+LogisticRegression, fitted on the training side of the title-hash split and
+saved as one ``PipelineModel`` that scoring jobs load.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (IDF, IDFModel, IndexToString, StringIndexer, StringIndexerModel,
-                                VectorSlicer)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.common import _py2java
+from pyspark.ml.feature import (IDF, CountVectorizerModel, ElementwiseProduct, IDFModel, IndexToString, StringIndexer,
+                                StringIndexerModel)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from khabar.operators.features import NUM_FEATURES, hasher, stop_word_remover, tokenizer
+from khabar.operators.features import NUM_FEATURES, hasher, sparse_entries, stop_word_remover, tokenizer
+
+
+#: MB of training rows that the optimizer takes at once.  Each such block also costs as much as there are coefficients.
+BLOCK_MB = 16
 
 
 @dataclass(frozen=True)
@@ -81,21 +89,34 @@ def used_buckets(idf_model: IDFModel) -> list:
     return used or [0]
 
 
-def classifier_stages(used: list, config: ClassifierConfig = ClassifierConfig()) -> Pipeline:
-    """Used-bucket slice -> label index -> multinomial logistic regression.
+def counted(rows: DataFrame, stop_words: list, config: ClassifierConfig = ClassifierConfig()) -> DataFrame:
+    """``raw_features`` of each title, the hashed counts of its words.  Nothing is fitted for them, so fits can share them."""
+    return PipelineModel(stages=featurizer(stop_words, config).getStages()[:-1]).transform(rows)
 
-    Buckets that never occur in training have zero variance, so with
-    standardization their coefficients are exactly zero; slicing them away
-    gives the same predictions while the optimizer moves vectors of the
-    used width instead of the full hash width on every iteration.
+
+def narrowed(counts: DataFrame, idf_model: IDFModel, used: list) -> DataFrame:
+    """``model_features``: the IDF weights of the ``used`` buckets alone.
+
+    Each row costs as much as it has words, however many buckets are in use.
     """
-    return Pipeline(stages=[
-        VectorSlicer(inputCol="features", outputCol="model_features", indices=used),
-        StringIndexer(inputCol="topic", outputCol="label", stringOrderType="frequencyDesc"),
-        LogisticRegression(featuresCol="model_features", labelCol="label", maxIter=config.max_iter,
-                           regParam=config.reg_param, elasticNetParam=config.elastic_net, tol=config.tol,
-                           family=config.family, fitIntercept=True, standardization=True),
-    ])
+    entries = F.arrays_zip(sparse_entries("raw_features").getField("indices").alias("bucket"),
+                           sparse_entries("raw_features").getField("values").alias("n"))
+    buckets = F.flatten(F.transform(entries, lambda x: F.array_repeat(x["bucket"].cast("string"), x["n"].cast("int"))))
+    index = CountVectorizerModel.from_vocabulary([str(i) for i in used], inputCol="buckets", outputCol="used_counts")
+    weights = ElementwiseProduct(scalingVec=Vectors.dense(idf_model.idf.toArray()[used]), inputCol="used_counts", outputCol="model_features")
+    return weights.transform(index.transform(counts.withColumn("buckets", buckets)))
+
+
+def widened(model: LogisticRegressionModel, used: list, width: int) -> LogisticRegressionModel:
+    """The same model for ``features`` of the full ``width``: a bucket that is not ``used`` has the coefficient zero."""
+    narrow = model.coefficientMatrix.toArray()
+    full = np.zeros((len(narrow), width))
+    full[:, used] = narrow
+    context = SparkContext.getOrCreate()
+    wide = LogisticRegressionModel(context._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        model.uid, _py2java(context, DenseMatrix(*full.shape, full.ravel(), isTransposed=True)), _py2java(context, model.interceptVector),
+        model.numClasses, len(narrow) > 1))
+    return model._copyValues(wide).setFeaturesCol("features")
 
 
 def trainable(df: DataFrame) -> DataFrame:
@@ -106,18 +127,43 @@ def trainable(df: DataFrame) -> DataFrame:
 def train(train_rows: DataFrame, stop_words: list, config: ClassifierConfig = ClassifierConfig()) -> PipelineModel:
     """Fit the whole model as one ``PipelineModel``.
 
-    The training rows stay cached for the passes of the IDF, the label index
-    and the optimizer, and are released afterwards.
+    The counts of the training rows stay cached for the passes of the IDF, the
+    label index and the optimizer, and are released afterwards.
     """
-    cached = train_rows.select("title", "topic").persist()
+    return train_counting(train_rows, stop_words, config)[0]
+
+
+def train_counting(train_rows: DataFrame, stop_words: list,
+                   config: ClassifierConfig = ClassifierConfig()) -> tuple[PipelineModel, int]:
+    """:func:`train`, also giving the number of iterations it took."""
+    cached = counted(train_rows.select("title", "topic"), stop_words, config).select("topic", "raw_features").persist()
     try:
-        features = featurizer(stop_words, config).fit(cached)
-        head = classifier_stages(used_buckets(features.stages[-1]), config).fit(features.transform(cached))
-        return PipelineModel(stages=features.stages + head.stages)
+        return fit_counted(cached, stop_words, config)
     finally:
         cached.unpersist()
 
 
+def fit_counted(counts: DataFrame, stop_words: list, config: ClassifierConfig = ClassifierConfig()) -> tuple[PipelineModel, int]:
+    """Fit the model on rows of ``topic`` and the ``raw_features`` that :func:`counted` gives; also the iterations it took.
+
+    Buckets that never occur in training have zero variance, so with
+    standardization their coefficients are exactly zero.  Leaving them out
+    gives the same predictions while the optimizer moves vectors of the used
+    width instead of the full hash width on every iteration.
+    """
+    *text, idf = featurizer(stop_words, config).getStages()
+    idf_model = idf.fit(counts)
+    used = used_buckets(idf_model)
+    labels = StringIndexer(inputCol="topic", outputCol="label", stringOrderType="frequencyDesc").fit(counts)
+    fitted = LogisticRegression(
+        featuresCol="model_features", labelCol="label", maxIter=config.max_iter, regParam=config.reg_param,
+        elasticNetParam=config.elastic_net, tol=config.tol, family=config.family, fitIntercept=True, standardization=True,
+        maxBlockSizeInMB=BLOCK_MB,
+    ).fit(labels.transform(narrowed(counts, idf_model, used)).select("label", "model_features"))
+    return (PipelineModel(stages=[*text, idf_model, labels, widened(fitted, used, config.num_features)]),
+            int(fitted.summary.totalIterations))
+
+
 def stage_of(model: PipelineModel, kind):
     """The first stage of ``model`` of the given class."""
     return next(s for s in model.stages if isinstance(s, kind))
@@ -145,6 +191,13 @@ def score(model: PipelineModel, df: DataFrame, keep_topic_as: str | None = "true
                   "rawPrediction", "prediction"))
 
 
+def score_counted(model: PipelineModel, counts: DataFrame) -> DataFrame:
+    """``topic`` and ``predicted`` of rows whose words :func:`counted` has counted."""
+    rest = [stage for stage in model.stages if isinstance(stage, (IDFModel, LogisticRegressionModel))]
+    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels_of(model))
+    return names.transform(PipelineModel(stages=rest).transform(counts)).select("topic", "predicted")
+
+
 def accuracy(scored: DataFrame, truth: str = "topic", predicted: str = "predicted") -> DataFrame:
     """``n``, ``correct`` and ``accuracy`` = correct / n (null when n is 0)."""
     agg = scored.agg(F.count(F.lit(1)).alias("n"),

@@ -124,13 +124,13 @@ def put_in_service(spark: SparkSession, folder: str, path: str) -> None:
 
 
 def fit_and_save(spark: SparkSession, data_dir: str):
-    """Fit on the training side, save and put into service; returns (model, path)."""
+    """Fit on the training side, save and put into service; returns (model, path, iterations)."""
     train, _ = _split(spark, data_dir)
-    model = K.train(train, _stop_words(spark, data_dir))
+    model, iterations = K.train_counting(train, _stop_words(spark, data_dir))
     folder = model_folder(spark, data_dir)
     path = save_model(spark, model, folder)
     put_in_service(spark, folder, path)
-    return model, path
+    return model, path, iterations
 
 
 def train_first_model(spark: SparkSession, data_dir: str) -> None:
@@ -156,18 +156,17 @@ def fit_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the six-stage model, save it, and describe what was saved."""
     from pyspark.ml.feature import HashingTF
 
-    model, path = fit_and_save(spark, data_dir)
-    lr = model.stages[-1]
+    model, path, iterations = fit_and_save(spark, data_dir)
     width = int(K.stage_of(model, HashingTF).getNumFeatures())
     return spark.createDataFrame(
-        [(path, K.labels_of(model), width, int(lr.summary.totalIterations))],
+        [(path, K.labels_of(model), width, iterations)],
         "model_path string, labels array<string>, num_features int, iterations int")
 
 
 def train_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit on the train side, save the model, and report hold-out accuracy."""
     train, test = _split(spark, data_dir)
-    model, _ = fit_and_save(spark, data_dir)
+    model, _, _ = fit_and_save(spark, data_dir)
     return _train_report(train, K.score(model, test, keep_topic_as="topic"))
 
 

@@ -68,22 +68,29 @@ def tune_topic_classifier(spark: SparkSession, data_dir: str, folds: int = 3, pe
     """
     train, _, stop_words = labelled_split(spark, data_dir)
     folder = folder or f"{model_folder(spark, data_dir)}/tuned"
-    rows = train.withColumn("fold", F.col("bucket") % folds).persist()
+    rows = train.withColumn("fold", F.col("bucket") % folds)
     settings = [K.ClassifierConfig(normalize=normalize, reg_param=penalty) for normalize in (False, True) for penalty in penalties]
+    # Words are counted once for all fits with the same spelling.
+    counts = {normalize: K.counted(rows, stop_words, K.ClassifierConfig(normalize=normalize)).select("topic", "fold", "raw_features").persist()
+              for normalize in (False, True)}
 
     def score_fold(task: tuple[K.ClassifierConfig, int]) -> tuple[int, int]:
         config, fold = task
-        return held_out_score(K.train(rows.where(F.col("fold") != fold), stop_words, config), rows.where(F.col("fold") == fold))
+        mine = counts[config.normalize]
+        model, _ = K.fit_counted(mine.where(F.col("fold") != fold), stop_words, config)
+        row = K.accuracy(K.score_counted(model, mine.where(F.col("fold") == fold))).first()
+        return row.n, row.correct
 
     try:
-        used = [r.fold for r in rows.select("fold").distinct().collect()]
+        used = [r.fold for r in counts[False].select("fold").distinct().collect()]
         with ThreadPool(AT_ONCE) as pool:
             found = pool.map(inheritable_thread_target(spark)(score_fold), [(config, fold) for config in settings for fold in used])
         totals = [tuple(map(sum, zip(*found[i * len(used):(i + 1) * len(used)], strict=True))) for i in range(len(settings))]
         best = min(range(len(settings)), key=lambda i: (-totals[i][1], settings[i].reg_param, settings[i].normalize))
-        put_in_service(spark, folder, save_model(spark, K.train(rows, stop_words, settings[best]), folder))
+        put_in_service(spark, folder, save_model(spark, K.fit_counted(counts[settings[best].normalize], stop_words, settings[best])[0], folder))
     finally:
-        rows.unpersist()
+        for frame in counts.values():
+            frame.unpersist()
     return spark.createDataFrame(
         [(config.normalize, config.reg_param, n, correct, correct / n, i == best)
          for i, (config, (n, correct)) in enumerate(zip(settings, totals, strict=True))],
