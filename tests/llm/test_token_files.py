@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 
+from khabar.llm import token_files
 from khabar.llm.token_files import Encoder, read_manifest, read_token_files, write_token_files
 from tests.conftest import data_dir
 
@@ -31,6 +32,17 @@ def test_pieces_give_the_ids_of_whole_texts(spark):
         assert [x.tolist() for x in np.split(coded, np.cumsum(lengths)[:-1])] == [[*x, 0] for x in own_ids(some)]
 
 
+def test_pieces_in_use_are_not_looked_up_again_when_room_runs_out(monkeypatch):
+    monkeypatch.setattr(token_files, "PIECES_KEPT", 4)
+    encode = Encoder(open(TOKENIZER, encoding="utf-8").read(), 2)
+    looked_up, learn = [], encode._learn
+    monkeypatch.setattr(encode, "_learn", lambda new, odd: (looked_up.append(new), learn(new, odd)))
+    texts = ["one two three four five six", "seven eight", "nine two three"]
+    for text in texts:
+        assert encode(pa.array([text]), 0)[0].tolist() == [*own_ids([text])[0], 0]
+    assert looked_up[2] == ["nine"]
+
+
 def test_round_trip(spark, scratch):
     rows = [(3 * i - 7, x, "clash") for i, x in enumerate(ODD * 3)]
     write_token_files(spark.createDataFrame(rows, "doc_id long, text string, start string").repartition(5), scratch + "/t", TOKENIZER)
