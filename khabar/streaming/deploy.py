@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from khabar.operators import classifier as K
 from khabar.streaming import headlines as SH
+from khabar.streaming.runner import start
 
 
 def start_classification(spark: SparkSession, broker: DataFrame, model_path: str, target: str,
@@ -18,13 +19,15 @@ def start_classification(spark: SparkSession, broker: DataFrame, model_path: str
     the last run stopped without losing or repeating rows.
     """
     curated = SH.classify_stream(broker, K.load(model_path))
-    return (curated.writeStream.format("parquet").outputMode("append").partitionBy("source")
-            .option("checkpointLocation", checkpoint).trigger(processingTime=every).start(target))
+    writer = (curated.writeStream.format("parquet").outputMode("append").partitionBy("source")
+              .option("checkpointLocation", checkpoint).trigger(processingTime=every))
+    return start(spark, writer, target)
 
 
 def start_curated_store(spark: SparkSession, broker: DataFrame, target: str, checkpoint: str,
                         every: str = "1 minute") -> StreamingQuery:
     """Append decoded titled headlines to a store partitioned by source and UTC day."""
-    return (SH.curated_rows(broker).writeStream.format("parquet").outputMode("append")
-            .partitionBy("source", "day").option("checkpointLocation", checkpoint)
-            .trigger(processingTime=every).start(target))
+    writer = (SH.curated_rows(broker).writeStream.format("parquet").outputMode("append")
+              .partitionBy("source", "day").option("checkpointLocation", checkpoint)
+              .trigger(processingTime=every))
+    return start(spark, writer, target)

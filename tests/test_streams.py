@@ -212,6 +212,21 @@ def test_repeats_are_dropped_with_little_state(spark, tmp_path):
     assert state == 3
 
 
+def test_streams_hand_python_few_rows_at_a_time(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    spark.range(0, 5000, 1, 1).write.parquet(folder)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+    def sizes(frames):
+        for frame in frames:
+            yield frame.head(1).assign(id=len(frame))
+
+    run_available(stream_files(spark, folder, "id long").mapInPandas(sizes, "id long"), out, str(tmp_path / "ck"))
+    got = [r.id for r in spark.read.parquet(out).collect()]
+    assert sum(got) == 5000 and max(got) <= 1000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_continuous_classification_deployment(spark, tmp_path):
     from khabar.plans.model_jobs import saved_model, train_first_model
     from khabar.streaming.deploy import start_classification, start_curated_store
